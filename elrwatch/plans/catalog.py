@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from elrwatch.functions.text import sanitize_name
-from elrwatch.operators import anomaly, conditions, facilities, legacy, messages as msg, shred
+from elrwatch.operators import anomaly, columns, conditions, facilities, forecast, legacy, shred
+from elrwatch.operators import messages as msg
 from elrwatch.plans import ingest, reports
 from elrwatch.session import new_work_dir
 from elrwatch.sources import files as fsrc
@@ -26,6 +26,9 @@ from elrwatch.streaming import jobs as streams
 # Clock of the file-window query: the look-back window ends at this time (UTC).
 RECENT_AS_OF = dt.datetime(2024, 6, 20, 0, 0, 0)
 
+# Last training day of the volume forecast; the rest of the season is held out.
+FORECAST_TRAIN_END = "2024-05-31"
+
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_message_table(spark, root)
@@ -175,6 +178,13 @@ def facility_volume_report(spark: SparkSession, root: str) -> DataFrame:
     return _facility_report(spark, root).orderBy("clean_facility_name", "date")
 
 
+def volume_forecast_model(spark: SparkSession, root: str) -> DataFrame:
+    """Weekday-and-trend regression forecast of each facility's zero-filled daily counts,
+    trained through May and checked on the held-out June days."""
+    filled = reports.zero_filled_daily_counts(_facility_counts(spark, root))
+    return forecast.weekday_trend_forecast(filled, reports.FACILITY, FORECAST_TRAIN_END)
+
+
 def facility_error_metrics(spark: SparkSession, root: str) -> DataFrame:
     return anomaly.error_metrics(_facility_report(spark, root))
 
@@ -284,10 +294,7 @@ def sanitize_columns(spark: SparkSession, root: str) -> DataFrame:
     """The file drop pivoted to one column per field address written ``LABEL-occurrence.position``,
     then every column name made storable: characters outside [a-zA-Z0-9_] become '_'."""
     wide = shred.pivot_fields(_split(spark, root), separator=("-", "."))
-    names = [sanitize_name(c) for c in wide.columns]
-    if len(set(names)) != len(names):
-        raise ValueError("sanitized column names collide")
-    return wide.toDF(*names)
+    return columns.sanitize_columns(wide)
 
 
 def file_message_counts(spark: SparkSession, root: str) -> DataFrame:

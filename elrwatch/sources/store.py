@@ -59,15 +59,16 @@ class MessageStore:
         stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
         return stored.where(F.col(PARTITION).isin(months)).select(*MESSAGE_COLUMNS)
 
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        """Write rows into their month partitions. The rebalance hint lets adaptive execution
+        cut each month into tasks of the advisory size (splitting a busy month, merging quiet
+        ones), so each task writes few, full files instead of one small file per month."""
+        rows.hint("rebalance", PARTITION).write.mode(mode).partitionBy(PARTITION).parquet(self.path)
+
     def rewrite_from(self, messages: DataFrame) -> DataFrame:
         """Create the table from ``messages`` with every repeated row kept once."""
         distinct = messages.select(*MESSAGE_COLUMNS).distinct()
-        (
-            distinct.withColumn(PARTITION, message_month(F.col("MSH_1_6")))
-            .write.mode("overwrite")
-            .partitionBy(PARTITION)
-            .parquet(self.path)
-        )
+        self._write(distinct.withColumn(PARTITION, message_month(F.col("MSH_1_6"))), "overwrite")
         return self.read()
 
     def append_new(self, messages: DataFrame) -> int:
@@ -88,7 +89,7 @@ class MessageStore:
             new = batch.subtract(stored)
         else:
             new = batch
-        new.write.mode("append").partitionBy(PARTITION).parquet(self.path)
+        self._write(new, "append")
         return len(months)
 
     def read_errors(self) -> DataFrame:

@@ -202,3 +202,30 @@ def test_sanitized_names(spark):
     wide = catalog.sanitize_columns(spark, root)
     assert all(c.replace("_", "").isalnum() for c in wide.columns)
     assert "MSH_1_3" in wide.columns and "PID_1_5" in wide.columns
+
+
+def test_forecast_recovers_weekday_and_trend(spark):
+    # Invented series: 20 + 1 per two days, +12 on Saturdays, -6 on Sundays.
+    start = dt.date(2024, 1, 1)
+    rows = []
+    for i in range(70):
+        day = start + dt.timedelta(days=i)
+        rows.append(("F", day, 20 + i // 2 + {5: 12, 6: -6}.get(day.weekday(), 0)))
+    series = spark.createDataFrame(rows, "clean_facility_name string, date date, count bigint")
+    from elrwatch.operators import forecast
+
+    out = forecast.weekday_trend_forecast(series, ["clean_facility_name"], dt.date(2024, 2, 29)).collect()
+    test = [r for r in out if r["split"] == "test"]
+    assert len(test) == 70 - 60
+    assert max(abs(r["error"]) for r in test) < 0.6
+
+
+def test_forecast_beats_flat_mean_on_held_out_days(spark):
+    root = f"{data_root()}/sf0.01"
+    out = catalog.volume_forecast_model(spark, root)
+    held = out.where("split = 'test'")
+    train_mean = out.where("split = 'train'").groupBy("clean_facility_name").agg(F.avg("count").alias("m"))
+    scored = held.join(train_mean, "clean_facility_name").agg(
+        F.avg(F.abs("error")).alias("model"), F.avg(F.abs(F.col("count") - F.col("m"))).alias("flat")
+    ).first()
+    assert scored["model"] <= scored["flat"] * 1.05

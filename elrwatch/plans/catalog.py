@@ -368,7 +368,10 @@ def stream_ingest_errors(spark: SparkSession, root: str) -> DataFrame:
 def stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "stream_daily_counts")
     stream = streams.read_message_stream(spark, _stream_path(root, "lab_messages"))
-    return streams.stream_daily_counts(stream, _lookup(spark, root), work + "/counts", work + "/checkpoint")
+    store = MessageStore(spark, work + "/messages")
+    return streams.stream_daily_counts(
+        stream, _lookup(spark, root), store, work + "/counts", work + "/checkpoint"
+    )
 
 
 def stream_condition_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -55,6 +55,10 @@ class MessageStore:
     def _stored_schema(self) -> T.StructType:
         return T.StructType(list(MESSAGE_SCHEMA.fields) + [T.StructField(PARTITION, T.StringType())])
 
+    def read_months(self, months: list[str]) -> DataFrame:
+        """Stored messages of the given month partitions only (the others are not read)."""
+        return self._read_months(months)
+
     def _read_months(self, months: list[str]) -> DataFrame:
         stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
         return stored.where(F.col(PARTITION).isin(months)).select(*MESSAGE_COLUMNS)
@@ -71,26 +75,27 @@ class MessageStore:
         self._write(distinct.withColumn(PARTITION, message_month(F.col("MSH_1_6"))), "overwrite")
         return self.read()
 
-    def append_new(self, messages: DataFrame) -> int:
+    def append_new(self, messages: DataFrame) -> list[str]:
         """Append the distinct rows of ``messages`` that are not stored yet.
 
-        Returns the number of partitions touched. The batch is cut from its lineage first, so
-        the comparison and the write read it once even if an executor is lost.
+        Returns the month partitions the batch touches (whether or not it added rows there).
+        The batch is cut from its lineage first, so the comparison and the write read it once
+        even if an executor is lost.
         """
         batch = messages.select(*MESSAGE_COLUMNS).distinct().withColumn(
             PARTITION, message_month(F.col("MSH_1_6"))
         )
         batch = cut_lineage(batch)
-        months = [r[0] for r in batch.select(PARTITION).distinct().collect()]
+        months = sorted(r[0] for r in batch.select(PARTITION).distinct().collect())
         if not months:
-            return 0
+            return []
         if self.exists():
             stored = self._read_months(months).withColumn(PARTITION, message_month(F.col("MSH_1_6")))
             new = batch.subtract(stored)
         else:
             new = batch
         self._write(new, "append")
-        return len(months)
+        return months
 
     def read_errors(self) -> DataFrame:
         if not path_exists(self.spark, self.errors_path):

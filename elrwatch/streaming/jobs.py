@@ -7,8 +7,10 @@ left off and each file or row is processed once. Sinks are chosen to make replay
   rows not stored yet, so a replayed batch adds nothing;
 * the quarantine stream appends to a Parquet file sink, which is exactly-once through its
   own commit log;
-* the count streams keep their state (one row per key and day, which a day's late message
-  updates without limit) and write the complete, small result as a new snapshot per batch.
+* the facility count stream keeps each message once through the same store and recomputes
+  the counts of the months a batch touches, so its state lives on storage, not in memory;
+* the condition count stream keeps one state row per day (a late message updates its day
+  without limit) and writes the complete, small result as a new snapshot per batch.
 
 The model itself (EWMA, bounds, alerts) is recomputed in batch from the daily counts: its
 standard deviation covers the whole series, so every new day restates every earlier bound.
@@ -26,7 +28,7 @@ from elrwatch.operators import facilities
 from elrwatch.plans.ingest import shred_to_messages
 from elrwatch.schema import ERROR_SCHEMA, FILE_SCHEMA, MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from elrwatch.sources import files as fsrc
-from elrwatch.sources.store import MessageStore, path_exists
+from elrwatch.sources.store import PARTITION, MessageStore, path_exists
 
 
 def read_file_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -117,31 +119,45 @@ def _latest_snapshot(spark: SparkSession, sink: str, schema: str) -> DataFrame:
 
 
 def stream_daily_counts(
-    stream: DataFrame, lookup: DataFrame, sink: str, checkpoint: str
+    stream: DataFrame, lookup: DataFrame, store: MessageStore, counts_path: str, checkpoint: str
 ) -> DataFrame:
     """Current distinct messages per clean facility name and day.
 
-    Repeated rows are dropped by the stream's deduplication state, the lookup (made distinct,
-    NULL clean names removed) is joined as a broadcast static side, and the per-day counts
-    stay open, so a message arriving weeks late still updates its own day.
+    Repeats are removed by the message store rather than by streaming state: each batch
+    appends only rows not stored yet to ``store`` (comparing with the month partitions it
+    touches), then the counts of exactly those months are recomputed from the store and
+    overwrite their month partitions of the count table. State therefore stays on storage,
+    partitioned by month, however long the stream runs; a message weeks late updates its own
+    day; and a replayed batch recomputes the same counts.
     """
     table = lookup.where(F.col("clean_facility_name").isNotNull()).distinct()
-    keyed = facilities.with_facility_keys(stream.select(*MESSAGE_COLUMNS).dropDuplicates(MESSAGE_COLUMNS))
-    joined = facilities.join_known_facilities(keyed, table)
-    counts = (
-        joined.withColumn("date", hl7_date(F.col("MSH_1_6")))
-        .where(F.col("date").isNotNull())
-        .groupBy("clean_facility_name", "date")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-    _run(
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(_snapshot_writer(sink))
-        .option("checkpointLocation", checkpoint)
-    )
-    return _latest_snapshot(
-        stream.sparkSession, sink, "clean_facility_name string, date date, count bigint"
-    )
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        months = store.append_new(batch.select(*MESSAGE_COLUMNS))
+        if not months:
+            return
+        stored = facilities.with_facility_keys(store.read_months(months))
+        counts = (
+            facilities.join_known_facilities(stored, table)
+            .withColumn("date", hl7_date(F.col("MSH_1_6")))
+            .where(F.col("date").isNotNull())
+            .groupBy("clean_facility_name", "date")
+            .agg(F.count(F.lit(1)).alias("count"))
+            .withColumn(PARTITION, F.date_format("date", "yyyyMM"))
+        )
+        (
+            counts.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PARTITION)
+            .parquet(counts_path)
+        )
+
+    _run(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
+    spark = stream.sparkSession
+    schema = "clean_facility_name string, date date, count bigint"
+    if not path_exists(spark, counts_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, {PARTITION} string").parquet(counts_path).drop(PARTITION)
 
 
 def stream_condition_counts(

@@ -229,3 +229,36 @@ def test_forecast_beats_flat_mean_on_held_out_days(spark):
         F.avg(F.abs("error")).alias("model"), F.avg(F.abs(F.col("count") - F.col("m"))).alias("flat")
     ).first()
     assert scored["model"] <= scored["flat"] * 1.05
+
+
+def test_stream_daily_counts_restart_with_late_rows(spark):
+    root = f"{data_root()}/odd"
+    work = tempfile.mkdtemp(prefix="counts-")
+    rows = tables.read_message_table(spark, root)
+    # A third of the rows, spread over all dates, arrives first; the rest arrive later and
+    # must update days that already have counts.
+    dated = rows.withColumn("_k", F.pmod(F.xxhash64(*MESSAGE_COLUMNS), F.lit(3)))
+    for i in (2, 0, 1):
+        dated.where(F.col("_k") == i).drop("_k").write.parquet(f"{work}/staging{i}")
+    drop = f"{work}/drop"
+    os.makedirs(drop)
+
+    def arrive(i):
+        for name in os.listdir(f"{work}/staging{i}"):
+            if name.endswith(".parquet"):
+                os.link(f"{work}/staging{i}/{name}", f"{drop}/{i}-{name}")
+
+    store = MessageStore(spark, f"{work}/messages")
+    lookup = tables.clean_facility_list(tables.read_facility_table(spark, root))
+    def run():
+        stream = streams.read_message_stream(spark, drop)
+        return streams.stream_daily_counts(stream, lookup, store, f"{work}/counts", f"{work}/cp")
+
+    arrive(2)
+    run()
+    arrive(0)
+    arrive(1)
+    streamed = run()
+    batch = catalog.facility_daily_counts(spark, root).where(F.col("date").isNotNull())
+    assert _sorted(streamed) == _sorted(batch.select("clean_facility_name", "date", "count"))
+    assert _sorted(run()) == _sorted(streamed)

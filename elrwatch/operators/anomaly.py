@@ -102,7 +102,7 @@ def volume_statistics(
     out = out.withColumn("difference", r(F.col(value) - F.col(pred)))
     if percent_vs == "prediction":
         out = out.withColumn(
-            "percent_difference", r(F.try_divide(F.col(value) - F.col(pred), F.col(pred)) * 100)
+            "percent_difference", r(F.try_divide(F.col("difference"), F.col(pred)) * 100)
         )
     out = out.withColumn("standard_deviation", r(F.stddev_samp("difference").over(whole)))
     out = out.withColumn("upper_bound", r(F.col(pred) + F.lit(z) * F.col("standard_deviation")))

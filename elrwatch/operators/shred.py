@@ -19,6 +19,9 @@ from elrwatch.schema import FIXED_FIELDS, MAX_OBSERVATIONS
 
 PIPE = r"\|"
 
+# Most columns a pivot discovers on its own (as Spark limits pivot values).
+MAX_ADDRESSES = 10_000
+
 
 def _pieces(text: Column, boundary: str) -> Column:
     """Array of message texts in file order."""
@@ -208,6 +211,7 @@ def pivot_fields(
     messages: DataFrame,
     addresses: list[str] | None = None,
     separator: tuple[str, str] = ("_", "_"),
+    max_addresses: int = MAX_ADDRESSES,
 ) -> DataFrame:
     """One row per message, one string column per field address ``LABEL_occurrence_position``.
 
@@ -221,8 +225,11 @@ def pivot_fields(
         found = (
             staged.select(F.explode(F.map_keys("_fields")).alias("address"))
             .distinct()
+            .limit(max_addresses + 1)
             .collect()
         )
+        if len(found) > max_addresses:
+            raise ValueError(f"more than {max_addresses} field addresses; pass the ones wanted")
         addresses = sorted((r.address for r in found), key=lambda a: _address_order(a, separator))
     return staged.select(
         "path",
@@ -239,7 +246,7 @@ def file_message_counts(files: DataFrame) -> DataFrame:
     """
     text = F.col("text") if "text" in files.columns else decode_text(F.col("content"))
     staged = files.select("path", _pieces(text, "segment").alias("_messages"))
-    first_line = F.get(F.split(F.get(F.col("_messages"), 0), "\n"), 0)
+    first_line = strip(F.get(F.split(F.get(F.col("_messages"), 0), "\n"), 0))
     sender = F.coalesce(F.get(F.split(first_line, PIPE), 3), F.lit(""))
     return staged.where(F.size("_messages") > 0).select(
         "path", sender.alias("sender"), F.size("_messages").cast("long").alias("messages")

@@ -85,7 +85,7 @@ def test_file_message_counts(spark, folder):
     for f in stored_files(folder):
         msgs = ref.messages(ref.decode(f["content"]))
         if msgs:
-            tokens = msgs[0].split("\n")[0].split("|")
+            tokens = msgs[0].split("\n")[0].strip().split("|")
             want.append((f["path"], tokens[3] if len(tokens) > 3 else "", float(len(msgs))))
     assert got == sorted(want, key=repr)
 

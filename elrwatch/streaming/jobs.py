@@ -71,12 +71,13 @@ def _run(writer) -> None:
 def stream_message_ingest(
     stream: DataFrame, store: MessageStore, checkpoint: str, exclude: str | None = fsrc.MANUAL_UPLOADS
 ) -> DataFrame:
-    """Shred each new file once and append its messages not stored yet; undecodable files
-    are quarantined beside the table. Returns the stored table after the stream caught up."""
+    """Shred each new file once and append its messages not stored yet; manual uploads are
+    skipped and loaded files that are not valid UTF-8 are quarantined beside the table, as in
+    the batch load. Returns the stored table after the stream caught up."""
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        store.append_errors(fsrc.undecodable_files(batch))
         kept = fsrc.exclude_paths(batch, exclude) if exclude else batch
+        store.append_errors(fsrc.undecodable_files(kept))
         store.append_new(shred_to_messages(kept))
 
     _run(stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint))

@@ -85,6 +85,7 @@ def known_distinct_messages(
     facilities: DataFrame,
     extra: list[str] | None = None,
     drop_unnamed: bool = True,
+    distinct_input: bool = False,
 ) -> DataFrame:
     """Distinct (message, clean name) pairs of listed senders; NULL clean names are dropped
     unless ``drop_unnamed`` is False.
@@ -93,7 +94,9 @@ def known_distinct_messages(
     name. The lookup is made distinct first (it is small), so the join cannot fan a message
     out into identical rows; the message rows are then made distinct by one shuffle over all
     their columns, which spreads evenly however hot one sender is and collapses repeats
-    within each task before the shuffle.
+    within each task before the shuffle. With ``distinct_input`` (rows already unique, as in a
+    table kept by ``MessageStore``) that shuffle is skipped: a distinct lookup cannot produce
+    two equal (message, clean name) rows from one message.
     """
     extra = extra or []
     lookup = facilities.distinct()
@@ -101,6 +104,8 @@ def known_distinct_messages(
         lookup = lookup.where(F.col("clean_facility_name").isNotNull())
     keyed = with_facility_keys(messages.select(*MESSAGE_COLUMNS, *extra))
     joined = join_known_facilities(keyed, lookup)
+    if distinct_input:
+        return joined
     return joined.dropDuplicates(MESSAGE_COLUMNS + ["clean_facility_name"] + extra)
 
 

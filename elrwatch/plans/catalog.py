@@ -390,14 +390,13 @@ def write_reports(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return _write_all(spark, out, messages, lookup)
 
 
-def _write_all(spark: SparkSession, out: str, messages: DataFrame, lookup: DataFrame) -> DataFrame:
+def _write_all(
+    spark: SparkSession, out: str, messages: DataFrame, lookup: DataFrame, distinct_input: bool = False
+) -> DataFrame:
     """Write the three reports; return (report, path, rows) counted from the written files."""
+    facility = reports.facility_volume_report(messages, lookup, distinct_input=distinct_input)
     plan = [
-        (
-            "facility_volume",
-            reports.facility_volume_report(messages, lookup).orderBy("clean_facility_name", "date"),
-            "",
-        ),
+        ("facility_volume", facility.orderBy("clean_facility_name", "date"), ""),
         (
             "data_quality",
             reports.data_quality_report(messages, lookup).orderBy("clean_facility_name", "date", "segment"),
@@ -419,4 +418,4 @@ def daily_monitoring_run(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "daily_monitoring_run")
     store = MessageStore(spark, work + "/messages")
     stored = ingest.ingest_message_files(store, _files(spark, root), history=_messages(spark, root))
-    return _write_all(spark, work + "/reports", stored, _lookup(spark, root))
+    return _write_all(spark, work + "/reports", stored, _lookup(spark, root), distinct_input=True)

@@ -77,15 +77,22 @@ QUALITY_REPORT_COLUMNS = [
 # Facility volume --------------------------------------------------------------------------
 
 
-def known_messages(messages: DataFrame, lookup: DataFrame, drop_unnamed: bool = True) -> DataFrame:
-    """Distinct (message, clean name) rows of listed senders, with facility keys and date."""
-    distinct = facilities.known_distinct_messages(messages, lookup, drop_unnamed=drop_unnamed)
+def known_messages(
+    messages: DataFrame, lookup: DataFrame, drop_unnamed: bool = True, distinct_input: bool = False
+) -> DataFrame:
+    """Distinct (message, clean name) rows of listed senders, with facility keys and date.
+    ``distinct_input`` says the message rows are already unique (a deduplicated store)."""
+    distinct = facilities.known_distinct_messages(
+        messages, lookup, drop_unnamed=drop_unnamed, distinct_input=distinct_input
+    )
     return distinct.withColumn("date", hl7_date(F.col("MSH_1_6")))
 
 
-def facility_daily_counts(messages: DataFrame, lookup: DataFrame) -> DataFrame:
+def facility_daily_counts(
+    messages: DataFrame, lookup: DataFrame, distinct_input: bool = False
+) -> DataFrame:
     """Distinct messages per clean facility name and day (NULL days form a group)."""
-    return series.daily_counts(known_messages(messages, lookup), FACILITY)
+    return series.daily_counts(known_messages(messages, lookup, distinct_input=distinct_input), FACILITY)
 
 
 def active_facilities(counts: DataFrame) -> DataFrame:
@@ -112,9 +119,14 @@ def facility_volume_report(
     n: int = 10,
     z: float = anomaly.REPORT_Z,
     digits: int | None = 3,
+    distinct_input: bool = False,
 ) -> DataFrame:
-    """Per facility and day: count, EWMA, deviation, upper bound and alert (2 spike, 1 silent)."""
-    filled = zero_filled_daily_counts(facility_daily_counts(messages, lookup), start, end)
+    """Per facility and day: count, EWMA, deviation, upper bound and alert (2 spike, 1 silent).
+
+    ``distinct_input`` skips the whole-row deduplication when the messages come from a table
+    that already keeps each message once."""
+    counts = facility_daily_counts(messages, lookup, distinct_input=distinct_input)
+    filled = zero_filled_daily_counts(counts, start, end)
     modelled = anomaly.ewma(filled, FACILITY, n=n)
     report = anomaly.volume_statistics(modelled, FACILITY, digits=digits, z=z)
     return report.select(*FACILITY_REPORT_COLUMNS)

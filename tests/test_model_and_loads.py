@@ -262,3 +262,13 @@ def test_stream_daily_counts_restart_with_late_rows(spark):
     batch = catalog.facility_daily_counts(spark, root).where(F.col("date").isNotNull())
     assert _sorted(streamed) == _sorted(batch.select("clean_facility_name", "date", "count"))
     assert _sorted(run()) == _sorted(streamed)
+
+
+def test_report_on_a_kept_store_needs_no_dedupe(spark):
+    root = f"{data_root()}/odd"
+    store = MessageStore(spark, tempfile.mkdtemp(prefix="kept-") + "/messages")
+    kept = store.rewrite_from(tables.read_message_table(spark, root))
+    lookup = tables.clean_facility_list(tables.read_facility_table(spark, root))
+    fast = reports.facility_volume_report(kept, lookup, distinct_input=True)
+    full = reports.facility_volume_report(tables.read_message_table(spark, root), lookup)
+    assert _sorted(fast) == _sorted(full)

@@ -46,6 +46,11 @@ def ewma_values(x: np.ndarray, n: int = 10) -> np.ndarray:
     return out
 
 
+# Longest series the JVM fold handles; longer ones use the grouped map, whose cost grows
+# linearly with the series instead of quadratically.
+FOLD_MAX_LENGTH = 366
+
+
 def ewma(
     df: DataFrame,
     keys: list[str],
@@ -53,8 +58,19 @@ def ewma(
     value: str = "count",
     n: int = 10,
     output: str = "ewma_pred",
+    method: str = "pandas",
 ) -> DataFrame:
-    """Add ``output``, the EWMA of ``value`` per series ``keys`` in ``order``."""
+    """Add ``output``, the EWMA of ``value`` per series ``keys`` in ``order``.
+
+    ``method="fold"`` folds each series' sorted values with ``aggregate`` inside the JVM (no
+    Python); each step copies the growing result array, so use it for series of at most
+    ``FOLD_MAX_LENGTH`` rows, such as a season of days. ``method="pandas"`` runs the same
+    recursion per series in a grouped map and suits long series. Both give the same values.
+    """
+    if method == "fold":
+        return _ewma_fold(df, keys, order, value, n, output)
+    if method != "pandas":
+        raise ValueError(f"unknown method {method!r}; use 'fold' or 'pandas'")
     schema = T.StructType(list(df.schema.fields) + [T.StructField(output, T.DoubleType())])
     names = df.columns
 
@@ -67,6 +83,37 @@ def ewma(
     return df.groupBy(*keys).applyInPandas(per_series, schema)
 
 
+def _ewma_fold(df: DataFrame, keys: list[str], order: str, value: str, n: int, output: str) -> DataFrame:
+    alpha = 2.0 / (n + 1)
+    keep = 1.0 - alpha
+    others = [c for c in df.columns if c not in keys]
+    rows = F.sort_array(F.collect_list(F.struct(F.col(order).alias("_order"), *[F.col(c) for c in others])))
+    start = F.struct(
+        F.lit(0).alias("i"),
+        F.lit(0.0).alias("s"),
+        F.lit(None).cast("double").alias("e"),
+        F.array().cast("array<double>").alias("out"),
+    )
+
+    def step(acc, row):
+        i = acc["i"] + 1
+        s = acc["s"] + F.when(i <= n, row[value].cast("double")).otherwise(F.lit(0.0))
+        e = (
+            F.when(i < n, F.lit(None).cast("double"))
+            .when(i == n, s / n)
+            .otherwise(row[value].cast("double") * alpha + acc["e"] * keep)
+        )
+        return F.struct(i.alias("i"), s.alias("s"), e.alias("e"), F.concat(acc["out"], F.array(e)).alias("out"))
+
+    folded = df.groupBy(*keys).agg(rows.alias("_rows")).select(
+        *keys, "_rows", F.aggregate("_rows", start, step)["out"].alias("_ewma")
+    )
+    zipped = folded.select(*keys, F.inline(F.arrays_zip("_rows", "_ewma")))
+    return zipped.select(
+        *keys, *[F.col(f"_rows.{c}").alias(c) for c in others], F.col("_ewma").alias(output)
+    ).select(*df.columns, output)
+
+
 def round_half_away(value: Column, digits: int | None) -> Column:
     """Round to ``digits`` decimals, halves away from zero on the scaled value; None keeps
     the value as it is."""

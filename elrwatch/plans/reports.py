@@ -106,9 +106,17 @@ def zero_filled_daily_counts(
     return series.zero_fill(counts, FACILITY, start, end)
 
 
-def facility_ewma(filled: DataFrame, n: int = 10) -> DataFrame:
-    """Unrounded EWMA of each facility's zero-filled series."""
-    return anomaly.ewma(filled, FACILITY, n=n)
+def ewma_method(start: str | dt.date, end: str | dt.date) -> str:
+    """The JVM fold for series up to a year long, the grouped map beyond."""
+    days = (as_date(end) - as_date(start)).days + 1
+    return "fold" if days <= anomaly.FOLD_MAX_LENGTH else "pandas"
+
+
+def facility_ewma(
+    filled: DataFrame, n: int = 10, start: str | dt.date = DEFAULT_START, end: str | dt.date = DEFAULT_END
+) -> DataFrame:
+    """Unrounded EWMA of each facility's zero-filled series over ``start``..``end``."""
+    return anomaly.ewma(filled, FACILITY, n=n, method=ewma_method(start, end))
 
 
 def facility_volume_report(
@@ -127,7 +135,7 @@ def facility_volume_report(
     that already keeps each message once."""
     counts = facility_daily_counts(messages, lookup, distinct_input=distinct_input)
     filled = zero_filled_daily_counts(counts, start, end)
-    modelled = anomaly.ewma(filled, FACILITY, n=n)
+    modelled = anomaly.ewma(filled, FACILITY, n=n, method=ewma_method(start, end))
     report = anomaly.volume_statistics(modelled, FACILITY, digits=digits, z=z)
     return report.select(*FACILITY_REPORT_COLUMNS)
 
@@ -230,10 +238,12 @@ def condition_weekly_counts(daily: DataFrame) -> DataFrame:
     )
 
 
-def condition_model(daily: DataFrame, n: int = 10, z: float = anomaly.REPORT_Z) -> DataFrame:
+def condition_model(
+    daily: DataFrame, n: int = 10, z: float = anomaly.REPORT_Z, method: str = "pandas"
+) -> DataFrame:
     """EWMA, differences, bound and alert per condition series, unrounded, with the change
     from the previous row as percent_difference."""
-    modelled = anomaly.ewma(daily, ["condition"], n=n)
+    modelled = anomaly.ewma(daily, ["condition"], n=n, method=method)
     report = anomaly.volume_statistics(
         modelled, ["condition"], digits=None, z=z, percent_vs="previous"
     )
@@ -263,7 +273,7 @@ def condition_volume_report(
         daily = silent_day_counts(messages, rules, start, end)
     else:
         raise ValueError(f"unknown fill {fill!r}; use 'all_days' or 'silent_days'")
-    return condition_model(daily, n=n, z=z)
+    return condition_model(daily, n=n, z=z, method=ewma_method(start, end))
 
 
 def silent_day_counts(

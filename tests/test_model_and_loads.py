@@ -272,3 +272,10 @@ def test_report_on_a_kept_store_needs_no_dedupe(spark):
     fast = reports.facility_volume_report(kept, lookup, distinct_input=True)
     full = reports.facility_volume_report(tables.read_message_table(spark, root), lookup)
     assert _sorted(fast) == _sorted(full)
+
+
+def test_fold_and_grouped_map_agree(spark):
+    filled = catalog.zero_filled_daily_counts(spark, f"{data_root()}/odd")
+    fold = anomaly.ewma(filled, ["clean_facility_name"], method="fold")
+    mapped = anomaly.ewma(filled, ["clean_facility_name"], method="pandas")
+    assert _sorted(fold) == _sorted(mapped)

@@ -31,19 +31,31 @@ def z_for(confidence: float) -> float:
     return statistics.NormalDist().inv_cdf((1 + confidence) / 2)
 
 
-def ewma_values(x: np.ndarray, n: int = 10) -> np.ndarray:
-    """The EWMA of one series (NaN where undefined)."""
-    out = np.full(len(x), np.nan)
-    if len(x) < n:
-        return out
+def ewma_kernel(n: int = 10):
+    """A function computing the EWMA of one series of values (NaN where undefined).
+
+    It is built as a closure that uses only numpy, so a grouped map ships it to the Python
+    workers by value and they need nothing of this package installed."""
     alpha = 2.0 / (n + 1)
     keep = 1.0 - alpha
-    prev = float(np.sum(x[:n])) / n
-    out[n - 1] = prev
-    for i in range(n, len(x)):
-        prev = x[i] * alpha + prev * keep
-        out[i] = prev
-    return out
+
+    def values(x):
+        out = np.full(len(x), np.nan)
+        if len(x) < n:
+            return out
+        prev = float(np.sum(x[:n])) / n
+        out[n - 1] = prev
+        for i in range(n, len(x)):
+            prev = x[i] * alpha + prev * keep
+            out[i] = prev
+        return out
+
+    return values
+
+
+def ewma_values(x: np.ndarray, n: int = 10) -> np.ndarray:
+    """The EWMA of one series (NaN where undefined)."""
+    return ewma_kernel(n)(x)
 
 
 # Longest series the JVM fold handles; longer ones use the grouped map, whose cost grows
@@ -73,10 +85,11 @@ def ewma(
         raise ValueError(f"unknown method {method!r}; use 'fold' or 'pandas'")
     schema = T.StructType(list(df.schema.fields) + [T.StructField(output, T.DoubleType())])
     names = df.columns
+    kernel = ewma_kernel(n)
 
     def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="stable")
-        values = ewma_values(pdf[value].to_numpy(dtype="float64"), n)
+        values = kernel(pdf[value].to_numpy(dtype="float64"))
         pdf[output] = pd.array(np.where(np.isnan(values), None, values).tolist(), dtype="Float64")
         return pdf[names + [output]]
 

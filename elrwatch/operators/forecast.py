@@ -19,22 +19,30 @@ from pyspark.sql import types as T
 from elrwatch.functions.dates import as_date
 
 
-def design_matrix(dates: pd.Series, origin: dt.date) -> np.ndarray:
-    """Columns: intercept, days since ``origin``, and one indicator per weekday but Monday."""
-    days = (pd.to_datetime(dates) - pd.Timestamp(origin)).dt.days.to_numpy(dtype="float64")
-    weekday = pd.to_datetime(dates).dt.weekday.to_numpy()
-    dummies = np.stack([(weekday == d).astype("float64") for d in range(1, 7)], axis=1)
-    return np.column_stack([np.ones(len(days)), days, dummies])
+def forecast_kernel():
+    """A function fitting one series: ``fit(dates, counts, train, origin)`` returns the
+    least-squares forecast for every date (NaN when the training days cannot fix the model),
+    floored at 0 since a count cannot be negative.
 
+    The design has an intercept, days since ``origin`` and one indicator per weekday but
+    Monday. The closure uses only numpy and pandas, so a grouped map ships it to the Python
+    workers by value."""
 
-def fit_forecast(dates: pd.Series, counts: np.ndarray, train: np.ndarray, origin: dt.date) -> np.ndarray:
-    """Least-squares forecast for every date (NaN when the training days cannot fix the model);
-    forecasts are floored at 0, since a count cannot be negative."""
-    x = design_matrix(dates, origin)
-    if train.sum() < x.shape[1]:
-        return np.full(len(counts), np.nan)
-    coef, *_ = np.linalg.lstsq(x[train], counts[train], rcond=None)
-    return np.maximum(x @ coef, 0.0)
+    def design(dates, origin):
+        stamps = pd.to_datetime(dates)
+        days = (stamps - pd.Timestamp(origin)).dt.days.to_numpy(dtype="float64")
+        weekday = stamps.dt.weekday.to_numpy()
+        dummies = np.stack([(weekday == d).astype("float64") for d in range(1, 7)], axis=1)
+        return np.column_stack([np.ones(len(days)), days, dummies])
+
+    def fit(dates, counts, train, origin):
+        x = design(dates, origin)
+        if train.sum() < x.shape[1]:
+            return np.full(len(counts), np.nan)
+        coef, *_ = np.linalg.lstsq(x[train], counts[train], rcond=None)
+        return np.maximum(x @ coef, 0.0)
+
+    return fit
 
 
 def weekday_trend_forecast(
@@ -56,6 +64,7 @@ def weekday_trend_forecast(
         ]
     )
     names = series.columns
+    fit_forecast = forecast_kernel()
 
     def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(date, kind="stable").reset_index(drop=True)

@@ -279,3 +279,31 @@ def test_fold_and_grouped_map_agree(spark):
     fold = anomaly.ewma(filled, ["clean_facility_name"], method="fold")
     mapped = anomaly.ewma(filled, ["clean_facility_name"], method="pandas")
     assert _sorted(fold) == _sorted(mapped)
+
+
+def test_grouped_map_kernels_need_only_numpy_and_pandas(tmp_path):
+    """The per-series functions reach the Python workers by value, so a worker without this
+    package installed can still run them."""
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from elrwatch.operators import forecast
+
+    blob = tmp_path / "kernels.pkl"
+    blob.write_bytes(cloudpickle.dumps((anomaly.ewma_kernel(10), forecast.forecast_kernel())))
+    script = (
+        "import pickle, sys, numpy as np, pandas as pd\n"
+        "ewma, fit = pickle.load(open(sys.argv[1], 'rb'))\n"
+        "assert 'elrwatch' not in sys.modules\n"
+        "print(round(float(ewma(np.arange(12.0))[-1]), 6))\n"
+        "days = pd.Series(pd.date_range('2024-01-01', periods=20))\n"
+        "print(int(np.isnan(fit(days, np.ones(20), np.arange(20) < 14, days[0].date())).sum()))\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run(
+        [sys.executable, "-c", script, str(blob)], cwd=tmp_path, env=env, capture_output=True, text=True
+    )
+    assert done.returncode == 0, done.stderr
+    assert done.stdout.split() == [str(round(float(anomaly.ewma_values([float(i) for i in range(12)])[-1]), 6)), "0"]

@@ -56,9 +56,25 @@ def as_date(value: str | dt.date) -> dt.date:
     return dt.date.fromisoformat(value)
 
 
-def day_range(start: str | dt.date, end: str | dt.date) -> Column:
-    """Array of every day from start to end, both included."""
+def day_range(start: str | dt.date, end: str | dt.date, step_days: int = 1) -> Column:
+    """Array of every ``step_days``-th day from start up to end, both included."""
     first, last = as_date(start), as_date(end)
     if last < first:
         raise ValueError(f"date range ends before it starts: {first} > {last}")
-    return F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 day"))
+    return F.sequence(F.lit(first), F.lit(last), F.expr(f"interval {int(step_days)} day"))
+
+
+def week_start(day: Column) -> Column:
+    """The Monday that starts the day's Monday-to-Sunday week."""
+    return F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+
+
+def full_weeks(start: str | dt.date, end: str | dt.date) -> tuple[dt.date, dt.date]:
+    """Mondays starting the first and the last Monday-to-Sunday week lying wholly inside
+    start..end, so that every weekly count covers seven days."""
+    first, last = as_date(start), as_date(end)
+    first_monday = first + dt.timedelta(days=(7 - first.weekday()) % 7)
+    last_monday = last - dt.timedelta(days=(last.weekday() + 1) % 7 + 6)
+    if last_monday < first_monday:
+        raise ValueError(f"no whole week between {first} and {last}")
+    return first_monday, last_monday

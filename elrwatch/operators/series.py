@@ -36,17 +36,25 @@ def filter_date_range(df: DataFrame, start: str | dt.date, end: str | dt.date, d
 
 
 def zero_fill(
-    counts: DataFrame, keys: list[str], start: str | dt.date, end: str | dt.date
+    counts: DataFrame,
+    keys: list[str],
+    start: str | dt.date,
+    end: str | dt.date,
+    date: str = "date",
+    step_days: int = 1,
 ) -> DataFrame:
-    """Dense key x day grid from ``start`` to ``end`` with 0 where a key has no count.
+    """Dense key x period grid from ``start`` to ``end`` with 0 where a key has no count.
 
-    Every key present in ``counts`` (whatever its dates) gets every day, including days
-    before its first row; dates outside the range add nothing.
+    Periods are every ``step_days``-th day from ``start`` (days by default; 7 for weeks
+    labelled by their first day). Every key present in ``counts`` (whatever its dates) gets
+    every period, including periods before its first row; dates outside the range add
+    nothing.
     """
-    grid = series_keys(counts, keys).select(*keys, F.explode(day_range(start, end)).alias("date"))
-    in_range = filter_date_range(counts, start, end).select(*keys, "date", "count")
-    joined = grid.join(in_range, [*keys, "date"], "left") if keys else grid.join(in_range, ["date"], "left")
-    return joined.select(*keys, "date", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
+    spine = day_range(start, end, step_days)
+    grid = series_keys(counts, keys).select(*keys, F.explode(spine).alias(date))
+    in_range = filter_date_range(counts, start, end, date).select(*keys, date, "count")
+    joined = grid.join(in_range, [*keys, date], "left")
+    return joined.select(*keys, date, F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
 
 
 def keyed_zero_fill(

@@ -178,6 +178,12 @@ def facility_volume_report(spark: SparkSession, root: str) -> DataFrame:
     return _facility_report(spark, root).orderBy("clean_facility_name", "date")
 
 
+def facility_volume_report_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """The facility report on Monday-to-Sunday weekly counts, ordered by facility then week."""
+    weekly = reports.facility_volume_report_by_week(_messages(spark, root), _lookup(spark, root))
+    return weekly.orderBy("clean_facility_name", "week_start")
+
+
 def volume_forecast_model(spark: SparkSession, root: str) -> DataFrame:
     """Weekday-and-trend regression forecast of each facility's zero-filled daily counts,
     trained through May and checked on the held-out June days."""

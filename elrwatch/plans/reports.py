@@ -28,7 +28,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from elrwatch.functions.dates import as_date, day_range, hl7_date
+from elrwatch.functions.dates import as_date, day_range, full_weeks, hl7_date, week_start
 from elrwatch.functions.rules import COVID_RULE, Rule, any_observation_matches
 from elrwatch.operators import anomaly, conditions, facilities, messages as msg, quality, series
 
@@ -50,6 +50,8 @@ FACILITY_REPORT_COLUMNS = [
     "alert",
 ]
 
+WEEKLY_REPORT_COLUMNS = ["clean_facility_name", "week_start", *FACILITY_REPORT_COLUMNS[2:]]
+
 CONDITION_REPORT_COLUMNS = [
     "condition",
     "date",
@@ -140,6 +142,43 @@ def facility_volume_report(
     return report.select(*FACILITY_REPORT_COLUMNS)
 
 
+def facility_weekly_counts(
+    messages: DataFrame, lookup: DataFrame, distinct_input: bool = False
+) -> DataFrame:
+    """Distinct messages per clean facility name and Monday-to-Sunday week (NULL weeks form a
+    group)."""
+    known = known_messages(messages, lookup, distinct_input=distinct_input)
+    return series.daily_counts(known.withColumn("week_start", week_start(F.col("date"))), FACILITY, "week_start")
+
+
+def facility_volume_report_by_week(
+    messages: DataFrame,
+    lookup: DataFrame,
+    start: str | dt.date = DEFAULT_START,
+    end: str | dt.date = DEFAULT_END,
+    n: int = 10,
+    z: float = anomaly.REPORT_Z,
+    digits: int | None = 3,
+    distinct_input: bool = False,
+) -> DataFrame:
+    """The facility volume report on weekly counts, for senders that batch their files by
+    week, where daily counts swing between zero and a week's worth.
+
+    Weeks run Monday to Sunday and are labelled by their Monday; only weeks lying wholly
+    inside ``start``..``end`` are reported, so every count covers seven days. The model is the
+    daily report's: EWMA over ``n`` weeks, rounded statistics, bound and alert (2 spike,
+    1 silent week).
+    """
+    first, last = full_weeks(start, end)
+    counts = facility_weekly_counts(messages, lookup, distinct_input=distinct_input)
+    filled = series.zero_fill(counts, FACILITY, first, last, date="week_start", step_days=7)
+    weeks = (last - first).days // 7 + 1
+    method = "fold" if weeks <= anomaly.FOLD_MAX_LENGTH else "pandas"
+    modelled = anomaly.ewma(filled, FACILITY, order="week_start", n=n, method=method)
+    report = anomaly.volume_statistics(modelled, FACILITY, digits=digits, z=z)
+    return report.select(*WEEKLY_REPORT_COLUMNS)
+
+
 def facility_day_over_day(filled: DataFrame) -> DataFrame:
     return filled.select(
         *FACILITY, "date", "count", anomaly.day_over_day_change(F.col("count"), FACILITY).alias("change")

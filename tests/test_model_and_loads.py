@@ -307,3 +307,31 @@ def test_grouped_map_kernels_need_only_numpy_and_pandas(tmp_path):
     )
     assert done.returncode == 0, done.stderr
     assert done.stdout.split() == [str(round(float(anomaly.ewma_values([float(i) for i in range(12)])[-1]), 6)), "0"]
+
+
+def test_weeks_start_on_monday_and_only_whole_weeks_count(spark):
+    from elrwatch.functions.dates import full_weeks, week_start
+
+    assert full_weeks("2023-10-01", "2024-06-30") == (dt.date(2023, 10, 2), dt.date(2024, 6, 24))
+    assert full_weeks("2024-01-01", "2024-01-07") == (dt.date(2024, 1, 1), dt.date(2024, 1, 1))
+    with pytest.raises(ValueError):
+        full_weeks("2024-01-02", "2024-01-07")
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(-1, 8)]
+    got = spark.createDataFrame([(d,) for d in days] + [(None,)], "d date").select(
+        "d", week_start(F.col("d")).alias("w")
+    ).collect()
+    want = {d: d - dt.timedelta(days=d.weekday()) for d in days}
+    assert {r["d"]: r["w"] for r in got} == {**want, None: None}
+
+
+def test_weekly_report_counts_every_message_of_its_week(spark):
+    root = f"{data_root()}/sf0.01"
+    messages, lookup = tables.read_message_table(spark, root), tables.clean_facility_list(
+        tables.read_facility_table(spark, root)
+    )
+    weekly = reports.facility_volume_report_by_week(messages, lookup)
+    daily = reports.zero_filled_daily_counts(reports.facility_daily_counts(messages, lookup), "2023-10-02", "2024-06-30")
+    by_week = daily.groupBy("clean_facility_name").agg(F.sum("count").alias("n"))
+    got = weekly.groupBy("clean_facility_name").agg(F.sum("count").alias("n"))
+    assert sorted(got.collect()) == sorted(by_week.collect())
+    assert weekly.select("week_start").distinct().count() == 39

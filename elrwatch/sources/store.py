@@ -1,11 +1,12 @@
 """The stored message table and its quarantine table, as Parquet folders.
 
-The message table is partitioned by the month of the message time (``msg_month``, from the
-first six digits of MSH_1_6, or ``none`` when they are not digits). Rows that are equal share
-MSH_1_6 and therefore a partition, so keeping each message once only ever compares a batch
-with the partitions it touches: appends read those partitions (partition pruning), not the
-whole history, and an append of rows already stored adds nothing, which makes every load safe
-to rerun. The table has a single writer at a time.
+The message table is partitioned by the day of the message time (``msg_day``, the first eight
+characters of MSH_1_6 when they are digits, else ``none``). Rows that are equal share MSH_1_6
+and therefore a partition, so keeping each message once only ever compares a batch with the
+partitions it touches: an append reads those days (partition pruning), not the whole history.
+A daily load mostly touches the last few days, so the comparison reads a few days of history
+rather than months of it. An append of rows already stored adds nothing, which makes every
+load safe to rerun. The table has a single writer at a time.
 """
 
 from __future__ import annotations
@@ -18,12 +19,14 @@ from pyspark.errors import AnalysisException
 from elrwatch.schema import ERROR_SCHEMA, MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from elrwatch.session import cut_lineage
 
-PARTITION = "msg_month"
+PARTITION = "msg_day"
 
 
-def message_month(value: Column) -> Column:
-    head = F.substring(value, 1, 6)
-    return F.when(head.rlike(r"^[0-9]{6}$"), head).otherwise(F.lit("none"))
+def message_partition(value: Column) -> Column:
+    """Partition value of a message time: its first eight characters when they are digits,
+    else ``none``."""
+    head = F.substring(value, 1, 8)
+    return F.when(head.rlike(r"^[0-9]{8}$"), head).otherwise(F.lit("none"))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -35,6 +38,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` finished: its job left the ``_SUCCESS`` marker. A write
+    that failed part way leaves at most an empty folder."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 class MessageStore:
     """A deduplicated message table at ``path`` with its quarantine table beside it."""
 
@@ -55,47 +66,55 @@ class MessageStore:
     def _stored_schema(self) -> T.StructType:
         return T.StructType(list(MESSAGE_SCHEMA.fields) + [T.StructField(PARTITION, T.StringType())])
 
-    def read_months(self, months: list[str]) -> DataFrame:
-        """Stored messages of the given month partitions only (the others are not read)."""
-        return self._read_months(months)
+    def stored_schema(self) -> T.StructType:
+        """The message columns and the partition column, as written."""
+        return self._stored_schema()
 
-    def _read_months(self, months: list[str]) -> DataFrame:
+    def read_partitions(self, parts: list[str]) -> DataFrame:
+        """Stored messages of the given day partitions only (the others are not read)."""
         stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        return stored.where(F.col(PARTITION).isin(months)).select(*MESSAGE_COLUMNS)
+        return stored.where(F.col(PARTITION).isin(parts)).select(*MESSAGE_COLUMNS)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        """Write rows into their month partitions. The rebalance hint lets adaptive execution
-        cut each month into tasks of the advisory size (splitting a busy month, merging quiet
-        ones), so each task writes few, full files instead of one small file per month."""
+        """Write rows into their day partitions. The rebalance hint lets adaptive execution
+        cut each day into tasks of the advisory size (splitting a busy day, merging quiet
+        ones), so each task writes few, full files instead of one small file per day."""
         rows.hint("rebalance", PARTITION).write.mode(mode).partitionBy(PARTITION).parquet(self.path)
 
     def rewrite_from(self, messages: DataFrame) -> DataFrame:
         """Create the table from ``messages`` with every repeated row kept once."""
         distinct = messages.select(*MESSAGE_COLUMNS).distinct()
-        self._write(distinct.withColumn(PARTITION, message_month(F.col("MSH_1_6"))), "overwrite")
+        self._write(distinct.withColumn(PARTITION, message_partition(F.col("MSH_1_6"))), "overwrite")
         return self.read()
 
-    def append_new(self, messages: DataFrame) -> list[str]:
-        """Append the distinct rows of ``messages`` that are not stored yet.
+    def unseen_rows(self, messages: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The distinct rows of ``messages`` not stored yet (with the partition column), and
+        the day partitions the batch touches.
 
-        Returns the month partitions the batch touches (whether or not it added rows there).
-        The batch is cut from its lineage first, so the comparison and the write read it once
-        even if an executor is lost.
+        The batch is cut from its lineage first, so the comparison and what follows read it
+        once even if an executor is lost. The comparison reads only the touched days.
         """
         batch = messages.select(*MESSAGE_COLUMNS).distinct().withColumn(
-            PARTITION, message_month(F.col("MSH_1_6"))
+            PARTITION, message_partition(F.col("MSH_1_6"))
         )
         batch = cut_lineage(batch)
-        months = sorted(r[0] for r in batch.select(PARTITION).distinct().collect())
-        if not months:
-            return []
-        if self.exists():
-            stored = self._read_months(months).withColumn(PARTITION, message_month(F.col("MSH_1_6")))
-            new = batch.subtract(stored)
-        else:
-            new = batch
+        parts = sorted(r[0] for r in batch.select(PARTITION).distinct().collect())
+        if parts and self.exists():
+            stored = self.read_partitions(parts).withColumn(PARTITION, message_partition(F.col("MSH_1_6")))
+            return batch.subtract(stored), parts
+        return batch, parts
+
+    def append_unseen(self, new: DataFrame) -> None:
+        """Append rows found by ``unseen_rows`` against the table as it is now."""
         self._write(new, "append")
-        return months
+
+    def append_new(self, messages: DataFrame) -> list[str]:
+        """Append the distinct rows of ``messages`` that are not stored yet; returns the day
+        partitions the batch touches (whether or not it added rows there)."""
+        new, parts = self.unseen_rows(messages)
+        if parts:
+            self.append_unseen(new)
+        return parts
 
     def read_errors(self) -> DataFrame:
         if not path_exists(self.spark, self.errors_path):

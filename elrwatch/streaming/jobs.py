@@ -7,8 +7,9 @@ left off and each file or row is processed once. Sinks are chosen to make replay
   rows not stored yet, so a replayed batch adds nothing;
 * the quarantine stream appends to a Parquet file sink, which is exactly-once through its
   own commit log;
-* the facility count stream keeps each message once through the same store and recomputes
-  the counts of the months a batch touches, so its state lives on storage, not in memory;
+* the facility count stream keeps each message once through the same store and adds the
+  counts of the rows a batch newly stores to a small count table, so its state lives on
+  storage, not in memory, and a batch costs what its own rows cost;
 * the condition count stream keeps one state row per day (a late message updates its day
   without limit) and writes the complete, small result as a new snapshot per batch.
 
@@ -28,7 +29,8 @@ from elrwatch.operators import facilities
 from elrwatch.plans.ingest import shred_to_messages
 from elrwatch.schema import ERROR_SCHEMA, FILE_SCHEMA, MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from elrwatch.sources import files as fsrc
-from elrwatch.sources.store import PARTITION, MessageStore, path_exists
+from elrwatch.session import cut_lineage
+from elrwatch.sources.store import MessageStore, committed, path_exists
 
 
 def read_file_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -119,46 +121,97 @@ def _latest_snapshot(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     return snapshots.where(F.col("batch") == latest).drop("batch")
 
 
+COUNT_PARTITION = "month"
+COUNT_SCHEMA = "clean_facility_name string, date date, count bigint"
+
+
 def stream_daily_counts(
     stream: DataFrame, lookup: DataFrame, store: MessageStore, counts_path: str, checkpoint: str
 ) -> DataFrame:
     """Current distinct messages per clean facility name and day.
 
-    Repeats are removed by the message store rather than by streaming state: each batch
-    appends only rows not stored yet to ``store`` (comparing with the month partitions it
-    touches), then the counts of exactly those months are recomputed from the store and
-    overwrite their month partitions of the count table. State therefore stays on storage,
-    partitioned by month, however long the stream runs; a message weeks late updates its own
-    day; and a replayed batch recomputes the same counts.
+    Repeats are removed by the message store rather than by streaming state. Each batch:
+
+    1. finds its distinct rows that are not stored yet, comparing with the stored day
+       partitions it touches;
+    2. counts those rows per facility and day and stages the counts under
+       ``<checkpoint>_new/batch=<id>`` (a replay of a batch whose staging finished reuses
+       them, so rows stored by an attempt that failed later are still counted);
+    3. appends the rows to ``store``;
+    4. adds the staged counts to the count table, which is partitioned by month and stamps
+       each month with the batch that last changed it, so a replayed batch does not add its
+       counts twice.
+
+    The work of a batch grows with the batch (plus the stored days it touches and the small
+    count rows of its months), not with the history, and a message weeks late updates its own
+    day. Counts cover the messages stored through this stream.
     """
-    table = lookup.where(F.col("clean_facility_name").isNotNull()).distinct()
+    spark = stream.sparkSession
+    table = lookup.select("facility_name", "CLIA", "clean_facility_name").where(
+        F.col("clean_facility_name").isNotNull()
+    ).distinct()
+    staging_root = checkpoint.rstrip("/") + "_new"
+    counts_schema = f"{COUNT_SCHEMA}, applied_batch bigint, {COUNT_PARTITION} string"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        months = store.append_new(batch.select(*MESSAGE_COLUMNS))
+        staged = f"{staging_root}/batch={batch_id:010d}"
+        new, parts = store.unseen_rows(batch.select(*MESSAGE_COLUMNS))
+        if not parts:
+            return
+        new = cut_lineage(new)
+        if not committed(spark, staged):
+            counted = (
+                facilities.join_known_facilities(facilities.with_facility_keys(new), table)
+                .withColumn("date", hl7_date(F.col("MSH_1_6")))
+                .where(F.col("date").isNotNull())
+                .groupBy("clean_facility_name", "date")
+                .agg(F.count(F.lit(1)).alias("count"))
+            )
+            counted.write.mode("overwrite").parquet(staged)
+        store.append_unseen(new)
+        delta = spark.read.schema(COUNT_SCHEMA).parquet(staged).withColumn(
+            COUNT_PARTITION, F.date_format("date", "yyyyMM")
+        )
+        months = sorted(r[0] for r in delta.select(COUNT_PARTITION).distinct().collect())
         if not months:
             return
-        stored = facilities.with_facility_keys(store.read_months(months))
-        counts = (
-            facilities.join_known_facilities(stored, table)
-            .withColumn("date", hl7_date(F.col("MSH_1_6")))
-            .where(F.col("date").isNotNull())
-            .groupBy("clean_facility_name", "date")
-            .agg(F.count(F.lit(1)).alias("count"))
-            .withColumn(PARTITION, F.date_format("date", "yyyyMM"))
+        if path_exists(spark, counts_path):
+            current = spark.read.schema(counts_schema).parquet(counts_path).where(
+                F.col(COUNT_PARTITION).isin(months)
+            )
+            applied = {
+                r[0]
+                for r in current.groupBy(COUNT_PARTITION)
+                .agg(F.max("applied_batch").alias("last"))
+                .where(F.col("last") >= batch_id)
+                .collect()
+            }
+            months = [m for m in months if m not in applied]
+            current = current.where(F.col(COUNT_PARTITION).isin(months)).drop("applied_batch")
+        else:
+            current = spark.createDataFrame([], f"{COUNT_SCHEMA}, {COUNT_PARTITION} string")
+        if not months:
+            return
+        merged = (
+            current.unionByName(delta.where(F.col(COUNT_PARTITION).isin(months)))
+            .groupBy("clean_facility_name", "date", COUNT_PARTITION)
+            .agg(F.sum("count").cast("long").alias("count"))
+            .withColumn("applied_batch", F.lit(batch_id).cast("long"))
         )
+        # The months are rewritten from their own rows, so the result is materialised first.
+        merged = cut_lineage(merged)
         (
-            counts.write.mode("overwrite")
+            merged.select("clean_facility_name", "date", "count", "applied_batch", COUNT_PARTITION)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
+            .partitionBy(COUNT_PARTITION)
             .parquet(counts_path)
         )
 
     _run(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
-    spark = stream.sparkSession
-    schema = "clean_facility_name string, date date, count bigint"
     if not path_exists(spark, counts_path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(f"{schema}, {PARTITION} string").parquet(counts_path).drop(PARTITION)
+        return spark.createDataFrame([], COUNT_SCHEMA)
+    return spark.read.schema(counts_schema).parquet(counts_path).select("clean_facility_name", "date", "count")
 
 
 def stream_condition_counts(

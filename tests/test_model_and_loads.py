@@ -335,3 +335,42 @@ def test_weekly_report_counts_every_message_of_its_week(spark):
     got = weekly.groupBy("clean_facility_name").agg(F.sum("count").alias("n"))
     assert sorted(got.collect()) == sorted(by_week.collect())
     assert weekly.select("week_start").distinct().count() == 39
+
+
+def test_stream_daily_counts_replayed_batch_counts_once(spark):
+    root = f"{data_root()}/odd"
+    work = tempfile.mkdtemp(prefix="replay-")
+    rows = tables.read_message_table(spark, root)
+    halves = rows.withColumn("_k", F.pmod(F.xxhash64(*MESSAGE_COLUMNS), F.lit(2)))
+    drop = f"{work}/drop"
+    os.makedirs(drop)
+    for i in (0, 1):
+        halves.where(F.col("_k") == i).drop("_k").write.parquet(f"{work}/staging{i}")
+    store = MessageStore(spark, f"{work}/messages")
+    lookup = tables.clean_facility_list(tables.read_facility_table(spark, root))
+
+    def arrive(i):
+        for name in os.listdir(f"{work}/staging{i}"):
+            if name.endswith(".parquet"):
+                os.link(f"{work}/staging{i}/{name}", f"{drop}/{i}-{name}")
+
+    def run():
+        stream = streams.read_message_stream(spark, drop)
+        return streams.stream_daily_counts(stream, lookup, store, f"{work}/counts", f"{work}/cp")
+
+    arrive(0)
+    run()
+    arrive(1)
+    run()
+    stored = store.read().count()
+    # Forget that the last batch finished, as a crash after its writes and before its commit
+    # would: the next start runs that batch again with the same files.
+    commits = sorted(int(n) for n in os.listdir(f"{work}/cp/commits") if n.isdigit())
+    os.remove(f"{work}/cp/commits/{commits[-1]}")
+    checksum = f"{work}/cp/commits/.{commits[-1]}.crc"
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    replayed = run()
+    batch = catalog.facility_daily_counts(spark, root).where(F.col("date").isNotNull())
+    assert _sorted(replayed) == _sorted(batch.select("clean_facility_name", "date", "count"))
+    assert store.read().count() == stored

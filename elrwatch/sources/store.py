@@ -22,11 +22,16 @@ from elrwatch.session import cut_lineage
 PARTITION = "msg_day"
 
 
-def message_partition(value: Column) -> Column:
-    """Partition value of a message time: its first eight characters when they are digits,
-    else ``none``."""
-    head = F.substring(value, 1, 8)
-    return F.when(head.rlike(r"^[0-9]{8}$"), head).otherwise(F.lit("none"))
+# Characters of the message time that name its partition, per granularity.
+GRANULARITY_DIGITS = {"day": 8, "month": 6}
+
+
+def message_partition(value: Column, granularity: str = "day") -> Column:
+    """Partition value of a message time: its first eight (day) or six (month) characters
+    when they are digits, else ``none``."""
+    digits = GRANULARITY_DIGITS[granularity]
+    head = F.substring(value, 1, digits)
+    return F.when(head.rlike(f"^[0-9]{{{digits}}}$"), head).otherwise(F.lit("none"))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -47,12 +52,24 @@ def committed(spark: SparkSession, path: str) -> bool:
 
 
 class MessageStore:
-    """A deduplicated message table at ``path`` with its quarantine table beside it."""
+    """A deduplicated message table at ``path`` with its quarantine table beside it.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``granularity="day"`` (the default) suits large feeds: a load compares with the few days
+    it touches. ``"month"`` keeps far fewer folders, which is cheaper for a small feed where
+    each partition holds little data. Open an existing table with the granularity it was
+    created with.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, granularity: str = "day"):
+        if granularity not in GRANULARITY_DIGITS:
+            raise ValueError(f"unknown granularity {granularity!r}; use 'day' or 'month'")
         self.spark = spark
         self.path = path.rstrip("/")
         self.errors_path = self.path + "_errors"
+        self.granularity = granularity
+
+    def _partition(self) -> Column:
+        return message_partition(F.col("MSH_1_6"), self.granularity)
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
@@ -71,36 +88,34 @@ class MessageStore:
         return self._stored_schema()
 
     def read_partitions(self, parts: list[str]) -> DataFrame:
-        """Stored messages of the given day partitions only (the others are not read)."""
+        """Stored messages of the given partitions only (the others are not read)."""
         stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
         return stored.where(F.col(PARTITION).isin(parts)).select(*MESSAGE_COLUMNS)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        """Write rows into their day partitions. The rebalance hint lets adaptive execution
-        cut each day into tasks of the advisory size (splitting a busy day, merging quiet
-        ones), so each task writes few, full files instead of one small file per day."""
+        """Write rows into their partitions. The rebalance hint lets adaptive execution cut
+        each partition into tasks of the advisory size (splitting a busy day, merging quiet
+        ones), so each task writes few, full files instead of many small ones."""
         rows.hint("rebalance", PARTITION).write.mode(mode).partitionBy(PARTITION).parquet(self.path)
 
     def rewrite_from(self, messages: DataFrame) -> DataFrame:
         """Create the table from ``messages`` with every repeated row kept once."""
         distinct = messages.select(*MESSAGE_COLUMNS).distinct()
-        self._write(distinct.withColumn(PARTITION, message_partition(F.col("MSH_1_6"))), "overwrite")
+        self._write(distinct.withColumn(PARTITION, self._partition()), "overwrite")
         return self.read()
 
     def unseen_rows(self, messages: DataFrame) -> tuple[DataFrame, list[str]]:
         """The distinct rows of ``messages`` not stored yet (with the partition column), and
-        the day partitions the batch touches.
+        the partitions the batch touches.
 
         The batch is cut from its lineage first, so the comparison and what follows read it
         once even if an executor is lost. The comparison reads only the touched days.
         """
-        batch = messages.select(*MESSAGE_COLUMNS).distinct().withColumn(
-            PARTITION, message_partition(F.col("MSH_1_6"))
-        )
+        batch = messages.select(*MESSAGE_COLUMNS).distinct().withColumn(PARTITION, self._partition())
         batch = cut_lineage(batch)
         parts = sorted(r[0] for r in batch.select(PARTITION).distinct().collect())
         if parts and self.exists():
-            stored = self.read_partitions(parts).withColumn(PARTITION, message_partition(F.col("MSH_1_6")))
+            stored = self.read_partitions(parts).withColumn(PARTITION, self._partition())
             return batch.subtract(stored), parts
         return batch, parts
 

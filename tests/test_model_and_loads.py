@@ -374,3 +374,20 @@ def test_stream_daily_counts_replayed_batch_counts_once(spark):
     batch = catalog.facility_daily_counts(spark, root).where(F.col("date").isNotNull())
     assert _sorted(replayed) == _sorted(batch.select("clean_facility_name", "date", "count"))
     assert store.read().count() == stored
+
+
+def test_day_and_month_stores_keep_the_same_rows(spark):
+    root = f"{data_root()}/odd"
+    work = tempfile.mkdtemp(prefix="grain-")
+    history = tables.read_message_table(spark, root)
+    files = tables.read_message_files(spark, root)
+    kept = []
+    for grain in ("day", "month"):
+        store = MessageStore(spark, f"{work}/{grain}", granularity=grain)
+        ingest.backfill_message_files(store, files, history=history)
+        ingest.backfill_message_files(store, files)
+        kept.append(store.read())
+    assert kept[0].count() == kept[1].count()
+    assert kept[0].exceptAll(kept[1]).count() == 0
+    with pytest.raises(ValueError):
+        MessageStore(spark, f"{work}/x", granularity="week")

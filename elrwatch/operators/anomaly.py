@@ -136,6 +136,51 @@ def round_half_away(value: Column, digits: int | None) -> Column:
     return F.round(value * scale) / scale
 
 
+def residuals(
+    df: DataFrame, value: str = "count", pred: str = "ewma_pred", digits: int | None = None
+) -> DataFrame:
+    """Add ``difference`` = value - prediction."""
+    return df.withColumn("difference", round_half_away(F.col(value) - F.col(pred), digits))
+
+
+def percent_deviation(df: DataFrame, pred: str = "ewma_pred", digits: int | None = None) -> DataFrame:
+    """Add ``percent_difference`` = difference / prediction * 100; NULL when the prediction
+    is 0 or NULL."""
+    ratio = F.try_divide(F.col("difference"), F.col(pred)) * 100
+    return df.withColumn("percent_difference", round_half_away(ratio, digits))
+
+
+def residual_stddev(df: DataFrame, keys: list[str], digits: int | None = None) -> DataFrame:
+    """Add ``standard_deviation``: the sample deviation of the series' non-NULL differences
+    over the whole series, repeated on every row (a window partitioned by the series key,
+    with no order, so it needs no sort beyond the partitioning)."""
+    spread = F.stddev_samp("difference").over(Window.partitionBy(*keys))
+    return df.withColumn("standard_deviation", round_half_away(spread, digits))
+
+
+def upper_bound(
+    df: DataFrame, z: float = REPORT_Z, pred: str = "ewma_pred", digits: int | None = None
+) -> DataFrame:
+    """Add ``upper_bound`` = prediction + z * standard_deviation (there is no lower bound;
+    ``z_for(confidence)`` gives z for another confidence level)."""
+    bound = F.col(pred) + F.lit(z) * F.col("standard_deviation")
+    return df.withColumn("upper_bound", round_half_away(bound, digits))
+
+
+def volume_alerts(df: DataFrame, value: str = "count") -> DataFrame:
+    """Add ``alert``: 2 when the count exceeds the bound, else 1 when the count is 0, else 0;
+    a NULL bound falls through to the count test."""
+    return df.withColumn("alert", volume_alert(F.col(value), F.col("upper_bound")))
+
+
+def day_over_day(
+    df: DataFrame, keys: list[str], value: str = "count", order: str = "date", name: str = "change"
+) -> DataFrame:
+    """Add ``name`` = (value - previous) / previous * 100 within each series; NULL on the
+    first row and when the previous value is 0."""
+    return df.withColumn(name, day_over_day_change(F.col(value), keys, order))
+
+
 def volume_statistics(
     df: DataFrame,
     keys: list[str],
@@ -144,6 +189,7 @@ def volume_statistics(
     value: str = "count",
     pred: str = "ewma_pred",
     percent_vs: str = "prediction",
+    order: str = "date",
 ) -> DataFrame:
     """Add difference, percent_difference, standard_deviation, upper_bound and alert.
 
@@ -153,22 +199,18 @@ def volume_statistics(
     gives NULL. alert is 2 when the count exceeds the bound, else 1 when the count is 0,
     else 0; a NULL bound falls through to the count test.
     """
-    whole = Window.partitionBy(*keys)
-
-    def r(c: Column) -> Column:
-        return round_half_away(c, digits)
-
-    out = df.withColumn(pred, r(F.col(pred)))
-    out = out.withColumn("difference", r(F.col(value) - F.col(pred)))
+    out = df.withColumn(pred, round_half_away(F.col(pred), digits)).transform(
+        residuals, value=value, pred=pred, digits=digits
+    )
     if percent_vs == "prediction":
-        out = out.withColumn(
-            "percent_difference", r(F.try_divide(F.col("difference"), F.col(pred)) * 100)
-        )
-    out = out.withColumn("standard_deviation", r(F.stddev_samp("difference").over(whole)))
-    out = out.withColumn("upper_bound", r(F.col(pred) + F.lit(z) * F.col("standard_deviation")))
-    out = out.withColumn("alert", volume_alert(F.col(value), F.col("upper_bound")))
+        out = out.transform(percent_deviation, pred=pred, digits=digits)
+    out = (
+        out.transform(residual_stddev, keys, digits=digits)
+        .transform(upper_bound, z=z, pred=pred, digits=digits)
+        .transform(volume_alerts, value=value)
+    )
     if percent_vs == "previous":
-        out = out.withColumn("percent_difference", day_over_day_change(F.col(value), keys))
+        out = out.transform(day_over_day, keys, value=value, order=order, name="percent_difference")
     return out
 
 

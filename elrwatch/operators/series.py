@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from elrwatch.functions.dates import as_date, calendar_week, day_range
@@ -73,3 +73,28 @@ def with_calendar(df: DataFrame, date: str = "date") -> DataFrame:
     return df.withColumn("week", calendar_week(F.col(date))).withColumn(
         "year", F.year(F.col(date)).cast("int")
     )
+
+
+def silent_streaks(filled: DataFrame, keys: list[str], end: str | dt.date, date: str = "date") -> DataFrame:
+    """Maximal runs of consecutive zero-count days per key in a zero-filled daily series:
+    (keys..., first_day, last_day, days, ongoing), where ``ongoing`` says the run reaches
+    ``end``.
+
+    Consecutive days share ``date - (row number among the key's zero days)``, so each run is
+    one group; the row numbers come from a window partitioned by the key, whose size is the
+    number of days in the series, not the number of messages.
+    """
+    zeros = filled.where(F.col("count") == 0).select(*keys, date)
+    order = Window.partitionBy(*keys).orderBy(date)
+    runs = zeros.withColumn("_run", F.date_sub(F.col(date), F.row_number().over(order).cast("int")))
+    return runs.groupBy(*keys, "_run").agg(
+        F.min(date).alias("first_day"),
+        F.max(date).alias("last_day"),
+        F.count(F.lit(1)).alias("days"),
+    ).select(
+        *keys,
+        "first_day",
+        "last_day",
+        "days",
+        (F.col("last_day") == F.lit(as_date(end))).alias("ongoing"),
+    )

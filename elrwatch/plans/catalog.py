@@ -161,6 +161,13 @@ def zero_filled_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     return reports.zero_filled_daily_counts(_facility_counts(spark, root))
 
 
+def facility_silent_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each run of consecutive silent days per known facility in the season, ordered by
+    facility then first day."""
+    streaks = reports.facility_silent_streaks(_facility_counts(spark, root))
+    return streaks.orderBy("clean_facility_name", "first_day")
+
+
 def facility_ewma(spark: SparkSession, root: str) -> DataFrame:
     return reports.facility_ewma(reports.zero_filled_daily_counts(_facility_counts(spark, root)))
 

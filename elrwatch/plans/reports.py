@@ -179,6 +179,20 @@ def facility_volume_report_by_week(
     return report.select(*WEEKLY_REPORT_COLUMNS)
 
 
+def facility_silent_streaks(
+    counts: DataFrame,
+    start: str | dt.date = DEFAULT_START,
+    end: str | dt.date = DEFAULT_END,
+    min_days: int = 1,
+) -> DataFrame:
+    """Runs of consecutive days on which a known facility sent nothing, at least ``min_days``
+    long: first and last day, length, and whether the run is still going at ``end``. The
+    volume report marks each such day as silent; this lists the outages themselves."""
+    filled = zero_filled_daily_counts(counts, start, end)
+    streaks = series.silent_streaks(filled, FACILITY, end)
+    return streaks.where(F.col("days") >= min_days)
+
+
 def facility_day_over_day(filled: DataFrame) -> DataFrame:
     return filled.select(
         *FACILITY, "date", "count", anomaly.day_over_day_change(F.col("count"), FACILITY).alias("change")

@@ -391,3 +391,19 @@ def test_day_and_month_stores_keep_the_same_rows(spark):
     assert kept[0].exceptAll(kept[1]).count() == 0
     with pytest.raises(ValueError):
         MessageStore(spark, f"{work}/x", granularity="week")
+
+
+def test_silent_streaks_on_a_worked_series(spark, series):
+    from elrwatch.operators import series as ser
+
+    # SERIES has zeros on days 4 and 16; an extra facility is silent on its last two days.
+    rows = [("G", dt.date(2024, 1, 1) + dt.timedelta(days=i), c) for i, c in enumerate([3, 0, 0, 2, 0, 0])]
+    extra = spark.createDataFrame(rows, "clean_facility_name string, date date, count bigint")
+    got = ser.silent_streaks(series.unionByName(extra), ["clean_facility_name"], dt.date(2024, 1, 6)).collect()
+    want = {
+        ("F", dt.date(2024, 1, 4), dt.date(2024, 1, 4), 1, False),
+        ("F", dt.date(2024, 1, 16), dt.date(2024, 1, 16), 1, False),
+        ("G", dt.date(2024, 1, 2), dt.date(2024, 1, 3), 2, False),
+        ("G", dt.date(2024, 1, 5), dt.date(2024, 1, 6), 2, True),
+    }
+    assert {tuple(r) for r in got} == want

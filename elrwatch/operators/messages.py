@@ -71,10 +71,14 @@ def with_message_timestamps(messages: DataFrame) -> DataFrame:
     Both times are the first fourteen characters as yyyyMMddHHmmss (NULL when shorter or
     invalid); the test time comes from the observation numbered 1.
     """
+    # The first observation's time is looked up once per row in its own column; written
+    # inline, each use of it would search the observation array again.
     test_at = first_observation(F.col("observations"))["observed_at"]
     return (
-        messages.withColumn("message_time", hl7_timestamp(F.col("MSH_1_6")))
-        .withColumn("test_time", hl7_timestamp(test_at))
+        messages.withColumn("_test_at", test_at)
+        .withColumn("message_time", hl7_timestamp(F.col("MSH_1_6")))
+        .withColumn("test_time", hl7_timestamp(F.col("_test_at")))
+        .drop("_test_at")
         .withColumn("date", F.to_date("message_time"))
         .withColumn("test_date", F.to_date("test_time"))
     )

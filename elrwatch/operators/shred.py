@@ -68,14 +68,32 @@ def _first_segment_fields(segments: Column, label: str) -> Column:
     return F.split(first, PIPE)
 
 
-def fixed_field_columns(segments: Column) -> list[Column]:
-    """The sixteen stored fields from a message's segment array; absent fields are ''."""
+def fixed_labels() -> list[str]:
+    """Segment labels the sixteen stored fields come from, in first-use order."""
+    return list(dict.fromkeys(name.split("_")[0] for name in FIXED_FIELDS))
+
+
+def label_token_columns(segments: Column) -> list[Column]:
+    """One column ``_<LABEL>`` per fixed label: the tokens of its first segment (NULL when the
+    message has none). Selecting these first lets each label's segment search run once per
+    message, however many fields are then read from it."""
+    return [_first_segment_fields(segments, label).alias(f"_{label}") for label in fixed_labels()]
+
+
+def fixed_field_columns(segments: Column | None = None) -> list[Column]:
+    """The sixteen stored fields; absent fields are ''.
+
+    With ``segments`` given, fields are read straight from the segment array. Without it they
+    are read from the ``_<LABEL>`` columns made by ``label_token_columns``.
+    """
     by_label: dict[str, Column] = {}
     columns = []
     for name in FIXED_FIELDS:
         label, _, position = name.split("_")
         if label not in by_label:
-            by_label[label] = _first_segment_fields(segments, label)
+            by_label[label] = (
+                _first_segment_fields(segments, label) if segments is not None else F.col(f"_{label}")
+            )
         columns.append(F.coalesce(F.get(by_label[label], int(position)), F.lit("")).alias(name))
     return columns
 
@@ -108,11 +126,12 @@ def select_fixed_fields(messages: DataFrame, keep: list[str] | None = None) -> D
     """
     keep = ["path", "message_no"] if keep is None else keep
     staged = messages.select(*keep, segment_lines(F.col("message")).alias("_segments"))
-    return staged.select(
+    by_label = staged.select(
         *keep,
-        *fixed_field_columns(F.col("_segments")),
+        *label_token_columns(F.col("_segments")),
         observation_array(F.col("_segments")).alias("observations"),
     )
+    return by_label.select(*keep, *fixed_field_columns(), "observations")
 
 
 def shred_files(files: DataFrame, boundary: str = "segment") -> DataFrame:

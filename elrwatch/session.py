@@ -12,8 +12,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings a job of this library expects; a cluster's own values take precedence.
+# Settings a job of this library expects; a cluster's own values take precedence. Loads cut
+# each batch's lineage with a checkpoint; the cleaner setting lets Spark delete those files
+# once nothing refers to them, so a long-running stream does not keep a copy of every batch.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -8,7 +8,7 @@ import datetime as dt
 import pyarrow.parquet as pq
 import pytest
 
-import hl7_reference as ref
+import plain_shredder as plain
 from compare import spark_rows
 from conftest import data_root
 from elrwatch.operators import shred
@@ -23,9 +23,9 @@ def stored_files(folder: str) -> list[dict]:
     return pq.read_table(f"{data_root()}/{folder}/message_files.parquet").to_pylist()
 
 
-def expected_messages(files, split=ref.messages):
+def expected_messages(files, split=plain.messages):
     return sorted(
-        ((f["path"], i, m) for f in files for i, m in enumerate(split(ref.decode(f["content"])), 1)),
+        ((f["path"], i, m) for f in files for i, m in enumerate(split(plain.decode(f["content"])), 1)),
         key=repr,
     )
 
@@ -39,7 +39,7 @@ def test_split_batches(spark, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_split_batches_anywhere(spark, folder):
     got = spark_rows(catalog.split_batches_anywhere(spark, f"{data_root()}/{folder}"))[1]
-    want = expected_messages(stored_files(folder), ref.messages_anywhere)
+    want = expected_messages(stored_files(folder), plain.messages_anywhere)
     assert got == [tuple(float(v) if isinstance(v, int) else v for v in r) for r in want]
 
 
@@ -48,7 +48,7 @@ def test_explode_segments(spark, folder):
     got = spark_rows(catalog.explode_segments(spark, f"{data_root()}/{folder}"))[1]
     want = []
     for path, no, message in expected_messages(stored_files(folder)):
-        for line_no, label, occurrence, seg in ref.segment_rows(message):
+        for line_no, label, occurrence, seg in plain.segment_rows(message):
             want.append((path, float(no), float(line_no), label, float(occurrence), seg))
     assert got == sorted(want, key=repr)
 
@@ -58,7 +58,7 @@ def test_explode_fields(spark, folder):
     got = spark_rows(catalog.explode_fields(spark, f"{data_root()}/{folder}"))[1]
     want = []
     for path, no, message in expected_messages(stored_files(folder)):
-        for label, occurrence, position, value in ref.field_rows(message):
+        for label, occurrence, position, value in plain.field_rows(message):
             want.append((path, float(no), label, float(occurrence), float(position), value))
     assert len(got) == len(want)
     assert got == sorted(want, key=repr)
@@ -72,8 +72,8 @@ def test_select_fixed_fields(spark, folder):
     assert len(got) == len(want)
     for path, no, message in want:
         row = got[(path, no)]
-        fields = ref.fixed_fields(message)
-        for name in ref.FIXED:
+        fields = plain.fixed_fields(message)
+        for name in plain.FIXED:
             assert row[name] == fields[name], (path, no, name)
         assert row["observations"] == fields["observations"], (path, no)
 
@@ -83,7 +83,7 @@ def test_file_message_counts(spark, folder):
     got = spark_rows(catalog.file_message_counts(spark, f"{data_root()}/{folder}"))[1]
     want = []
     for f in stored_files(folder):
-        msgs = ref.messages(ref.decode(f["content"]))
+        msgs = plain.messages(plain.decode(f["content"]))
         if msgs:
             tokens = msgs[0].split("\n")[0].strip().split("|")
             want.append((f["path"], tokens[3] if len(tokens) > 3 else "", float(len(msgs))))
@@ -93,7 +93,7 @@ def test_file_message_counts(spark, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_scan_message_files(spark, folder):
     got = {r["path"]: r["text"] for r in catalog.scan_message_files(spark, f"{data_root()}/{folder}").collect()}
-    want = {f["path"]: ref.decode(f["content"]) for f in stored_files(folder)}
+    want = {f["path"]: plain.decode(f["content"]) for f in stored_files(folder)}
     assert got == want
 
 
@@ -146,7 +146,7 @@ def test_hand_made_messages(spark, odd_drop):
     assert by_id["M3"]["MSH_1_3"] == "SOUTH LAB" and by_id["M3"]["MSH_1_6"] == "202401031015"
     assert by_id["M9"]["MSH_1_3"] == "CAF� LAB^1^CLIA"
     for path, content in ODD_FILES:
-        want = ref.messages(ref.decode(content))
+        want = plain.messages(plain.decode(content))
         have = sorted(r["message"] for r in shred.split_batches(odd_drop).where(f"path = '{path}'").collect())
         assert have == sorted(want), path
 

@@ -373,6 +373,9 @@ def stream_message_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_ingest_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine stream: every streamed file that is not valid UTF-8, manual uploads
+    included. The files are not rejected: ``stream_message_ingest`` loads them (with
+    replacement characters) and keeps the same quarantine rows beside the table."""
     work = new_work_dir(spark, "stream_ingest_errors")
     stream = streams.read_file_stream(spark, _stream_path(root, "message_files"))
     return streams.stream_ingest_errors(stream, work + "/errors", work + "/checkpoint")

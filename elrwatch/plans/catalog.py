@@ -246,6 +246,11 @@ def condition_weekly_counts(spark: SparkSession, root: str) -> DataFrame:
     return reports.condition_weekly_counts(reports.condition_daily_counts(_messages(spark, root)))
 
 
+def facility_positive_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Positive COVID messages per known facility and day, with all messages and the share."""
+    return reports.facility_positive_counts(_messages(spark, root), _lookup(spark, root))
+
+
 def condition_volume_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.condition_volume_report(_messages(spark, root))
 

@@ -284,6 +284,32 @@ def condition_daily_counts(
     return series.with_calendar(filled).select("condition", "date", "week", "year", "count")
 
 
+def facility_positive_counts(
+    messages: DataFrame, lookup: DataFrame, rule: Rule = COVID_RULE, distinct_input: bool = False
+) -> DataFrame:
+    """Per known facility and message day (NULL days left out): distinct messages, those with
+    one observation meeting ``rule``, and that share in percent.
+
+    The condition report counts positives over all senders; this splits the same count by
+    sender, so a spike can be traced to the facilities behind it. One aggregation with partial
+    combining, after the same (message, clean name) deduplication as the volume report.
+    """
+    known = known_messages(messages, lookup, distinct_input=distinct_input).where(
+        F.col("date").isNotNull()
+    )
+    positive = any_observation_matches(F.col("observations"), [rule])
+    counts = known.groupBy(*FACILITY, "date").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(positive).alias("positives")
+    )
+    return counts.select(
+        *FACILITY,
+        "date",
+        "messages",
+        "positives",
+        (F.col("positives") / F.col("messages") * 100).alias("percent_positive"),
+    )
+
+
 def condition_weekly_counts(daily: DataFrame) -> DataFrame:
     """Daily condition counts summed per calendar week; days counts the dates in the week."""
     return daily.groupBy("condition", "year", "week").agg(

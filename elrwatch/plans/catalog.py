@@ -210,6 +210,11 @@ def latest_day_alerts(spark: SparkSession, root: str) -> DataFrame:
     return reports.latest_day_alerts(_facility_report(spark, root))
 
 
+def facility_lag_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 90th percentile and largest test-to-message lag per known facility and week."""
+    return reports.facility_lag_percentiles(_messages(spark, root), _lookup(spark, root))
+
+
 # Data quality -----------------------------------------------------------------------------
 
 

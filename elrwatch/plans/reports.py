@@ -217,6 +217,48 @@ def latest_day_alerts(report: DataFrame, day: str | dt.date = DEFAULT_END) -> Da
     )
 
 
+def facility_lag_percentiles(
+    messages: DataFrame,
+    lookup: DataFrame,
+    distinct_input: bool = False,
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """Timeliness per known facility and Monday-to-Sunday week of the message day: messages,
+    how many carry both a message time and a first-observation time, and the median, 90th
+    percentile and largest lag in hours between the two among those.
+
+    Unlike the quality report's mean, a missing time is not counted as a zero lag; it only
+    lowers ``timed``. Percentiles come from ``percentile_approx``, a mergeable sketch of fixed
+    size, so a busy facility is combined per task before the shuffle; it returns a lag that
+    occurs in the data, within 1/``accuracy`` of the exact rank (exact when a group has fewer
+    values than ``accuracy``).
+    """
+    stamped = msg.with_message_timestamps(
+        known_messages(messages, lookup, distinct_input=distinct_input).drop("date")
+    )
+    seconds = F.timestamp_diff("SECOND", F.col("test_time"), F.col("message_time"))
+    lagged = stamped.where(F.col("date").isNotNull()).select(
+        *FACILITY,
+        week_start(F.col("date")).alias("week_start"),
+        (seconds.cast("double") / 3600.0).alias("lag_hours"),
+    )
+    quantiles = F.percentile_approx("lag_hours", [0.5, 0.9], accuracy)
+    return lagged.groupBy(*FACILITY, "week_start").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count("lag_hours").alias("timed"),
+        quantiles.alias("_q"),
+        F.max("lag_hours").alias("max_lag_hours"),
+    ).select(
+        *FACILITY,
+        "week_start",
+        "messages",
+        "timed",
+        F.col("_q")[0].alias("median_lag_hours"),
+        F.col("_q")[1].alias("p90_lag_hours"),
+        "max_lag_hours",
+    )
+
+
 # Data quality -----------------------------------------------------------------------------
 
 

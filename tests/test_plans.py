@@ -145,3 +145,10 @@ def test_hot_sender_counts_match_plain_python(spark):
         day = dt.datetime.strptime(row[0][:8], "%Y%m%d").date()
         want[(clean, day)] = want.get((clean, day), 0) + 1
     assert got == want
+
+
+def test_lag_percentiles_combine_before_the_shuffle(spark):
+    _, messages, lookup = _inputs(spark)
+    plan = plan_of(reports.facility_lag_percentiles(messages, lookup, distinct_input=True))
+    assert "partial_percentile_approx" in plan
+    assert not any(node in plan for node in PYTHON_NODES)

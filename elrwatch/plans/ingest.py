@@ -64,14 +64,27 @@ def load_files(
     as_of: dt.datetime | None = None,
     hours: float | None = 24,
     exclude: str | None = fsrc.MANUAL_UPLOADS,
+    history: DataFrame | None = None,
 ) -> DataFrame:
-    """Run one load into ``store`` and return the stored table after it."""
+    """Run one load into ``store`` and return the stored table after it.
+
+    When the table does not exist yet and ``history`` (an existing message table) is given,
+    the table is built in one pass from the distinct rows of the history and the files'
+    messages together; otherwise the messages not stored yet are appended.
+    """
     batch = eligible_files(files, as_of, hours, exclude)
     store.append_errors(fsrc.undecodable_files(batch))
-    store.append_new(shred_to_messages(batch))
+    _merge(store, shred_to_messages(batch), history)
     return store.read()
 
 
+def _merge(store: MessageStore, messages: DataFrame, history: DataFrame | None) -> None:
+    if history is not None and not store.exists():
+        store.rewrite_from(history.select(*MESSAGE_COLUMNS).unionByName(messages.select(*MESSAGE_COLUMNS)))
+    else:
+        store.append_new(messages)
+
+
 def ingest_message_files(
     store: MessageStore,
     files: DataFrame,
@@ -81,18 +94,14 @@ def ingest_message_files(
 ) -> DataFrame:
     """Daily load. When the store does not exist yet it is first built from ``history``
     (an existing message table) with repeats removed."""
-    if history is not None and not store.exists():
-        store.rewrite_from(history)
-    return load_files(store, files, as_of, hours)
+    return load_files(store, files, as_of, hours, history=history)
 
 
 def backfill_message_files(
     store: MessageStore, files: DataFrame, history: DataFrame | None = None
 ) -> DataFrame:
     """Load every file of the drop, whatever its age."""
-    if history is not None and not store.exists():
-        store.rewrite_from(history)
-    return load_files(store, files, hours=None)
+    return load_files(store, files, hours=None, history=history)
 
 
 def migrate_legacy_messages(
@@ -100,9 +109,7 @@ def migrate_legacy_messages(
 ) -> DataFrame:
     """Convert the wide archive and merge it into the store; rows already stored add
     nothing, so a rerun adds nothing."""
-    if history is not None and not store.exists():
-        store.rewrite_from(history)
-    store.append_new(legacy.convert_legacy(wide))
+    _merge(store, legacy.convert_legacy(wide), history)
     return store.read()
 
 

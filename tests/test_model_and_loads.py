@@ -407,3 +407,16 @@ def test_silent_streaks_on_a_worked_series(spark, series):
         ("G", dt.date(2024, 1, 5), dt.date(2024, 1, 6), 2, True),
     }
     assert {tuple(r) for r in got} == want
+
+
+def test_zero_fill_keeps_in_range_totals_and_gives_every_day(spark):
+    root = f"{data_root()}/odd"
+    counts = catalog.facility_daily_counts(spark, root)
+    filled = reports.zero_filled_daily_counts(counts)
+    in_range = counts.where(F.col("date").between(dt.date(2023, 10, 1), dt.date(2024, 6, 30)))
+    assert filled.agg(F.sum("count")).first()[0] == in_range.agg(F.sum("count")).first()[0]
+    per_key = filled.groupBy("clean_facility_name").agg(
+        F.count(F.lit(1)).alias("days"), F.countDistinct("date").alias("distinct_days")
+    )
+    assert {(r["days"], r["distinct_days"]) for r in per_key.collect()} == {(274, 274)}
+    assert per_key.count() == counts.select("clean_facility_name").distinct().count()

@@ -19,7 +19,7 @@ from elrwatch.plans import ingest, reports
 from elrwatch.session import new_work_dir
 from elrwatch.sources import files as fsrc
 from elrwatch.sources import tables
-from elrwatch.sources.sinks import write_report_csv, written_rows
+from elrwatch.sources.sinks import read_report_csv, write_report_csv, written_rows
 from elrwatch.sources.store import MessageStore
 from elrwatch.streaming import jobs as streams
 
@@ -176,13 +176,26 @@ def facility_day_over_day(spark: SparkSession, root: str) -> DataFrame:
     return reports.facility_day_over_day(reports.zero_filled_daily_counts(_facility_counts(spark, root)))
 
 
+def _written_report(
+    spark: SparkSession, name: str, report: DataFrame, order: list[str], null_value: str
+) -> DataFrame:
+    """Write ``report`` in ``order`` as the dashboard's CSV folder (header, NULL written as
+    ``null_value``) and return the written rows read back with the report's schema, in the
+    same order."""
+    path = write_report_csv(report.orderBy(*order), f"{new_work_dir(spark, name)}/{name}", null_value)
+    return read_report_csv(spark, path, report.schema, null_value).orderBy(*order)
+
+
 def _facility_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.facility_volume_report(_messages(spark, root), _lookup(spark, root))
 
 
 def facility_volume_report(spark: SparkSession, root: str) -> DataFrame:
-    """The report, ordered by facility then date, as written for the dashboard."""
-    return _facility_report(spark, root).orderBy("clean_facility_name", "date")
+    """The report written for the dashboard as CSV (missing values empty), ordered by facility
+    then date, and returned as written."""
+    return _written_report(
+        spark, "facility_volume_report", _facility_report(spark, root), ["clean_facility_name", "date"], ""
+    )
 
 
 def facility_volume_report_by_week(spark: SparkSession, root: str) -> DataFrame:
@@ -219,7 +232,12 @@ def facility_lag_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.data_quality_report(_messages(spark, root), _lookup(spark, root))
+    """The quality report written for the dashboard as CSV (missing values NA), returned as
+    written."""
+    report = reports.data_quality_report(_messages(spark, root), _lookup(spark, root))
+    return _written_report(
+        spark, "data_quality_report", report, ["clean_facility_name", "date", "segment"], "NA"
+    )
 
 
 def data_quality_report_literal(spark: SparkSession, root: str) -> DataFrame:
@@ -257,7 +275,10 @@ def facility_positive_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def condition_volume_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.condition_volume_report(_messages(spark, root))
+    """The condition report written for the dashboard as CSV (missing values NA), returned as
+    written."""
+    report = reports.condition_volume_report(_messages(spark, root))
+    return _written_report(spark, "condition_volume_report", report, ["condition", "date"], "NA")
 
 
 def condition_volume_silent_days(spark: SparkSession, root: str) -> DataFrame:
@@ -280,7 +301,11 @@ def recent_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_errors(spark: SparkSession, root: str) -> DataFrame:
-    return fsrc.ingest_errors(_files(spark, root), tables.read_file_manifest(spark, root))
+    """The quarantine list of the drop, written as the quarantine table beside a message
+    table and returned as stored."""
+    store = _store(spark, "ingest_errors")
+    store.append_errors(fsrc.ingest_errors(_files(spark, root), tables.read_file_manifest(spark, root)))
+    return store.read_errors()
 
 
 def manifest_reconciliation(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_report_csv(df: DataFrame, path: str, null_value: str = "NA") -> str:
@@ -23,7 +24,7 @@ def write_report_csv(df: DataFrame, path: str, null_value: str = "NA") -> str:
     return path
 
 
-def read_report_csv(spark, path: str, schema: str, null_value: str = "NA") -> DataFrame:
+def read_report_csv(spark, path: str, schema: str | T.StructType, null_value: str = "NA") -> DataFrame:
     """Read a report written by ``write_report_csv`` back with its schema."""
     return (
         spark.read.option("header", True)

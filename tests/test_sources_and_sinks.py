@@ -157,3 +157,22 @@ def test_segments_number_each_label(spark, labels, newline, filler):
         seen[key] = seen.get(key, 0) + 1
         assert row["occurrence"] == seen[key]
         assert "|" in row["segment"] and row["segment"] == row["segment"].strip()
+
+
+def test_written_quarantine_and_report_equal_what_was_computed(spark):
+    from elrwatch.plans import catalog, reports
+    from elrwatch.sources import files as fsrc
+
+    root = f"{data_root()}/odd"
+    computed = fsrc.ingest_errors(tables.read_message_files(spark, root), tables.read_file_manifest(spark, root))
+    written = catalog.ingest_errors(spark, root)
+    assert written.count() == computed.count() > 0
+    assert written.exceptAll(computed).count() == 0
+
+    lookup = tables.clean_facility_list(tables.read_facility_table(spark, root))
+    report = reports.facility_volume_report(tables.read_message_table(spark, root), lookup)
+    back = catalog.facility_volume_report(spark, root)
+    assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in report.schema]
+    assert back.exceptAll(report).count() == 0 and report.exceptAll(back).count() == 0
+    rows = back.select("clean_facility_name", "date").collect()
+    assert rows == sorted(rows, key=lambda r: (r[0], r[1]))

@@ -155,10 +155,14 @@ def stream_daily_counts(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         staged = f"{staging_root}/batch={batch_id:010d}"
+        compared = store.exists()
         new, parts = store.unseen_rows(batch.select(*MESSAGE_COLUMNS))
         if not parts:
             return
-        new = cut_lineage(new)
+        if compared:
+            # The rows come from a comparison with stored days and feed both the counts and
+            # the append, so they are materialised once (the batch itself already is).
+            new = cut_lineage(new)
         if not committed(spark, staged):
             counted = (
                 facilities.join_known_facilities(facilities.with_facility_keys(new), table)

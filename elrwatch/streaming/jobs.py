@@ -11,7 +11,7 @@ left off and each file or row is processed once. Sinks are chosen to make replay
   counts of the rows a batch newly stores to a small count table, so its state lives on
   storage, not in memory, and a batch costs what its own rows cost;
 * the condition count stream keeps one state row per day (a late message updates its day
-  without limit) and writes the complete, small result as a new snapshot per batch.
+  without limit) and merges the days each batch changed into a month-partitioned table.
 
 The model itself (EWMA, bounds, alerts) is recomputed in batch from the daily counts: its
 standard deviation covers the whole series, so every new day restates every earlier bound.
@@ -106,21 +106,6 @@ def stream_ingest_errors(stream: DataFrame, sink: str, checkpoint: str) -> DataF
     return spark.read.schema(ERROR_SCHEMA).parquet(sink)
 
 
-def _snapshot_writer(sink: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id:010d}")
-
-    return write
-
-
-def _latest_snapshot(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    if not path_exists(spark, sink):
-        return spark.createDataFrame([], schema)
-    snapshots = spark.read.schema(f"{schema}, batch string").parquet(sink)
-    latest = snapshots.agg(F.max("batch")).first()[0]
-    return snapshots.where(F.col("batch") == latest).drop("batch")
-
-
 COUNT_PARTITION = "month"
 COUNT_SCHEMA = "clean_facility_name string, date date, count bigint"
 
@@ -218,10 +203,44 @@ def stream_daily_counts(
     return spark.read.schema(counts_schema).parquet(counts_path).select("clean_facility_name", "date", "count")
 
 
+def _day_count_merger(spark: SparkSession, path: str):
+    """foreachBatch writer for a stream of absolute (date, count) updates: each batch's days
+    replace their rows in a count table partitioned by month, and only the months it touches
+    are rewritten. The counts are absolute, so a replayed batch writes the same values."""
+    schema = f"date date, count bigint, {COUNT_PARTITION} string"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        updated = cut_lineage(batch.withColumn(COUNT_PARTITION, F.date_format("date", "yyyyMM")))
+        months = sorted(r[0] for r in updated.select(COUNT_PARTITION).distinct().collect())
+        if not months:
+            return
+        merged = updated
+        if path_exists(spark, path):
+            current = spark.read.schema(schema).parquet(path).where(F.col(COUNT_PARTITION).isin(months))
+            kept = current.join(updated.select("date"), "date", "left_anti")
+            # The months are rewritten from their own rows, so the result is materialised first.
+            merged = cut_lineage(kept.unionByName(updated))
+        (
+            merged.select("date", "count", COUNT_PARTITION)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(COUNT_PARTITION)
+            .parquet(path)
+        )
+
+    return write
+
+
 def stream_condition_counts(
     stream: DataFrame, sink: str, checkpoint: str, rule: Rule = COVID_RULE
 ) -> DataFrame:
-    """Current count of rows meeting the rule per message day; repeats count each time."""
+    """Current count of rows meeting the rule per message day; repeats count each time.
+
+    The streaming state holds one running count per day, so a row arriving weeks late updates
+    its own day. Each batch emits only the days it changed (``update`` mode) and they replace
+    their rows in a month-partitioned table at ``sink``, so the table holds one row per day
+    however long the stream runs.
+    """
     counts = (
         stream.where(any_observation_matches(F.col("observations"), [rule]))
         .select(hl7_date(F.col("MSH_1_6")).alias("date"))
@@ -229,9 +248,14 @@ def stream_condition_counts(
         .groupBy("date")
         .agg(F.count(F.lit(1)).alias("count"))
     )
+    spark = stream.sparkSession
     _run(
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(_snapshot_writer(sink))
+        counts.writeStream.outputMode("update")
+        .foreachBatch(_day_count_merger(spark, sink))
         .option("checkpointLocation", checkpoint)
     )
-    return _latest_snapshot(stream.sparkSession, sink, "date date, count bigint")
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], "date date, count bigint")
+    return spark.read.schema(f"date date, count bigint, {COUNT_PARTITION} string").parquet(sink).select(
+        "date", "count"
+    )

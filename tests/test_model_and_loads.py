@@ -420,3 +420,42 @@ def test_zero_fill_keeps_in_range_totals_and_gives_every_day(spark):
     )
     assert {(r["days"], r["distinct_days"]) for r in per_key.collect()} == {(274, 274)}
     assert per_key.count() == counts.select("clean_facility_name").distinct().count()
+
+
+def test_stream_condition_counts_restart_with_late_rows(spark):
+    from elrwatch.functions.dates import hl7_date
+    from elrwatch.functions.rules import COVID_RULE, any_observation_matches
+
+    root = f"{data_root()}/odd"
+    work = tempfile.mkdtemp(prefix="condition-")
+    rows = tables.read_message_table(spark, root)
+    parts = rows.withColumn("_k", F.pmod(F.xxhash64(*MESSAGE_COLUMNS), F.lit(3)))
+    for i in (0, 1, 2):
+        parts.where(F.col("_k") == i).drop("_k").write.parquet(f"{work}/staging{i}")
+    drop = f"{work}/drop"
+    os.makedirs(drop)
+
+    def arrive(i):
+        for name in os.listdir(f"{work}/staging{i}"):
+            if name.endswith(".parquet"):
+                os.link(f"{work}/staging{i}/{name}", f"{drop}/{i}-{name}")
+
+    def run():
+        stream = streams.read_message_stream(spark, drop)
+        return streams.stream_condition_counts(stream, f"{work}/counts", f"{work}/cp")
+
+    arrive(1)
+    run()
+    arrive(0)
+    run()
+    arrive(2)
+    streamed = run()
+    batch = (
+        rows.where(any_observation_matches(F.col("observations"), [COVID_RULE]))
+        .select(hl7_date(F.col("MSH_1_6")).alias("date"))
+        .where(F.col("date").isNotNull())
+        .groupBy("date")
+        .count()
+    )
+    assert _sorted(streamed) == _sorted(batch)
+    assert _sorted(run()) == _sorted(streamed)

@@ -8,17 +8,19 @@ from pyspark.sql import types as T
 
 
 def write_report_csv(df: DataFrame, path: str, null_value: str = "NA") -> str:
-    """Overwrite ``path`` with ``df`` as CSV with a header; NULL is written as ``null_value``.
+    """Overwrite ``path`` with ``df`` as CSV with a header; NULL is written as ``null_value``
+    and an empty string as ``""``, so the two stay apart.
 
-    Dates are written ISO (yyyy-MM-dd). The rows keep the order of ``df``, so an ordered
-    report stays ordered across the output's part files.
+    Dates are written ISO (yyyy-MM-dd) and text exactly as it is (no trimming). The rows keep
+    the order of ``df``, so an ordered report stays ordered across the output's part files.
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("nullValue", null_value)
-        .option("emptyValue", "")
         .option("dateFormat", "yyyy-MM-dd")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
@@ -29,6 +31,9 @@ def read_report_csv(spark, path: str, schema: str | T.StructType, null_value: st
     return (
         spark.read.option("header", True)
         .option("nullValue", null_value)
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .schema(schema)
         .csv(path)
     )

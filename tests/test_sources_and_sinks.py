@@ -176,3 +176,12 @@ def test_written_quarantine_and_report_equal_what_was_computed(spark):
     assert back.exceptAll(report).count() == 0 and report.exceptAll(back).count() == 0
     rows = back.select("clean_facility_name", "date").collect()
     assert rows == sorted(rows, key=lambda r: (r[0], r[1]))
+
+
+def test_report_csv_keeps_text_exactly(spark, tmp_path):
+    # Made-up labels with edge spaces, a comma, a quote and a line break.
+    rows = [(" lead", "trail ", 'a,"b"'), ("two\nlines", None, "")]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    path = sinks.write_report_csv(df, str(tmp_path / "report"), null_value="NA")
+    back = sinks.read_report_csv(spark, path, "a string, b string, c string", null_value="NA")
+    assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)

@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from elrwatch.operators import anomaly, columns, conditions, facilities, forecast, legacy, shred
 from elrwatch.operators import messages as msg

@@ -14,6 +14,7 @@ and a series shorter than n is NULL throughout.
 
 from __future__ import annotations
 
+import datetime as dt
 import statistics
 
 import numpy as np
@@ -22,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from elrwatch.functions.dates import as_date, day_range
+
 # Two-sided 95% normal quantile, to six decimals, used by the published reports.
 REPORT_Z = 1.959964
 
@@ -96,11 +99,12 @@ def ewma(
     return df.groupBy(*keys).applyInPandas(per_series, schema)
 
 
-def _ewma_fold(df: DataFrame, keys: list[str], order: str, value: str, n: int, output: str) -> DataFrame:
+def _ewma_array(values: Column, n: int) -> Column:
+    """The EWMA of an array of doubles in series order, as an array of the same length, folded
+    with ``aggregate`` inside the JVM. Each step appends to the result array, so the cost grows
+    with the square of the length; callers keep series to ``FOLD_MAX_LENGTH``."""
     alpha = 2.0 / (n + 1)
     keep = 1.0 - alpha
-    others = [c for c in df.columns if c not in keys]
-    rows = F.sort_array(F.collect_list(F.struct(F.col(order).alias("_order"), *[F.col(c) for c in others])))
     start = F.struct(
         F.lit(0).alias("i"),
         F.lit(0.0).alias("s"),
@@ -108,18 +112,23 @@ def _ewma_fold(df: DataFrame, keys: list[str], order: str, value: str, n: int, o
         F.array().cast("array<double>").alias("out"),
     )
 
-    def step(acc, row):
+    def step(acc, x):
         i = acc["i"] + 1
-        s = acc["s"] + F.when(i <= n, row[value].cast("double")).otherwise(F.lit(0.0))
-        e = (
-            F.when(i < n, F.lit(None).cast("double"))
-            .when(i == n, s / n)
-            .otherwise(row[value].cast("double") * alpha + acc["e"] * keep)
-        )
+        s = acc["s"] + F.when(i <= n, x).otherwise(F.lit(0.0))
+        e = F.when(i < n, F.lit(None).cast("double")).when(i == n, s / n).otherwise(x * alpha + acc["e"] * keep)
         return F.struct(i.alias("i"), s.alias("s"), e.alias("e"), F.concat(acc["out"], F.array(e)).alias("out"))
 
-    folded = df.groupBy(*keys).agg(rows.alias("_rows")).select(
-        *keys, "_rows", F.aggregate("_rows", start, step)["out"].alias("_ewma")
+    return F.aggregate(values, start, step)["out"]
+
+
+def _ewma_fold(df: DataFrame, keys: list[str], order: str, value: str, n: int, output: str) -> DataFrame:
+    others = [c for c in df.columns if c not in keys]
+    rows = F.sort_array(F.collect_list(F.struct(F.col(order).alias("_order"), *[F.col(c) for c in others])))
+    folded = df.groupBy(*keys).agg(rows.alias("_rows"))
+    folded = folded.select(
+        *keys,
+        "_rows",
+        _ewma_array(F.transform("_rows", lambda r: r[value].cast("double")), n).alias("_ewma"),
     )
     zipped = folded.select(*keys, F.inline(F.arrays_zip("_rows", "_ewma")))
     return zipped.select(
@@ -127,6 +136,49 @@ def _ewma_fold(df: DataFrame, keys: list[str], order: str, value: str, n: int, o
     ).select(*df.columns, output)
 
 
+def zero_filled_ewma(
+    counts: DataFrame,
+    keys: list[str],
+    start: str | dt.date,
+    end: str | dt.date,
+    n: int = 10,
+    date: str = "date",
+    step_days: int = 1,
+    output: str = "ewma_pred",
+) -> DataFrame:
+    """(keys..., date, count, ewma_pred): every key of ``counts`` over every period from
+    ``start`` to ``end`` (0 where it has no count, as ``series.zero_fill`` gives) with the EWMA
+    of that dense series, in one aggregation per key.
+
+    Each key's in-range counts become a small date-to-count map; the dense series is expanded
+    from the period list inside the row and folded in the JVM, so no key x period grid is
+    generated, shuffled or joined. Meant for ranges of at most ``FOLD_MAX_LENGTH`` periods.
+    """
+    first, last = as_date(start), as_date(end)
+    in_range = F.when(
+        F.col(date).between(F.lit(first), F.lit(last)),
+        F.struct(F.col(date).alias("d"), F.col("count").cast("long").alias("c")),
+    )
+    per_key = counts.groupBy(*keys).agg(F.map_from_entries(F.collect_list(in_range)).alias("_m"))
+    periods = per_key.select(*keys, "_m", day_range(first, last, step_days).alias("_days"))
+    dense = periods.select(
+        *keys,
+        "_days",
+        F.transform("_days", lambda d: F.coalesce(F.try_element_at(F.col("_m"), d), F.lit(0).cast("long"))).alias(
+            "_counts"
+        ),
+    )
+    folded = dense.select(
+        *keys, "_days", "_counts", _ewma_array(F.transform("_counts", lambda c: c.cast("double")), n).alias("_ewma")
+    )
+    return folded.select(*keys, F.inline(F.arrays_zip("_days", "_counts", "_ewma"))).select(
+        *keys,
+        F.col("_days").alias(date),
+        F.col("_counts").alias("count"),
+        F.col("_ewma").alias(output),
+    )
+
+
 def round_half_away(value: Column, digits: int | None) -> Column:
     """Round to ``digits`` decimals, halves away from zero on the scaled value; None keeps
     the value as it is."""

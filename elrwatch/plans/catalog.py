@@ -168,7 +168,7 @@ def facility_silent_streaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def facility_ewma(spark: SparkSession, root: str) -> DataFrame:
-    return reports.facility_ewma(reports.zero_filled_daily_counts(_facility_counts(spark, root)))
+    return reports.modelled_series(_facility_counts(spark, root), reports.DEFAULT_START, reports.DEFAULT_END)
 
 
 def facility_day_over_day(spark: SparkSession, root: str) -> DataFrame:

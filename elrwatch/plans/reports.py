@@ -7,8 +7,9 @@ to a table folder.
 Facility volume (spikes and outages per facility)::
 
     messages -> split sender -> broadcast join lookup -> distinct (message, clean name)
-             -> count per facility and day -> zero-filled facility x day grid
-             -> EWMA per facility (grouped map) -> rounded statistics, bound and alert
+             -> count per facility and day -> per facility: day-to-count map, dense series
+                expanded and EWMA folded in one aggregation -> rounded statistics, bound and
+                alert
 
 Data quality (blank fields and lag per facility and day)::
 
@@ -121,6 +122,24 @@ def facility_ewma(
     return anomaly.ewma(filled, FACILITY, n=n, method=ewma_method(start, end))
 
 
+def modelled_series(
+    counts: DataFrame,
+    start: str | dt.date,
+    end: str | dt.date,
+    n: int = 10,
+    date: str = "date",
+    step_days: int = 1,
+) -> DataFrame:
+    """Zero-filled facility series with their unrounded EWMA. Up to ``FOLD_MAX_LENGTH``
+    periods the series is expanded and folded inside one aggregation per facility; longer
+    ranges use the generated grid and the grouped map."""
+    periods = (as_date(end) - as_date(start)).days // step_days + 1
+    if periods <= anomaly.FOLD_MAX_LENGTH:
+        return anomaly.zero_filled_ewma(counts, FACILITY, start, end, n=n, date=date, step_days=step_days)
+    filled = series.zero_fill(counts, FACILITY, start, end, date=date, step_days=step_days)
+    return anomaly.ewma(filled, FACILITY, order=date, n=n, method="pandas")
+
+
 def facility_volume_report(
     messages: DataFrame,
     lookup: DataFrame,
@@ -136,8 +155,7 @@ def facility_volume_report(
     ``distinct_input`` skips the whole-row deduplication when the messages come from a table
     that already keeps each message once."""
     counts = facility_daily_counts(messages, lookup, distinct_input=distinct_input)
-    filled = zero_filled_daily_counts(counts, start, end)
-    modelled = anomaly.ewma(filled, FACILITY, n=n, method=ewma_method(start, end))
+    modelled = modelled_series(counts, start, end, n=n)
     report = anomaly.volume_statistics(modelled, FACILITY, digits=digits, z=z)
     return report.select(*FACILITY_REPORT_COLUMNS)
 
@@ -171,10 +189,7 @@ def facility_volume_report_by_week(
     """
     first, last = full_weeks(start, end)
     counts = facility_weekly_counts(messages, lookup, distinct_input=distinct_input)
-    filled = series.zero_fill(counts, FACILITY, first, last, date="week_start", step_days=7)
-    weeks = (last - first).days // 7 + 1
-    method = "fold" if weeks <= anomaly.FOLD_MAX_LENGTH else "pandas"
-    modelled = anomaly.ewma(filled, FACILITY, order="week_start", n=n, method=method)
+    modelled = modelled_series(counts, first, last, n=n, date="week_start", step_days=7)
     report = anomaly.volume_statistics(modelled, FACILITY, digits=digits, z=z)
     return report.select(*WEEKLY_REPORT_COLUMNS)
 

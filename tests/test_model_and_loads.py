@@ -459,3 +459,17 @@ def test_stream_condition_counts_restart_with_late_rows(spark):
     )
     assert _sorted(streamed) == _sorted(batch)
     assert _sorted(run()) == _sorted(streamed)
+
+
+def test_fused_series_equals_grid_then_fold(spark):
+    from elrwatch.operators import series as ser
+
+    start, end = dt.date(2024, 1, 1), dt.date(2024, 1, 20)
+    rows = [("A", start + dt.timedelta(days=i), (i * 7) % 5) for i in range(0, 20, 2)]
+    rows += [("B", dt.date(2023, 12, 31), 4), ("B", None, 3)]  # no in-range day at all
+    rows += [("C", end, 9), ("C", end + dt.timedelta(days=1), 2)]
+    counts = spark.createDataFrame(rows, "clean_facility_name string, date date, count bigint")
+    fused = anomaly.zero_filled_ewma(counts, ["clean_facility_name"], start, end, n=3)
+    grid = anomaly.ewma(ser.zero_fill(counts, ["clean_facility_name"], start, end), ["clean_facility_name"], n=3, method="fold")
+    assert _sorted(fused) == _sorted(grid.select(*fused.columns))
+    assert fused.count() == 3 * 20

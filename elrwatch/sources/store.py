@@ -45,10 +45,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a write to ``path`` finished: its job left the ``_SUCCESS`` marker. A write
-    that failed part way leaves at most an empty folder."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+    that failed part way leaves at most an empty folder. (Resolving a read of the marker
+    checks that it exists; nothing is read.)"""
+    try:
+        spark.read.text(path.rstrip("/") + "/_SUCCESS")
+    except AnalysisException:
+        return False
+    return True
 
 
 class MessageStore:

@@ -238,9 +238,10 @@ def facility_lag_percentiles(
     distinct_input: bool = False,
     accuracy: int = 10_000,
 ) -> DataFrame:
-    """Timeliness per known facility and Monday-to-Sunday week of the message day: messages,
-    how many carry both a message time and a first-observation time, and the median, 90th
-    percentile and largest lag in hours between the two among those.
+    """Timeliness per known facility and Monday-to-Sunday week of the message day (the first
+    eight characters of the message time): messages, how many carry both a full message time
+    and a full first-observation time (to the second), and the median, 90th percentile and
+    largest lag in hours between the two among those.
 
     Unlike the quality report's mean, a missing time is not counted as a zero lag; it only
     lowers ``timed``. Percentiles come from ``percentile_approx``, a mergeable sketch of fixed
@@ -248,13 +249,12 @@ def facility_lag_percentiles(
     occurs in the data, within 1/``accuracy`` of the exact rank (exact when a group has fewer
     values than ``accuracy``).
     """
-    stamped = msg.with_message_timestamps(
-        known_messages(messages, lookup, distinct_input=distinct_input).drop("date")
-    )
+    known = known_messages(messages, lookup, distinct_input=distinct_input).withColumnRenamed("date", "day")
+    stamped = msg.with_message_timestamps(known)
     seconds = F.timestamp_diff("SECOND", F.col("test_time"), F.col("message_time"))
-    lagged = stamped.where(F.col("date").isNotNull()).select(
+    lagged = stamped.where(F.col("day").isNotNull()).select(
         *FACILITY,
-        week_start(F.col("date")).alias("week_start"),
+        week_start(F.col("day")).alias("week_start"),
         (seconds.cast("double") / 3600.0).alias("lag_hours"),
     )
     quantiles = F.percentile_approx("lag_hours", [0.5, 0.9], accuracy)

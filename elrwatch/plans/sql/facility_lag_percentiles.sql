@@ -15,16 +15,17 @@ known AS (
 ),
 stamped AS (
   SELECT clean_facility_name,
+         CASE WHEN regexp_full_match(substr(MSH_1_6, 1, 8), '[0-9]{8}') THEN try_strptime(substr(MSH_1_6, 1, 8), '%Y%m%d')::DATE END AS day,
          CASE WHEN regexp_full_match(substr(MSH_1_6, 1, 14), '[0-9]{14}') THEN try_strptime(substr(MSH_1_6, 1, 14), '%Y%m%d%H%M%S') END AS message_time,
          CASE WHEN regexp_full_match(substr(list_filter(observations, lambda o: o.obx_num = 1)[1].observed_at, 1, 14), '[0-9]{14}') THEN try_strptime(substr(list_filter(observations, lambda o: o.obx_num = 1)[1].observed_at, 1, 14), '%Y%m%d%H%M%S') END AS test_time
   FROM known
 ),
--- lag in hours where both times exist; week = Monday of the message day
+-- lag in hours where both full times exist; week = Monday of the message day
 lagged AS (
-  SELECT clean_facility_name, date_trunc('week', message_time::DATE)::DATE AS week_start,
+  SELECT clean_facility_name, date_trunc('week', day)::DATE AS week_start,
          CASE WHEN message_time IS NOT NULL AND test_time IS NOT NULL
               THEN date_diff('second', test_time, message_time)::DOUBLE / 3600.0 END AS lag_hours
-  FROM stamped WHERE message_time IS NOT NULL
+  FROM stamped WHERE day IS NOT NULL
 ),
 grouped AS (
   SELECT clean_facility_name, week_start, count(*)::BIGINT AS messages, count(lag_hours)::BIGINT AS timed,

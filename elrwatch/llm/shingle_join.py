@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from elrwatch.llm.components import connected_components
@@ -115,41 +115,52 @@ def overlaps(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
     return total
 
 
-def verified_links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs of set keys that connect all sets linked at ``percent``, checked on whole sets."""
+def linked_pairs(group: pa.Table, percent: int) -> np.ndarray:
+    """Which rows' sets reach ``percent``, as a symmetric matrix."""
+    sets = [np.frombuffer(s.as_py(), np.uint64) for s in group["shingles"]]
+    common = overlaps(sets).astype(np.int64)
+    size = np.array([len(s) for s in sets])
+    return 100 * common >= percent * (size[:, None] + size[None, :] - common)
+
+
+def in_blocks(members: DataFrame, clusters: DataFrame) -> GroupedData:
+    """``members`` (node, component, ...) grouped so that any two of a cluster meet in some group.
+
+    A cluster is dealt into blocks of about ``BLOCK`` members and every pair of blocks is a group.
+    """
     blocks = F.ceil(F.count("*") / F.lit(BLOCK)).cast("int")
     sizes = clusters.groupBy("component").agg(blocks.alias("blocks"))
+    return (
+        members.join(sizes, "component")
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("blocks", "block", "other")
+        .groupBy("component", "low", "high")
+    )
+
+
+def verified_links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs of set keys that connect all sets linked at ``percent``, checked on whole sets."""
     holders = sets.where("set_key IS NOT NULL").groupBy(F.col("set_key").alias("node")).agg(F.min("doc_id").alias("doc_id"))
-    wanted = clusters.join(holders, "node").join(sizes, "component")
 
     def gather(batches):
         hashes = WordHashes()
         for batch in batches:
-            data = batch.to_pydict()
-            sets = [np.unique(shingle_hashes(hashes.of(words_of(text)), words)) for text in data.pop("text")]
-            columns = [*batch.columns[:-1], pa.array([s.tobytes() for s in sets], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, [*data, "shingles"])
+            sets = [np.unique(shingle_hashes(hashes.of(words_of(text.as_py())), words)) for text in batch.column(2)]
+            columns = [*batch.columns[:2], pa.array([s.tobytes() for s in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "component", "shingles"])
 
     def verify(group: pa.Table) -> pa.Table:
         keys = group["node"].to_numpy()
-        sets = [np.frombuffer(s.as_py(), np.uint64) for s in group["shingles"]]
-        common = overlaps(sets).astype(np.int64)
-        size = np.array([len(s) for s in sets])
-        linked = 100 * common >= percent * (size[:, None] + size[None, :] - common)
-        edges = np.array(connect(linked), np.int64).reshape(-1, 2)
+        edges = np.array(connect(linked_pairs(group, percent)), np.int64).reshape(-1, 2)
         return pa.table({"a": keys[edges[:, 0]], "b": keys[edges[:, 1]]})
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    return (
-        texts.select("node", "component", "blocks", block.alias("block"), "text")
-        .mapInArrow(gather, "node bigint, component bigint, blocks int, block int, shingles binary")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("component", "low", "high", "node", "shingles")
-        .groupBy("component", "low", "high")
-        .applyInArrow(verify, "a bigint, b bigint")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(clusters.join(holders, "node"), "doc_id")
+    members = texts.select("node", "component", "text").mapInArrow(
+        gather, "node bigint, component bigint, shingles binary"
     )
+    return in_blocks(members, clusters).applyInArrow(verify, "a bigint, b bigint")
 
 
 def link_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -175,7 +186,9 @@ def link_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     smallest = keyed.groupBy("component").agg(F.min("smallest").alias("component_id"))
     by_set = keyed.join(smallest, "component").select("set_key", "component_id")
     return sets.join(by_set, "set_key", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
+        "doc_id",
+        "n_shingles",
+        F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
     )
 
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from elrwatch.llm.text import CACHE_ENTRIES, table, words_of
+from elrwatch.llm.text import CACHE_ENTRIES, table, text_slices, words_of
 from elrwatch.session import cut_lineage
 
 SEQUENCE = 2048
@@ -32,6 +32,7 @@ FILLER_ONE_IN = 16
 # Gaps below this many tokens are padded rather than filled with a scrap of a document.
 SMALLEST_PIECE = 8
 END_OF_DOCUMENT = 1
+MARKS = b".,;:!?#*$%&|"
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
@@ -43,7 +44,8 @@ class WordTokens(dict):
     """Token ids of each white-space separated word, as little-endian 32-bit bytes.
 
     The tokenizer drops white space and never joins characters across it, so a text's ids are its
-    words' ids in a row.
+    words' ids in a row. It also cuts between a letter and a punctuation mark, so a word's ids are
+    those of its letters and of the marks after them.
     """
 
     def __init__(self, path: str):
@@ -51,19 +53,36 @@ class WordTokens(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def __missing__(self, word: bytes) -> bytes:
-        if word[-1:] in (b".", b",") and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
+        letters = word.rstrip(MARKS)
+        if letters != word and letters.decode()[-1:].isalpha():
+            ids = self[letters] + self[word[len(letters) :]]
         else:
             ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
         return ids
 
-    def of(self, text: str | None) -> bytes:
+    def learn(self, words: set[bytes]) -> None:
+        """Encode all new words made of letters in one call; each ends with an end-of-word token."""
+        stems = {word.rstrip(MARKS) for word in words.difference(self)}.difference(self)
+        texts = [text for stem in stems if (text := stem.decode()).isalpha()]
+        if texts:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(texts)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(texts):
+                data, starts = ids.tobytes(), [0, *(4 * ends).tolist()]
+                self.update((t.encode(), data[a:b]) for t, a, b in zip(texts, starts, starts[1:]))
+
+    def of(self, texts: list[str | None]) -> list[bytes]:
         if len(self) > CACHE_ENTRIES:
             self.clear()
-        return b"".join(map(self.__getitem__, words_of(text)))
+        words = [words_of(text) for text in texts]
+        self.learn(set().union(*words))
+        return [b"".join(map(self.__getitem__, own)) for own in words]
 
 
 def tokenized(docs: DataFrame, tokenizer_path: str, sequence: int) -> DataFrame:
@@ -75,8 +94,10 @@ def tokenized(docs: DataFrame, tokenizer_path: str, sequence: int) -> DataFrame:
         words = WordTokens(tokenizer_path)
         for batch in batches:
             rows = defaultdict(list)
-            for text, filler in zip(batch.column(1), batch.column(2).to_pylist()):
-                ids = words.of(text.as_py()) + end
+            texts = batch.column(1).to_pylist()
+            encoded = (ids for a, b in text_slices(texts) for ids in words.of(texts[a:b]))
+            for ids, filler in zip(encoded, batch.column(2).to_pylist()):
+                ids += end
                 full = len(ids) // size * size
                 rows["doc_tokens"].append(len(ids) // 4)
                 rows["full_crcs"].append([zlib.crc32(ids[i : i + size]) for i in range(0, full, size)])

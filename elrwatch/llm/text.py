@@ -7,15 +7,30 @@ from collections.abc import Iterator
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from elrwatch.session import cut_lineage
 
 # Entries a per-task word cache may hold before it is emptied; bounds a worker's memory.
 CACHE_ENTRIES = 1_000_000
+# Rows of a few numbers each that may be broadcast: some tens of megabytes at most.
+BROADCAST_ROWS = 1_000_000
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df``, materialised and marked for broadcast if it has at most ``rows`` rows (of a few numbers).
+
+    Joined with a table of texts, that leaves the texts where they are; a larger ``df`` is joined
+    by a shuffle of both sides.
+    """
+    df = cut_lineage(df)
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def words_of(text: str | None) -> list[bytes]:
     """White-space separated words with A-Z lower-cased, as UTF-8; no other character changes.
 
@@ -56,11 +71,11 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return value
 
 
-def text_slices(texts: list[str], characters: int = 1_000_000) -> Iterator[tuple[int, int]]:
+def text_slices(texts: list[str | None], characters: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Ranges of ``texts`` whose total length stays near ``characters`` (one text at least)."""
     start = total = 0
     for position, text in enumerate(texts):
-        total += len(text)
+        total += len(text or "")
         if total >= characters:
             yield start, position + 1
             start, total = position + 1, 0

@@ -45,7 +45,7 @@ def check(docs, pieces):
 
 def test_every_token_is_packed_once(spark):
     rng = np.random.default_rng(3)
-    words = ["Alpha", "béta,", "gamma-7", "don't", "<|endoftext|>", "x.", "漢字", "DELTA.", "...,", "\x1cq\xa0z"]
+    words = ["Alpha", "béta,", "gamma-7", "don't", "<|endoftext|>", "x.", "漢字", "DELTA.", "...,", "\x1cq\xa0z", "…", "…,", "été!!", "e\u0301.", "#"]
     docs = [(i, " ".join(rng.choice(words, int(n)))) for i, n in enumerate(rng.integers(1, 900, 700))]
     docs += [(1000, None), (1001, ""), (1002, "alpha " * 9000), (1003, "y" * 50000), (1004, "alpha " * 2047)]
     docs += [(2000 + i, "same text") for i in range(50)]

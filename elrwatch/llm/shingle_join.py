@@ -5,7 +5,9 @@ Shingles are ordered by a fixed hash, and that order is cut into fragments.
 1. Two sets that reach the threshold differ in so few shingles that, with one fragment more than
    that, some fragment is the same in both. Each distinct set sends one key per fragment; sets
    that share a key are candidates, and chains of them form clusters. No link leaves a cluster.
-2. Inside a cluster the partial overlaps of every fragment are counted separately, as products of
+2. Sketches that are never further apart than their sets split the clusters further, so that few
+   documents are read again.
+3. Inside a cluster the partial overlaps of every fragment are counted separately, as products of
    small membership matrices, and summed per pair. Clusters are dealt out in blocks of bounded
    size, one task per pair of blocks, and a task returns only enough links to connect its sets.
 
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from elrwatch.llm.components import connected_components
-from elrwatch.llm.text import WordHashes, mix, shingle_hashes, table, words_of
+from elrwatch.llm.text import WordHashes, broadcast_if_small, distinct, mix, shingle_hashes, table, words_of
 from elrwatch.session import cut_lineage
 
 # Sets per block; a task holds two blocks.
@@ -47,37 +49,48 @@ def fragment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """Whether each of at least 2n equal parts of the hash range holds an odd number of shingles.
+
+    Every part in which two sketches differ holds a shingle that only one of the sets has.
+    """
+    bits = max(6, (2 * len(shingles) - 1).bit_length())
+    parts = np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.packbits((parts & 1).astype(bool)).tobytes()
+
+
 def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_key`` (null for an empty set) and the fragment ``keys``.
+    """``doc_id``, ``n_shingles``, ``set_key`` (null for an empty set), fragment ``keys``, ``sketch``.
 
-    ``keys`` is null where the same task has already returned the same set.
+    The last two are null where the same task has already returned the same set.
     """
 
     def run(batches):
         hashes, seen = WordHashes(), set()
         for batch in batches:
-            sizes, ids, keys = [], [], []
+            sizes, ids, keys, sketches = [], [], [], []
             for text in batch.column(1):
-                shingles = np.unique(shingle_hashes(hashes.of(words_of(text.as_py())), words))
+                shingles = distinct(shingle_hashes(hashes.of(words_of(text.as_py())), words))
                 key = int(mix(shingles).sum(dtype=np.uint64).view(np.int64)) if len(shingles) else None
                 fresh = key is not None and key not in seen
                 sizes.append(len(shingles))
                 ids.append(key)
                 keys.append(fragment_keys(shingles, percent) if fresh else None)
+                sketches.append(parity_sketch(shingles) if fresh else None)
                 if fresh:
                     seen.add(key)
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())]
-            columns.append(pa.array(keys, pa.list_(pa.int64())))
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "keys"])
+            columns += [pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "keys", "sketch"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id bigint, n_shingles bigint, set_key bigint, keys array<bigint>"
+        run, "doc_id bigint, n_shingles bigint, set_key bigint, keys array<bigint>, sketch binary"
     )
 
 
 def candidate_clusters(sets: DataFrame) -> DataFrame:
     """``node`` (a set key) and ``component`` for the sets that share a fragment with another."""
-    keyed = sets.where("keys IS NOT NULL").dropDuplicates(["set_key"])
+    keyed = sets.select("set_key", "keys").where("keys IS NOT NULL").dropDuplicates(["set_key"])
     lowest = F.min("set_key").over(Window.partitionBy("key"))
     shared = keyed.select("set_key", F.explode("keys").alias("key")).select("set_key", lowest.alias("lowest"))
     return connected_components(shared.where("set_key <> lowest"))
@@ -140,6 +153,26 @@ def in_blocks(members: DataFrame, clusters: DataFrame) -> GroupedData:
     )
 
 
+def possible_links(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
+    """Pairs of set keys that connect all sets whose sizes and sketches allow a link."""
+
+    def verify(group: pa.Table) -> pa.Table:
+        keys, size = group["node"].to_numpy(), group["n_shingles"].to_numpy()
+        sketches = [np.unpackbits(np.frombuffer(s.as_py(), np.uint8)) for s in group["sketch"]]
+        width = min(len(s) for s in sketches)
+        # Parts of a finer sketch add up to those of a coarser one.
+        odd = np.array([s.reshape(width, -1).sum(axis=1) & 1 for s in sketches], np.float32)
+        ones = odd.sum(axis=1)
+        apart = np.maximum(ones[:, None] + ones[None, :] - 2 * odd @ odd.T, np.abs(size[:, None] - size[None, :]))
+        linked = (100 + percent) * apart <= (100 - percent) * (size[:, None] + size[None, :])
+        edges = np.array(connect(linked), np.int64).reshape(-1, 2)
+        return pa.table({"a": keys[edges[:, 0]], "b": keys[edges[:, 1]]})
+
+    sketched = sets.where("sketch IS NOT NULL").select(F.col("set_key").alias("node"), "n_shingles", "sketch")
+    members = clusters.join(sketched, "node").dropDuplicates(["node"])
+    return in_blocks(members, clusters).applyInArrow(verify, "a bigint, b bigint")
+
+
 def verified_links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs of set keys that connect all sets linked at ``percent``, checked on whole sets."""
     holders = sets.where("set_key IS NOT NULL").groupBy(F.col("set_key").alias("node")).agg(F.min("doc_id").alias("doc_id"))
@@ -147,7 +180,7 @@ def verified_links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, words:
     def gather(batches):
         hashes = WordHashes()
         for batch in batches:
-            sets = [np.unique(shingle_hashes(hashes.of(words_of(text.as_py())), words)) for text in batch.column(2)]
+            sets = [distinct(shingle_hashes(hashes.of(words_of(text.as_py())), words)) for text in batch.column(2)]
             columns = [*batch.columns[:2], pa.array([s.tobytes() for s in sets], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["node", "component", "shingles"])
 
@@ -156,7 +189,8 @@ def verified_links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, words:
         edges = np.array(connect(linked_pairs(group, percent)), np.int64).reshape(-1, 2)
         return pa.table({"a": keys[edges[:, 0]], "b": keys[edges[:, 1]]})
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(clusters.join(holders, "node"), "doc_id")
+    wanted = broadcast_if_small(clusters.join(holders, "node"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
     members = texts.select("node", "component", "text").mapInArrow(
         gather, "node bigint, component bigint, shingles binary"
     )
@@ -173,6 +207,7 @@ def link_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """
     sets = cut_lineage(shingle_sets(docs, words, percent))
     clusters = cut_lineage(candidate_clusters(sets))
+    clusters = cut_lineage(connected_components(possible_links(sets, clusters, percent)))
     components = connected_components(verified_links(docs, sets, clusters, words, percent))
     keyed = (
         sets.select("set_key", "doc_id")

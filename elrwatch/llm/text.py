@@ -40,16 +40,16 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class WordHashes(dict):
-    """64-bit hash of each word, computed once per task."""
+    """64-bit hash of each word (as bytes), computed once per task."""
 
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+    def __missing__(self, word: bytes) -> bytes:
+        value = self[word] = xxhash.xxh3_64_digest(word)
         return value
 
     def of(self, words: list[bytes]) -> np.ndarray:
         if len(self) > CACHE_ENTRIES:
             self.clear()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -67,8 +67,14 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     count = len(words) - size + 1
     value = np.full(count, size, np.uint64)
     for offset in range(size):
-        value = mix(value * np.uint64(0x9E3779B97F4A7C15) + words[offset : offset + count])
-    return value
+        value = value * np.uint64(0x9E3779B97F4A7C15) + words[offset : offset + count]
+    return mix(value)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order."""
+    values = np.sort(values)
+    return values[np.concatenate(([True], values[1:] != values[:-1]))] if len(values) else values
 
 
 def text_slices(texts: list[str | None], characters: int = 1_000_000) -> Iterator[tuple[int, int]]:

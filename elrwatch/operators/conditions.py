@@ -2,7 +2,7 @@
 
 A rule matches a message when one and the same observation has a test matching the rule's
 test pattern and a result matching its result pattern. Rule tables are small reference data:
-they are read once, their size is checked, and each rule becomes a literal regular expression
+they are read once and each rule becomes a literal regular expression
 inside an ``exists`` over the observation array, which keeps matching in the JVM instead of
 pairing every message with every rule.
 """
@@ -21,18 +21,11 @@ from elrwatch.functions.rules import (
     pair_matches,
 )
 
-# Largest rule table compiled into expressions.
-MAX_RULES = 10_000
 
-
-def load_rules(rules: DataFrame, max_rules: int = MAX_RULES) -> list[Rule]:
+def load_rules(rules: DataFrame) -> list[Rule]:
     """Rules of a rule table in a stable order; labels are kept exactly (spaces included)."""
-    limited = rules.select("condition", "test_pattern", "result_pattern").limit(max_rules + 1)
-    rows = limited.collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"rule table holds more than {max_rules} rules")
-    unique = sorted({(r.condition, r.test_pattern, r.result_pattern) for r in rows})
-    return [Rule(*u) for u in unique]
+    rows = rules.select("condition", "test_pattern", "result_pattern").distinct().collect()
+    return [Rule(*row) for row in sorted(map(tuple, rows))]
 
 
 def rules_by_condition(rules: list[Rule]) -> dict[str, list[Rule]]:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from elrwatch.functions.dates import hl7_date
 from elrwatch.schema import MESSAGE_COLUMNS
 
 # Largest lookup (rows) that is broadcast to every task.
@@ -106,7 +107,34 @@ def known_distinct_messages(
     joined = join_known_facilities(keyed, lookup)
     if distinct_input:
         return joined
-    return joined.dropDuplicates(MESSAGE_COLUMNS + ["clean_facility_name"] + extra)
+    # The keys follow from the message; grouping by them too spares sorting whole rows.
+    return joined.dropDuplicates([*MESSAGE_COLUMNS, *KEYS, "clean_facility_name", *extra])
+
+
+def distinct_message_days(messages: DataFrame, facilities: DataFrame) -> DataFrame:
+    """(clean_facility_name, date) once for every distinct message of a listed sender.
+
+    Equal to those columns of ``known_distinct_messages``, for counting: only the name, the day
+    and a SHA-256 digest of the message are shuffled, not its text.
+    """
+    lookup = facilities.where(F.col("clean_facility_name").isNotNull()).distinct()
+    joined = join_known_facilities(with_facility_keys(messages.select(*MESSAGE_COLUMNS)), lookup)
+    # Null fields are written out, which keeps them apart from empty ones.
+    whole = F.to_json(F.struct(*MESSAGE_COLUMNS), {"ignoreNullFields": "false"})
+    return (
+        joined.select(
+            "clean_facility_name", hl7_date(F.col("MSH_1_6")).alias("date"), F.sha2(whole, 256).alias("_digest")
+        )
+        .distinct()
+        .drop("_digest")
+    )
+
+
+def known_names(messages: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Clean names of the listed senders with a message of any date; reads the sender only."""
+    lookup = facilities.where(F.col("clean_facility_name").isNotNull()).distinct()
+    senders = with_facility_keys(messages.select("MSH_1_3").distinct())
+    return join_known_facilities(senders, lookup).select("clean_facility_name").distinct()
 
 
 def unknown_senders(messages: DataFrame, facilities: DataFrame) -> DataFrame:

@@ -35,6 +35,15 @@ def filter_date_range(df: DataFrame, start: str | dt.date, end: str | dt.date, d
     return df.where(F.col(date).between(F.lit(as_date(start)), F.lit(as_date(end))))
 
 
+def sent_between(messages: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
+    """Messages whose time may fall on a day from ``start`` to ``end``, by comparing its text
+    (``yyyyMMdd...``). Scans can skip by that, which they cannot by a parsed date; what is kept
+    still needs the exact filter."""
+    after = as_date(end) + dt.timedelta(days=1)
+    time = F.col("MSH_1_6")
+    return messages.where((time >= f"{as_date(start):%Y%m%d}") & (time < f"{after:%Y%m%d}"))
+
+
 def zero_fill(
     counts: DataFrame,
     keys: list[str],

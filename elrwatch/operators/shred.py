@@ -19,9 +19,6 @@ from elrwatch.schema import FIXED_FIELDS, MAX_OBSERVATIONS
 
 PIPE = r"\|"
 
-# Most columns a pivot discovers on its own (as Spark limits pivot values).
-MAX_ADDRESSES = 10_000
-
 
 def _pieces(text: Column, boundary: str) -> Column:
     """Array of message texts in file order."""
@@ -139,22 +136,42 @@ def shred_files(files: DataFrame, boundary: str = "segment") -> DataFrame:
     return select_fixed_fields(split_batches(files, boundary))
 
 
+def _once(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once per row, although ``body`` uses it inside
+    a function that runs for every element."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def _segment_structs(message: Column) -> Column:
-    """Array of (line_no, label, occurrence, segment) for the message's kept lines."""
-    lines = segment_lines(message)
-    labels = F.transform(lines, _label)
-    return F.transform(
-        lines,
+    """Array of (line_no, label, occurrence, segment) for the message's kept lines.
+
+    Lines are numbered label by label and then put back in order, so the work grows with the
+    lines times the (few) labels of a message.
+    """
+    numbered = F.transform(
+        segment_lines(message),
         lambda line, i: F.struct(
-            (i + 1).cast("int").alias("line_no"),
-            _label(line).alias("label"),
-            F.size(F.filter(F.slice(labels, 1, i + 1), lambda x: x == _label(line)))
-            .cast("int")
-            .alias("occurrence"),
-            line.alias("segment"),
+            (i + 1).cast("int").alias("line_no"), _label(line).alias("label"), line.alias("segment")
         ),
     )
 
+    def of_label(lines: Column, label: Column) -> Column:
+        return F.transform(
+            F.filter(lines, lambda line: line["label"] == label),
+            lambda line, k: F.struct(
+                line["line_no"].alias("line_no"),
+                line["label"].alias("label"),
+                (k + 1).cast("int").alias("occurrence"),
+                line["segment"].alias("segment"),
+            ),
+        )
+
+    def number(lines: Column) -> Column:
+        labels = F.array_distinct(F.transform(lines, lambda line: line["label"]))
+        return F.sort_array(F.flatten(F.transform(labels, lambda label: of_label(lines, label))))
+
+    return _once(numbered, number)
+
 
 def explode_segments(messages: DataFrame) -> DataFrame:
     """One row per kept line: (path, message_no, line_no, label, occurrence, segment).
@@ -226,30 +243,29 @@ def _address_order(address: str, separator: tuple[str, str]) -> tuple:
     return (label, int(occurrence), int(position))
 
 
+def field_addresses(messages: DataFrame, separator: tuple[str, str] = ("_", "_")) -> list[str]:
+    """Every field address in the messages, by label, occurrence and position. They become the
+    columns of a pivot, so they are returned as a list."""
+    fields = address_map(F.col("message"), separator)
+    found = messages.select(F.explode(F.map_keys(fields)).alias("address")).distinct().collect()
+    return sorted((r.address for r in found), key=lambda a: _address_order(a, separator))
+
+
 def pivot_fields(
     messages: DataFrame,
     addresses: list[str] | None = None,
     separator: tuple[str, str] = ("_", "_"),
-    max_addresses: int = MAX_ADDRESSES,
 ) -> DataFrame:
     """One row per message, one string column per field address ``LABEL_occurrence_position``.
 
     A message lacking an address has NULL there; '' is kept. ``addresses`` defaults to every
-    address present in the data, which costs one distinct over the (small) set of addresses;
-    the message rows themselves are not shuffled, because each message's fields are mapped
-    within its own row.
+    address present in the data (see ``field_addresses``); pass the ones wanted for a narrow
+    table. The message rows themselves are not shuffled, because each message's fields are
+    mapped within its own row.
     """
     staged = messages.select("path", "message_no", address_map(F.col("message"), separator).alias("_fields"))
     if addresses is None:
-        found = (
-            staged.select(F.explode(F.map_keys("_fields")).alias("address"))
-            .distinct()
-            .limit(max_addresses + 1)
-            .collect()
-        )
-        if len(found) > max_addresses:
-            raise ValueError(f"more than {max_addresses} field addresses; pass the ones wanted")
-        addresses = sorted((r.address for r in found), key=lambda a: _address_order(a, separator))
+        addresses = field_addresses(messages, separator)
     return staged.select(
         "path",
         "message_no",

@@ -23,7 +23,7 @@ from elrwatch.sources.store import MessageStore
 from elrwatch.streaming import jobs as streams
 
 # Clock of the file-window query: the look-back window ends at this time (UTC).
-RECENT_AS_OF = dt.datetime(2024, 6, 20, 0, 0, 0)
+RECENT_AS_OF = dt.datetime(2024, 6, 20, tzinfo=dt.timezone.utc)
 
 # Last training day of the volume forecast; the rest of the season is held out.
 FORECAST_TRAIN_END = "2024-05-31"
@@ -352,24 +352,25 @@ def file_message_counts(spark: SparkSession, root: str) -> DataFrame:
 # Loads ------------------------------------------------------------------------------------
 
 
-def _store(spark: SparkSession, job: str) -> MessageStore:
-    return MessageStore(spark, new_work_dir(spark, job) + "/messages")
+def _store(spark: SparkSession, job: str, target: str | None = None) -> MessageStore:
+    """The message table at ``target``, or a new one in a folder of this run."""
+    return MessageStore(spark, target or new_work_dir(spark, job) + "/messages")
 
 
-def ingest_message_files(spark: SparkSession, root: str) -> DataFrame:
-    """The daily load: the last 24 hours of files before the newest one, into a table first
-    built from the stored messages."""
-    store = _store(spark, "ingest_message_files")
+def ingest_message_files(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The daily load: the last 24 hours of files before the newest one, appended to the message
+    table at ``target``. The first run builds that table from the stored messages."""
+    store = _store(spark, "ingest_message_files", target)
     return ingest.ingest_message_files(store, _files(spark, root), history=_messages(spark, root))
 
 
-def backfill_message_files(spark: SparkSession, root: str) -> DataFrame:
-    store = _store(spark, "backfill_message_files")
+def backfill_message_files(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    store = _store(spark, "backfill_message_files", target)
     return ingest.backfill_message_files(store, _files(spark, root), history=_messages(spark, root))
 
 
-def migrate_legacy_messages(spark: SparkSession, root: str) -> DataFrame:
-    store = _store(spark, "migrate_legacy_messages")
+def migrate_legacy_messages(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    store = _store(spark, "migrate_legacy_messages", target)
     return ingest.migrate_legacy_messages(
         store, tables.read_legacy_messages(spark, root), history=_messages(spark, root)
     )
@@ -392,31 +393,34 @@ def union_message_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stream_path(root: str, table: str) -> str:
-    """Stream source path of a stored table. A trailing glob lets the stream read a table
-    stored as a single file as well as a folder of part files (a plain path must be a
-    folder)."""
-    return tables.table_path(root, table) + "*"
+    """Stream source path of a stored table. A stream accepts a single file only through a
+    pattern, so the last letter is written as one; it matches this table's name alone."""
+    path = tables.table_path(root, table)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
-def stream_message_ingest(spark: SparkSession, root: str) -> DataFrame:
-    work = new_work_dir(spark, "stream_message_ingest")
+def stream_message_ingest(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Load newly arrived files into the message table in ``work``, which the first run builds from
+    the stored messages. Like the other streams, a run with the ``work`` folder of an earlier one
+    goes on where that stopped; by default each run starts anew."""
+    work = work or new_work_dir(spark, "stream_message_ingest")
     store = MessageStore(spark, work + "/messages")
-    store.rewrite_from(_messages(spark, root))
+    store.build_from(_messages(spark, root))
     stream = streams.read_file_stream(spark, _stream_path(root, "message_files"))
     return streams.stream_message_ingest(stream, store, work + "/checkpoint")
 
 
-def stream_ingest_errors(spark: SparkSession, root: str) -> DataFrame:
+def stream_ingest_errors(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Quarantine stream: every streamed file that is not valid UTF-8, manual uploads
     included. The files are not rejected: ``stream_message_ingest`` loads them (with
     replacement characters) and keeps the same quarantine rows beside the table."""
-    work = new_work_dir(spark, "stream_ingest_errors")
+    work = work or new_work_dir(spark, "stream_ingest_errors")
     stream = streams.read_file_stream(spark, _stream_path(root, "message_files"))
     return streams.stream_ingest_errors(stream, work + "/errors", work + "/checkpoint")
 
 
-def stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
-    work = new_work_dir(spark, "stream_daily_counts")
+def stream_daily_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    work = work or new_work_dir(spark, "stream_daily_counts")
     stream = streams.read_message_stream(spark, _stream_path(root, "lab_messages"))
     store = MessageStore(spark, work + "/messages")
     return streams.stream_daily_counts(
@@ -424,8 +428,8 @@ def stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def stream_condition_counts(spark: SparkSession, root: str) -> DataFrame:
-    work = new_work_dir(spark, "stream_condition_counts")
+def stream_condition_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    work = work or new_work_dir(spark, "stream_condition_counts")
     stream = streams.read_message_stream(spark, _stream_path(root, "lab_messages"))
     return streams.stream_condition_counts(stream, work + "/counts", work + "/checkpoint")
 
@@ -462,10 +466,11 @@ def _write_all(
     return summary
 
 
-def daily_monitoring_run(spark: SparkSession, root: str) -> DataFrame:
-    """Load the day's files, then rebuild the facility, quality and condition reports from the
-    stored table."""
-    work = new_work_dir(spark, "daily_monitoring_run")
+def daily_monitoring_run(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Load the day's files into the message table in ``work``, then rebuild the facility, quality
+    and condition reports from it. Give the same ``work`` folder every day; by default each run
+    builds a new table."""
+    work = work or new_work_dir(spark, "daily_monitoring_run")
     store = MessageStore(spark, work + "/messages")
     stored = ingest.ingest_message_files(store, _files(spark, root), history=_messages(spark, root))
     return _write_all(spark, work + "/reports", stored, _lookup(spark, root), distinct_input=True)

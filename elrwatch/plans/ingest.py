@@ -68,23 +68,16 @@ def load_files(
 ) -> DataFrame:
     """Run one load into ``store`` and return the stored table after it.
 
-    When the table does not exist yet and ``history`` (an existing message table) is given,
-    the table is built in one pass from the distinct rows of the history and the files'
-    messages together; otherwise the messages not stored yet are appended.
+    When ``history`` (an existing message table) is given and the table has not taken it in yet,
+    the table is built from the distinct rows of the history and the files' messages together;
+    otherwise the messages not stored yet are appended.
     """
     batch = eligible_files(files, as_of, hours, exclude)
     store.append_errors(fsrc.undecodable_files(batch))
-    _merge(store, shred_to_messages(batch), history)
+    store.merge(shred_to_messages(batch), history)
     return store.read()
 
 
-def _merge(store: MessageStore, messages: DataFrame, history: DataFrame | None) -> None:
-    if history is not None and not store.exists():
-        store.rewrite_from(history.select(*MESSAGE_COLUMNS).unionByName(messages.select(*MESSAGE_COLUMNS)))
-    else:
-        store.append_new(messages)
-
-
 def ingest_message_files(
     store: MessageStore,
     files: DataFrame,
@@ -109,24 +102,18 @@ def migrate_legacy_messages(
 ) -> DataFrame:
     """Convert the wide archive and merge it into the store; rows already stored add
     nothing, so a rerun adds nothing."""
-    _merge(store, legacy.convert_legacy(wide), history)
+    store.merge(legacy.convert_legacy(wide), history)
     return store.read()
 
 
 def legacy_already_migrated(wide: DataFrame, stored: DataFrame) -> DataFrame:
     """Converted archive messages equal in every column to a stored row, with how many
     archive rows and stored rows each has."""
-    converted = legacy.convert_legacy(wide).groupBy(*MESSAGE_COLUMNS).agg(
-        F.count(F.lit(1)).alias("legacy_rows")
-    )
-    stored_counts = stored.select(*MESSAGE_COLUMNS).groupBy(*MESSAGE_COLUMNS).agg(
-        F.count(F.lit(1)).alias("stored_rows")
+    archived = legacy.convert_legacy(wide).select(*MESSAGE_COLUMNS, F.lit(True).alias("_archived"))
+    both = archived.unionByName(stored.select(*MESSAGE_COLUMNS, F.lit(False).alias("_archived")))
+    counted = both.groupBy(*MESSAGE_COLUMNS).agg(
+        F.count_if("_archived").alias("legacy_rows"), F.count_if(~F.col("_archived")).alias("stored_rows")
     )
-    cond = None
-    for c in MESSAGE_COLUMNS:
-        term = converted[c].eqNullSafe(stored_counts[c])
-        cond = term if cond is None else cond & term
-    joined = converted.join(stored_counts, cond, "inner")
-    return joined.select(
-        converted["MSH_1_9"], converted["MSH_1_3"], converted["MSH_1_6"], "legacy_rows", "stored_rows"
+    return counted.where("legacy_rows > 0 AND stored_rows > 0").select(
+        "MSH_1_9", "MSH_1_3", "MSH_1_6", "legacy_rows", "stored_rows"
     )

@@ -95,7 +95,26 @@ def facility_daily_counts(
     messages: DataFrame, lookup: DataFrame, distinct_input: bool = False
 ) -> DataFrame:
     """Distinct messages per clean facility name and day (NULL days form a group)."""
-    return series.daily_counts(known_messages(messages, lookup, distinct_input=distinct_input), FACILITY)
+    if distinct_input:
+        return series.daily_counts(known_messages(messages, lookup, distinct_input=True), FACILITY)
+    return series.daily_counts(facilities.distinct_message_days(messages, lookup), FACILITY)
+
+
+def counts_between(
+    messages: DataFrame,
+    lookup: DataFrame,
+    start: str | dt.date,
+    end: str | dt.date,
+    distinct_input: bool = False,
+) -> DataFrame:
+    """``facility_daily_counts`` of the messages sent from ``start`` to ``end``, with a row of its
+    own (no day, count 0) for every facility with a message of any date. Other years' messages
+    are skipped by the scan, but for their sender."""
+    counts = facility_daily_counts(series.sent_between(messages, start, end), lookup, distinct_input)
+    names = facilities.known_names(messages, lookup)
+    return counts.unionByName(
+        names.select(*FACILITY, F.lit(None).cast("date").alias("date"), F.lit(0).cast("long").alias("count"))
+    )
 
 
 def active_facilities(counts: DataFrame) -> DataFrame:
@@ -154,7 +173,7 @@ def facility_volume_report(
 
     ``distinct_input`` skips the whole-row deduplication when the messages come from a table
     that already keeps each message once."""
-    counts = facility_daily_counts(messages, lookup, distinct_input=distinct_input)
+    counts = counts_between(messages, lookup, start, end, distinct_input)
     modelled = modelled_series(counts, start, end, n=n)
     report = anomaly.volume_statistics(modelled, FACILITY, digits=digits, z=z)
     return report.select(*FACILITY_REPORT_COLUMNS)
@@ -165,8 +184,9 @@ def facility_weekly_counts(
 ) -> DataFrame:
     """Distinct messages per clean facility name and Monday-to-Sunday week (NULL weeks form a
     group)."""
-    known = known_messages(messages, lookup, distinct_input=distinct_input)
-    return series.daily_counts(known.withColumn("week_start", week_start(F.col("date"))), FACILITY, "week_start")
+    daily = facility_daily_counts(messages, lookup, distinct_input)
+    weekly = daily.groupBy(*FACILITY, week_start(F.col("date")).alias("week_start"))
+    return weekly.agg(F.sum("count").alias("count"))
 
 
 def facility_volume_report_by_week(
@@ -335,7 +355,7 @@ def condition_daily_counts(
     """(condition, date, week, year, count) for every condition and every day in range."""
     rules = [COVID_RULE] if rules is None else rules
     labels = sorted({r.condition for r in rules})
-    dated = conditions.condition_dates(messages, rules)
+    dated = conditions.condition_dates(series.sent_between(messages, start, end), rules)
     counts = series.daily_counts(dated, ["condition"])
     filled = _condition_grid(counts, labels, start, end)
     return series.with_calendar(filled).select("condition", "date", "week", "year", "count")
@@ -421,7 +441,7 @@ def silent_day_counts(
         raise ValueError("silent_days fill works on one condition label")
     label = labels[0]
     per_day = (
-        messages.select(
+        series.sent_between(messages, start, end).select(
             hl7_date(F.col("MSH_1_6")).alias("date"),
             any_observation_matches(F.col("observations"), rules).alias("positive"),
         )

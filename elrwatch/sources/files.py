@@ -18,6 +18,11 @@ from elrwatch.functions.text import decode_text, is_valid_text
 MANUAL_UPLOADS = "Manual Uploads"
 
 
+def as_utc(moment: dt.datetime) -> dt.datetime:
+    """``moment`` with a time zone; one without is taken as UTC, never as the machine's zone."""
+    return moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)
+
+
 def read_file_drop(
     spark: SparkSession, root: str, modified_after: dt.datetime | None = None
 ) -> DataFrame:
@@ -29,8 +34,8 @@ def read_file_drop(
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     if modified_after is not None:
-        earlier = modified_after - dt.timedelta(seconds=1)
-        reader = reader.option("modifiedAfter", earlier.strftime("%Y-%m-%dT%H:%M:%S"))
+        earlier = as_utc(modified_after).astimezone(dt.timezone.utc) - dt.timedelta(seconds=1)
+        reader = reader.option("modifiedAfter", earlier.strftime("%Y-%m-%dT%H:%M:%S")).option("timeZone", "UTC")
     files = reader.load(root)
     return files.select(
         "path", F.col("modificationTime").alias("modified_at"), "length", "content"
@@ -49,7 +54,7 @@ def filter_recent_files(
     files: DataFrame, as_of: dt.datetime, hours: float = 24
 ) -> DataFrame:
     """Keep files modified at or after ``as_of - hours``; later files stay too."""
-    cutoff = as_of - dt.timedelta(hours=hours)
+    cutoff = as_utc(as_of) - dt.timedelta(hours=hours)
     return files.where(F.col("modified_at") >= F.lit(cutoff))
 
 
@@ -70,7 +75,9 @@ def recent_files(
 
 def latest_modification(files: DataFrame) -> dt.datetime | None:
     """The newest ``modified_at`` in the drop, used as the default clock of a daily load."""
-    return files.agg(F.max("modified_at")).first()[0]
+    micros = files.agg(F.unix_micros(F.max("modified_at"))).first()[0]
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return None if micros is None else epoch + dt.timedelta(microseconds=micros)
 
 
 def undecodable_files(files: DataFrame) -> DataFrame:

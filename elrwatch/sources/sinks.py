@@ -11,13 +11,15 @@ def write_report_csv(df: DataFrame, path: str, null_value: str = "NA") -> str:
     """Overwrite ``path`` with ``df`` as CSV with a header; NULL is written as ``null_value``
     and an empty string as ``""``, so the two stay apart.
 
-    Dates are written ISO (yyyy-MM-dd) and text exactly as it is (no trimming). The rows keep
+    Dates are written ISO (yyyy-MM-dd) and text exactly as it is (no trimming), a quote inside
+    it doubled. The rows keep
     the order of ``df``, so an ordered report stays ordered across the output's part files.
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("nullValue", null_value)
+        .option("escape", '"')
         .option("dateFormat", "yyyy-MM-dd")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -31,6 +33,7 @@ def read_report_csv(spark, path: str, schema: str | T.StructType, null_value: st
     return (
         spark.read.option("header", True)
         .option("nullValue", null_value)
+        .option("escape", '"')
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -41,7 +44,7 @@ def read_report_csv(spark, path: str, schema: str | T.StructType, null_value: st
 
 def written_rows(spark, report: str, path: str) -> DataFrame:
     """(report, path, rows) counted from the CSV files at ``path``, header lines excluded."""
-    lines = spark.read.option("header", True).csv(path)
+    lines = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
     return lines.agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(report).alias("report"), F.lit(path).alias("path"), "rows"
     )

@@ -1,7 +1,7 @@
 """The stored message table and its quarantine table, as Parquet folders.
 
 The message table is partitioned by the day of the message time (``msg_day``, the first eight
-characters of MSH_1_6 when they are digits, else ``none``). Rows that are equal share MSH_1_6
+characters of MSH_1_6 when they are a date, else ``none``). Rows that are equal share MSH_1_6
 and therefore a partition, so keeping each message once only ever compares a batch with the
 partitions it touches: an append reads those days (partition pruning), not the whole history.
 A daily load mostly touches the last few days, so the comparison reads a few days of history
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from elrwatch.functions.dates import hl7_date
 from elrwatch.schema import ERROR_SCHEMA, MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from elrwatch.session import cut_lineage
 
@@ -27,11 +28,10 @@ GRANULARITY_DIGITS = {"day": 8, "month": 6}
 
 
 def message_partition(value: Column, granularity: str = "day") -> Column:
-    """Partition value of a message time: its first eight (day) or six (month) characters
-    when they are digits, else ``none``."""
-    digits = GRANULARITY_DIGITS[granularity]
-    head = F.substring(value, 1, digits)
-    return F.when(head.rlike(f"^[0-9]{{{digits}}}$"), head).otherwise(F.lit("none"))
+    """Partition value of a message time: its day as ``yyyyMMdd`` (or month as ``yyyyMM``), else
+    ``none``, so garbage times do not make folders of their own."""
+    head = F.substring(value, 1, GRANULARITY_DIGITS[granularity])
+    return F.when(hl7_date(value).isNotNull(), head).otherwise(F.lit("none"))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -43,15 +43,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a write to ``path`` finished: its job left the ``_SUCCESS`` marker. A write
-    that failed part way leaves at most an empty folder. (Resolving a read of the marker
-    checks that it exists; nothing is read.)"""
-    try:
-        spark.read.text(path.rstrip("/") + "/_SUCCESS")
-    except AnalysisException:
-        return False
-    return True
+def mark_finished(spark: SparkSession, marker: str) -> None:
+    """Record at ``marker`` that the write it stands for is complete. The record is a row of
+    its own, since clusters may turn off the marker files that Spark's jobs leave."""
+    spark.range(1).coalesce(1).write.mode("overwrite").parquet(marker)
+
+
+def is_finished(spark: SparkSession, marker: str) -> bool:
+    """True when ``mark_finished`` completed; a folder without the row does not count."""
+    return path_exists(spark, marker) and not spark.read.schema("id bigint").parquet(marker).isEmpty()
+
+
+def not_stored(batch: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct rows of ``batch`` that ``stored`` lacks (NULL equals NULL). Both sides go through
+    one grouping, which combines repeats before the shuffle, instead of a join on every column."""
+    both = batch.select(*columns, F.lit(False).alias("_stored")).unionByName(
+        stored.select(*columns, F.lit(True).alias("_stored"))
+    )
+    return both.groupBy(*columns).agg(F.bool_or("_stored").alias("_stored")).where(~F.col("_stored")).drop("_stored")
 
 
 class MessageStore:
@@ -69,6 +78,7 @@ class MessageStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self.errors_path = self.path + "_errors"
+        self.built_path = self.path + "_built"
         self.granularity = granularity
 
     def _partition(self) -> Column:
@@ -105,8 +115,30 @@ class MessageStore:
         """Create the table from ``messages`` with every repeated row kept once."""
         distinct = messages.select(*MESSAGE_COLUMNS).distinct()
         self._write(distinct.withColumn(PARTITION, self._partition()), "overwrite")
+        mark_finished(self.spark, self.built_path)
         return self.read()
 
+    def build_from(self, history: DataFrame) -> None:
+        """Take in ``history`` unless an earlier run finished doing so."""
+        if not is_finished(self.spark, self.built_path):
+            self.merge(history.limit(0), history)
+
+    def merge(self, messages: DataFrame, history: DataFrame | None = None) -> None:
+        """Append the messages not stored yet, to a table that first takes in ``history``.
+
+        A new table is built in one pass from both. A table whose build was stopped half-way
+        has no completion record; it gets whatever is missing of both, and keeps what it has.
+        """
+        if history is None or is_finished(self.spark, self.built_path):
+            self.append_new(messages)
+            return
+        everything = history.select(*MESSAGE_COLUMNS).unionByName(messages.select(*MESSAGE_COLUMNS))
+        if self.exists():
+            self.append_new(everything)
+            mark_finished(self.spark, self.built_path)
+        else:
+            self.rewrite_from(everything)
+
     def unseen_rows(self, messages: DataFrame) -> tuple[DataFrame, list[str]]:
         """The distinct rows of ``messages`` not stored yet (with the partition column), and
         the partitions the batch touches.
@@ -119,7 +151,7 @@ class MessageStore:
         parts = sorted(r[0] for r in batch.select(PARTITION).distinct().collect())
         if parts and self.exists():
             stored = self.read_partitions(parts).withColumn(PARTITION, self._partition())
-            return batch.subtract(stored), parts
+            return not_stored(batch, stored, [*MESSAGE_COLUMNS, PARTITION]), parts
         return batch, parts
 
     def append_unseen(self, new: DataFrame) -> None:
@@ -146,3 +178,13 @@ class MessageStore:
             known = self.read_errors().select("file_path")
             fresh = fresh.join(known, "file_path", "left_anti")
         fresh.write.mode("append").parquet(self.errors_path)
+
+
+def append_to_table(messages: DataFrame, name: str) -> None:
+    """Append the distinct messages that the catalog table ``name`` lacks; it is created if need be."""
+    spark = messages.sparkSession
+    new = messages.select(*MESSAGE_COLUMNS).distinct()
+    if spark.catalog.tableExists(name):
+        # The table is read and appended to, so the comparison is finished first.
+        new = cut_lineage(not_stored(new, spark.table(name), MESSAGE_COLUMNS))
+    new.write.mode("append").saveAsTable(name)

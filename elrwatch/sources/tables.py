@@ -33,6 +33,11 @@ def read_message_table(spark: SparkSession, root: str, name: str = "lab_messages
     return read_table(spark, root, name).select(*MESSAGE_COLUMNS)
 
 
+def read_named_messages(spark: SparkSession, name: str) -> DataFrame:
+    """The message table registered in the session's catalog as ``name``."""
+    return spark.table(name).select(*MESSAGE_COLUMNS)
+
+
 def read_legacy_messages(spark: SparkSession, root: str) -> DataFrame:
     """The archive in the old wide layout (fixed fields, then OBX_n_3/5/14)."""
     return read_table(spark, root, "legacy_messages")

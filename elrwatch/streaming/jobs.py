@@ -7,11 +7,12 @@ left off and each file or row is processed once. Sinks are chosen to make replay
   rows not stored yet, so a replayed batch adds nothing;
 * the quarantine stream appends to a Parquet file sink, which is exactly-once through its
   own commit log;
-* the facility count stream keeps each message once through the same store and adds the
-  counts of the rows a batch newly stores to a small count table, so its state lives on
-  storage, not in memory, and a batch costs what its own rows cost;
+* the facility count stream keeps each message once through the same store and writes the
+  counts of the rows a batch newly stores, so its state lives on storage, not in memory, and a
+  batch costs what its own rows cost;
 * the condition count stream keeps one state row per day (a late message updates its day
-  without limit) and merges the days each batch changed into a month-partitioned table.
+  without limit) and writes the new totals of the days each batch changed;
+* both write one folder per batch, which a replay writes again, and combine them when reading.
 
 The model itself (EWMA, bounds, alerts) is recomputed in batch from the daily counts: its
 standard deviation covers the whole series, so every new day restates every earlier bound.
@@ -30,7 +31,7 @@ from elrwatch.plans.ingest import shred_to_messages
 from elrwatch.schema import ERROR_SCHEMA, FILE_SCHEMA, MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from elrwatch.session import cut_lineage
 from elrwatch.sources import files as fsrc
-from elrwatch.sources.store import MessageStore, committed, path_exists
+from elrwatch.sources.store import MessageStore, is_finished, mark_finished, path_exists
 
 
 def read_file_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -106,10 +107,22 @@ def stream_ingest_errors(stream: DataFrame, sink: str, checkpoint: str) -> DataF
     return spark.read.schema(ERROR_SCHEMA).parquet(sink)
 
 
-COUNT_PARTITION = "month"
 COUNT_SCHEMA = "clean_facility_name string, date date, count bigint"
 
 
+def batch_folder(path: str, batch_id: int) -> str:
+    """Where a batch keeps its result. A batch only ever writes its own folder, so a stop at any
+    moment leaves the results of earlier batches as they are."""
+    return f"{path.rstrip('/')}/batch={batch_id}"
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The results of all batches, with the ``batch`` that wrote each row."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], f"{schema}, batch bigint")
+    return spark.read.schema(f"{schema}, batch bigint").parquet(path)
+
+
 def stream_daily_counts(
     stream: DataFrame, lookup: DataFrame, store: MessageStore, counts_path: str, checkpoint: str
 ) -> DataFrame:
@@ -119,27 +132,21 @@ def stream_daily_counts(
 
     1. finds its distinct rows that are not stored yet, comparing with the stored day
        partitions it touches;
-    2. counts those rows per facility and day and stages the counts under
-       ``<checkpoint>_new/batch=<id>`` (a replay of a batch whose staging finished reuses
-       them, so rows stored by an attempt that failed later are still counted);
-    3. appends the rows to ``store``;
-    4. adds the staged counts to the count table, which is partitioned by month and stamps
-       each month with the batch that last changed it, so a replayed batch does not add its
-       counts twice.
-
-    The work of a batch grows with the batch (plus the stored days it touches and the small
-    count rows of its months), not with the history, and a message weeks late updates its own
-    day. Counts cover the messages stored through this stream.
+    2. writes the counts of those rows per facility and day to a folder of its own and records
+       that they are complete (a replay of a batch that got this far keeps them, so rows stored
+       by an attempt that failed later are still counted, once);
+    3. appends the rows to ``store``.
+
+    The current counts are the sums over all batches. The work of a batch grows with the batch
+    (plus the stored days it touches), not with the history, and a message weeks late updates its
+    own day. Counts cover the messages stored through this stream.
     """
     spark = stream.sparkSession
     table = lookup.select("facility_name", "CLIA", "clean_facility_name").where(
         F.col("clean_facility_name").isNotNull()
     ).distinct()
-    staging_root = checkpoint.rstrip("/") + "_new"
-    counts_schema = f"{COUNT_SCHEMA}, applied_batch bigint, {COUNT_PARTITION} string"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = f"{staging_root}/batch={batch_id:010d}"
         compared = store.exists()
         new, parts = store.unseen_rows(batch.select(*MESSAGE_COLUMNS))
         if not parts:
@@ -148,87 +155,22 @@ def stream_daily_counts(
             # The rows come from a comparison with stored days and feed both the counts and
             # the append, so they are materialised once (the batch itself already is).
             new = cut_lineage(new)
-        if not committed(spark, staged):
-            counted = (
+        counted = batch_folder(checkpoint.rstrip("/") + "_counted", batch_id)
+        if not is_finished(spark, counted):
+            counts = (
                 facilities.join_known_facilities(facilities.with_facility_keys(new), table)
                 .withColumn("date", hl7_date(F.col("MSH_1_6")))
                 .where(F.col("date").isNotNull())
                 .groupBy("clean_facility_name", "date")
                 .agg(F.count(F.lit(1)).alias("count"))
             )
-            counted.write.mode("overwrite").parquet(staged)
+            counts.write.mode("overwrite").parquet(batch_folder(counts_path, batch_id))
+            mark_finished(spark, counted)
         store.append_unseen(new)
-        delta = spark.read.schema(COUNT_SCHEMA).parquet(staged).withColumn(
-            COUNT_PARTITION, F.date_format("date", "yyyyMM")
-        )
-        months = sorted(r[0] for r in delta.select(COUNT_PARTITION).distinct().collect())
-        if not months:
-            return
-        if path_exists(spark, counts_path):
-            current = spark.read.schema(counts_schema).parquet(counts_path).where(
-                F.col(COUNT_PARTITION).isin(months)
-            )
-            applied = {
-                r[0]
-                for r in current.groupBy(COUNT_PARTITION)
-                .agg(F.max("applied_batch").alias("last"))
-                .where(F.col("last") >= batch_id)
-                .collect()
-            }
-            months = [m for m in months if m not in applied]
-            current = current.where(F.col(COUNT_PARTITION).isin(months)).drop("applied_batch")
-        else:
-            current = spark.createDataFrame([], f"{COUNT_SCHEMA}, {COUNT_PARTITION} string")
-        if not months:
-            return
-        merged = (
-            current.unionByName(delta.where(F.col(COUNT_PARTITION).isin(months)))
-            .groupBy("clean_facility_name", "date", COUNT_PARTITION)
-            .agg(F.sum("count").cast("long").alias("count"))
-            .withColumn("applied_batch", F.lit(batch_id).cast("long"))
-        )
-        # The months are rewritten from their own rows, so the result is materialised first.
-        merged = cut_lineage(merged)
-        (
-            merged.select("clean_facility_name", "date", "count", "applied_batch", COUNT_PARTITION)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(COUNT_PARTITION)
-            .parquet(counts_path)
-        )
 
     _run(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
-    if not path_exists(spark, counts_path):
-        return spark.createDataFrame([], COUNT_SCHEMA)
-    return spark.read.schema(counts_schema).parquet(counts_path).select("clean_facility_name", "date", "count")
-
-
-def _day_count_merger(spark: SparkSession, path: str):
-    """foreachBatch writer for a stream of absolute (date, count) updates: each batch's days
-    replace their rows in a count table partitioned by month, and only the months it touches
-    are rewritten. The counts are absolute, so a replayed batch writes the same values."""
-    schema = f"date date, count bigint, {COUNT_PARTITION} string"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        updated = cut_lineage(batch.withColumn(COUNT_PARTITION, F.date_format("date", "yyyyMM")))
-        months = sorted(r[0] for r in updated.select(COUNT_PARTITION).distinct().collect())
-        if not months:
-            return
-        merged = updated
-        if path_exists(spark, path):
-            current = spark.read.schema(schema).parquet(path).where(F.col(COUNT_PARTITION).isin(months))
-            kept = current.join(updated.select("date"), "date", "left_anti")
-            # The months are rewritten from their own rows, so the result is materialised first.
-            merged = cut_lineage(kept.unionByName(updated))
-        (
-            merged.select("date", "count", COUNT_PARTITION)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(COUNT_PARTITION)
-            .parquet(path)
-        )
-
-    return write
+    counts = read_batches(spark, counts_path, COUNT_SCHEMA)
+    return counts.groupBy("clean_facility_name", "date").agg(F.sum("count").alias("count"))
 
 
 def stream_condition_counts(
@@ -237,9 +179,8 @@ def stream_condition_counts(
     """Current count of rows meeting the rule per message day; repeats count each time.
 
     The streaming state holds one running count per day, so a row arriving weeks late updates
-    its own day. Each batch emits only the days it changed (``update`` mode) and they replace
-    their rows in a month-partitioned table at ``sink``, so the table holds one row per day
-    however long the stream runs.
+    its own day. Each batch writes the new totals of the days it changed to a folder of its own;
+    a day's current count is the one from its latest batch.
     """
     counts = (
         stream.where(any_observation_matches(F.col("observations"), [rule]))
@@ -248,14 +189,12 @@ def stream_condition_counts(
         .groupBy("date")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    spark = stream.sparkSession
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(batch_folder(sink, batch_id))
+
     _run(
-        counts.writeStream.outputMode("update")
-        .foreachBatch(_day_count_merger(spark, sink))
-        .option("checkpointLocation", checkpoint)
-    )
-    if not path_exists(spark, sink):
-        return spark.createDataFrame([], "date date, count bigint")
-    return spark.read.schema(f"date date, count bigint, {COUNT_PARTITION} string").parquet(sink).select(
-        "date", "count"
+        counts.writeStream.outputMode("update").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     )
+    written = read_batches(stream.sparkSession, sink, "date date, count bigint")
+    return written.groupBy("date").agg(F.max_by("count", "batch").alias("count"))

@@ -64,10 +64,23 @@ def test_daily_counts_combine_before_the_shuffle(spark):
     _, messages, lookup = _inputs(spark)
     plan = plan_of(reports.facility_daily_counts(messages, lookup))
     assert "partial_count" in plan
-    # Keeping each message once shuffles on every message column, not on the facility alone,
-    # so a facility holding a large share of the rows is spread over many tasks.
+    # Keeping each message once shuffles on a digest of the whole message, so a facility holding a
+    # large share of the rows is spread over many tasks, and no message text is moved.
     shuffles = [line for line in plan.splitlines() if "hashpartitioning(" in line]
-    assert any(all(c in line for c in ("MSH_1_9", "MSH_1_6", "observations", "PID_1_5")) for line in shuffles)
+    assert any("_digest" in line for line in shuffles)
+    assert not any("observations" in line or "NTE_1_3" in line for line in shuffles)
+
+
+def test_reports_of_a_date_range_skip_other_years_in_the_scan(spark):
+    _, messages, lookup = _inputs(spark)
+    for report in (reports.condition_volume_report(messages), reports.facility_volume_report(messages, lookup)):
+        pushed = [line for line in plan_of(report).splitlines() if "PushedFilters" in line]
+        assert any("GreaterThanOrEqual(MSH_1_6,20231001)" in x and "LessThan(MSH_1_6,20240701)" in x for x in pushed)
+
+
+def test_known_senders_are_matched_without_sorting_messages(spark):
+    _, messages, lookup = _inputs(spark)
+    assert "SortAggregate" not in plan_of(facilities.known_distinct_messages(messages, lookup))
 
 
 def test_counts_on_a_kept_store_read_only_the_key_columns(spark):

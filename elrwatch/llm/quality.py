@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from elrwatch.llm.text import table
+from elrwatch.llm.text import bind, table
 
 WINDOW = 8
 SPACES = r"[\x20\x09-\x0D]+"
@@ -28,11 +28,6 @@ SAMPLE_ROWS = 2000
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, also where ``body`` uses it in a lambda."""
-    return F.transform(F.array(value), body)[0]
-
-
 def covered_words(windows: Column) -> Column:
     """How many words lie in windows whose hash occurs more than once in ``windows``.
 
@@ -59,111 +54,106 @@ def covered_words(windows: Column) -> Column:
     return bind(bind(pairs, repeated), length)
 
 
-def with_measures(docs: DataFrame) -> DataFrame:
-    """One column ``document`` holding the input row, its ``text`` and ``words``, and the measures.
+def words_of(text: Column) -> Column:
+    return F.filter(F.split(text, SPACES), lambda word: word != "")
 
-    A null text has no words and all measures 0. Packing the input row keeps any column it has,
-    whatever its name.
-    """
-    words = F.filter(F.split("text", SPACES), lambda word: word != "")
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
+
+def measures_of(text: Column, words: Column) -> Column:
+    """The measures of a text and its number of lines with a word, as one struct."""
+
+    def measure(lines: Column, windows: Column) -> Column:
+        repeated = F.size(F.array_distinct(windows)) < F.size(windows)
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+            (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+            F.when(repeated, covered_words(windows)).otherwise(0).cast("long").alias("n_repeat_words"),
+            F.size(lines).alias("n_lines"),
+        )
+
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    hashed = lambda i: F.xxhash64(F.slice(words, i, F.lit(WINDOW)))
     windows = F.when(
-        F.size("words") > WINDOW,
-        F.transform(
-            F.sequence(F.lit(1), F.size("words") - (WINDOW - 1)),
-            lambda i: F.xxhash64(F.slice("words", i, F.lit(WINDOW))),
-        ),
+        F.size(words) > WINDOW, F.transform(F.sequence(F.lit(1), F.size(words) - (WINDOW - 1)), hashed)
     ).otherwise(F.array().cast("array<bigint>"))
-    return (
-        docs.select(F.struct("*").alias("document"), F.coalesce("text", F.lit("")).alias("text"))
-        .select("document", "text", words.alias("words"), lines.alias("lines"))
-        .select("*", windows.alias("windows"))
-        .select(
-            "document",
-            "text",
-            "words",
-            F.size("lines").alias("n_lines"),
-            F.size("words").cast("long").alias("n_words"),
-            F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-            F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-            (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-            F.when(F.size(F.array_distinct("windows")) < F.size("windows"), covered_words(F.col("windows")))
-            .otherwise(0)
-            .cast("long")
-            .alias("n_repeat_words"),
-        )
-    )
+    return bind(lines, lambda own: bind(windows, lambda runs: measure(own, runs)))
 
 
-def base_failed() -> Column:
+def base_failed(m: Column) -> Column:
     """Too short, or more than 30% of the words lie in repeated eight-word windows."""
-    return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-
+    return (m["n_words"] < 20) | (100 * m["n_repeat_words"] > 30 * m["n_words"])
 
-def words_where(condition: Callable[..., Column]) -> Column:
-    return F.size(F.filter("words", condition))
 
-
-def rules() -> dict[str, Column]:
-    """Name of each rule and the condition that a good document meets.
+def rules(text: Column, words: Column, m: Column) -> dict[str, Column]:
+    """Name of each rule and the condition that a good document meets, given its measures ``m``.
 
     All are shares or means, so they judge long and short documents alike.
     """
-    capitals = F.length(F.regexp_replace("text", r"\P{Lu}+", ""))
-    n_words = F.col("n_words")
+    capitals = F.length(F.regexp_replace(text, r"\P{Lu}+", ""))
+    words_where = lambda condition: F.size(F.filter(words, condition))
     return {
-        "symbols": F.col("n_symbols") <= 0.1 * n_words,
-        "word_length": F.col("word_chars").between(2.5 * n_words, 12 * n_words),
-        "repeated_lines": F.col("n_dup_lines") <= 0.3 * F.col("n_lines"),
-        "capitals": capitals <= 0.3 * F.col("word_chars"),
-        "words_with_letters": words_where(lambda word: word.rlike(r"\p{L}")) >= 0.7 * n_words,
-        "stuttering": words_where(lambda word, i: word == F.get("words", i - 1)) <= 0.2 * n_words,
+        "symbols": m["n_symbols"] <= 0.1 * m["n_words"],
+        "word_length": m["word_chars"].between(2.5 * m["n_words"], 12 * m["n_words"]),
+        "repeated_lines": m["n_dup_lines"] <= 0.5 * m["n_lines"],
+        "capitals": capitals <= 0.3 * m["word_chars"],
+        "words_with_letters": words_where(lambda word: word.rlike(r"\p{L}")) >= 0.7 * m["n_words"],
+        "stuttering": words_where(lambda word, i: word == F.get(words, i - 1)) <= 0.2 * m["n_words"],
     }
 
 
-def order_rules(measured: DataFrame, conditions: dict[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
+def order_rules(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Rule names by rejections per second on a sample of documents, best first."""
-    sample = measured.limit(sample_rows).persist()
+    text, words, m = F.col("text"), F.col("words"), F.col("m")
+    sample = docs.select(F.coalesce("text", F.lit("")).alias("text")).limit(sample_rows)
+    sample = sample.withColumn("words", words_of(text)).withColumn("m", measures_of(text, words)).persist()
     try:
-        total = sample.count()
+        sample.count()
         value = {}
-        for name, condition in conditions.items():
-            rejected = F.count_if(~F.coalesce(condition, F.lit(True)))
+        for name, condition in rules(text, words, m).items():
+            rejected = F.count_if(~condition)
             sample.agg(rejected).first()
             began = time.perf_counter()
             count = sample.agg(rejected).first()[0]
-            value[name] = count / max(total, 1) / (time.perf_counter() - began)
-        return sorted(conditions, key=lambda name: -value[name])
+            value[name] = count / (time.perf_counter() - began)
+        return sorted(value, key=lambda name: -value[name])
     finally:
         sample.unpersist()
 
 
-def cascade(order: list[str], conditions: dict[str, Column]) -> Column:
-    """Name of the first rule in ``order`` that a document fails, else null."""
-    verdict = F.when(base_failed(), "base")
-    for name in order:
-        verdict = verdict.when(~conditions[name], name)
-    return verdict
+def verdict(text: Column, order: list[str]) -> Column:
+    """The measures of a text with ``failed_rule``, the first rule in ``order`` it fails, else null."""
+
+    def cascade(words: Column, m: Column) -> Column:
+        conditions = rules(text, words, m)
+        failed = F.when(base_failed(m), "base")
+        for name in order:
+            failed = failed.when(~conditions[name], name)
+        return F.struct(*[m[name].alias(name) for name in MEASURES], base_failed(m).alias("base_failed"), failed.alias("failed_rule"))
 
+    return bind(words_of(text), lambda words: bind(measures_of(text, words), lambda m: cascade(words, m)))
 
-def judge(docs: DataFrame) -> DataFrame:
-    """``document`` (the input row), the measures, ``failed_rule`` (null for a good document)."""
-    measured = with_measures(docs)
-    conditions = rules()
-    return measured.withColumn("failed_rule", cascade(order_rules(measured, conditions), conditions))
+
+def judge(docs: DataFrame, order: list[str] | None = None) -> DataFrame:
+    """``document`` (the input row) and its ``verdict``; a null text counts as empty.
+
+    Packing the input row keeps any column it has, whatever its name.
+    """
+    order = order or order_rules(docs)
+    text = F.coalesce("document.text", F.lit(""))
+    return docs.select(F.struct("*").alias("document")).withColumn("verdict", verdict(text, order))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass every rule, with their columns unchanged."""
-    return judge(docs).where("failed_rule IS NULL").select("document.*")
+    return judge(docs).where("verdict.failed_rule IS NULL").select("document.*")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Measures and verdict of every document."""
     return judge(table(spark, root, "documents").select("doc_id", "text")).select(
         "document.doc_id",
-        *MEASURES,
-        base_failed().alias("base_failed"),
-        F.col("failed_rule").isNull().alias("kept"),
-        "failed_rule",
+        *[f"verdict.{name}" for name in (*MEASURES, "base_failed")],
+        F.col("verdict.failed_rule").isNull().alias("kept"),
+        "verdict.failed_rule",
     )

@@ -136,11 +136,15 @@ def linked_pairs(group: pa.Table, percent: int) -> np.ndarray:
     return 100 * common >= percent * (size[:, None] + size[None, :] - common)
 
 
-def in_blocks(members: DataFrame, clusters: DataFrame) -> GroupedData:
+def in_blocks(members: DataFrame, clusters: DataFrame, together: int = 1) -> GroupedData:
     """``members`` (node, component, ...) grouped so that any two of a cluster meet in some group.
 
     A cluster is dealt into blocks of about ``BLOCK`` members and every pair of blocks is a group.
+    Clusters of one block may share a group, of about ``together`` members, which spares the cost
+    of many tiny groups; sets of different clusters never link, so comparing them changes nothing.
     """
+    bins = F.lit(clusters.count() // together + 1)
+    shared = F.pmod(F.xxhash64("component"), bins) if together > 1 else F.col("component")
     blocks = F.ceil(F.count("*") / F.lit(BLOCK)).cast("int")
     sizes = clusters.groupBy("component").agg(blocks.alias("blocks"))
     return (
@@ -148,6 +152,7 @@ def in_blocks(members: DataFrame, clusters: DataFrame) -> GroupedData:
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .withColumn("component", F.when(F.col("blocks") > 1, F.col("component")).otherwise(shared))
         .drop("blocks", "block", "other")
         .groupBy("component", "low", "high")
     )
@@ -194,7 +199,7 @@ def verified_links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, words:
     members = texts.select("node", "component", "text").mapInArrow(
         gather, "node bigint, component bigint, shingles binary"
     )
-    return in_blocks(members, clusters).applyInArrow(verify, "a bigint, b bigint")
+    return in_blocks(members, clusters, together=50).applyInArrow(verify, "a bigint, b bigint")
 
 
 def link_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:

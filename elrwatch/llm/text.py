@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from elrwatch.session import cut_lineage
@@ -21,14 +21,24 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df``, materialised and marked for broadcast if it has at most ``rows`` rows (of a few numbers).
+def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS, entries: Column | None = None) -> DataFrame:
+    """``df``, materialised and marked for broadcast if it has at most ``rows`` rows of a few numbers.
 
-    Joined with a table of texts, that leaves the texts where they are; a larger ``df`` is joined
-    by a shuffle of both sides.
+    ``entries`` is how many such rows an array in a row stands for. Joined with a table of texts, a
+    small ``df`` leaves the texts where they are; a larger one is joined by a shuffle of both sides.
     """
     df = cut_lineage(df)
-    return F.broadcast(df) if df.count() <= rows else df
+    size = df.agg(F.sum(F.lit(1) if entries is None else entries)).first()[0] or 0
+    return F.broadcast(df) if size <= rows else df
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once per row.
+
+    A plain column that ``body`` uses inside a lambda may be computed again for every element once
+    the optimiser has merged the steps or moved a filter; a bound one never is.
+    """
+    return F.transform(F.array(value), body)[0]
 
 
 def words_of(text: str | None) -> list[bytes]:

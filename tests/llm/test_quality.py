@@ -46,7 +46,7 @@ def test_measures_match_a_plain_count(spark):
         "x" * 200000,
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {row.document.doc_id: tuple(row[m] for m in quality.MEASURES) for row in quality.judge(docs).collect()}
+    got = {row.document.doc_id: tuple(row.verdict[m] for m in quality.MEASURES) for row in quality.judge(docs).collect()}
     assert got == {i: plain_measures(text) for i, text in enumerate(texts)}
 
 
@@ -61,7 +61,7 @@ def test_rules_keep_prose_and_reject_junk(spark):
     # Extra columns share names with the operator's own; they come back untouched.
     rows = [(name, text, 7, None) for name, text in {"good": PROSE, **junk}.items()]
     docs = spark.createDataFrame(rows, "doc_id string, text string, words int, kept string")
-    judged = {row.document.doc_id: row.failed_rule for row in quality.judge(docs).collect()}
+    judged = {row.document.doc_id: row.verdict.failed_rule for row in quality.judge(docs).collect()}
     assert judged == {"good": None, **{name: name for name in junk}}
     kept = quality.keep_good(docs)
     assert kept.columns == docs.columns
@@ -71,11 +71,9 @@ def test_rules_keep_prose_and_reject_junk(spark):
 
 def test_rule_order_does_not_change_verdicts(spark):
     texts = [PROSE, PROSE.upper() + " ###" * 40, PROSE + "\n" + PROSE]
-    measured = quality.with_measures(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    conditions = quality.rules()
-    names = list(conditions)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    names = quality.order_rules(docs)
     verdicts = [
-        [row[0] is None for row in measured.select(quality.cascade(order, conditions)).collect()]
-        for order in (names, names[::-1])
+        [row.verdict.failed_rule is None for row in quality.judge(docs, order).collect()] for order in (names, names[::-1])
     ]
-    assert verdicts[0] == verdicts[1]
+    assert verdicts[0] == verdicts[1] == [True, False, False]

@@ -1,9 +1,9 @@
 """Session settings and the shared work folder.
 
 Jobs that must materialise a table (a load, a rewrite, a stream's sink and checkpoint) write
-under the folder the cluster names in ``spark.checkpoint.dir``. It is read from the session;
-only when it is unset does ``work_root`` fall back to a folder under the SQL warehouse and
-register it as the checkpoint folder.
+under the folder the cluster names in ``spark.checkpoint.dir``. It is read from the session. On a
+cluster it must be set, to a folder that all executors share; a local session without it uses a
+folder under the SQL warehouse.
 """
 
 from __future__ import annotations
@@ -41,6 +41,8 @@ def work_root(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/_elrwatch_work"
         spark.sparkContext.setCheckpointDir(configured)

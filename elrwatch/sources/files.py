@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from elrwatch.functions.text import decode_text, is_valid_text
+from elrwatch.schema import ERROR_SCHEMA
 
 MANUAL_UPLOADS = "Manual Uploads"
 
@@ -30,7 +32,7 @@ def read_file_drop(
 
     ``modified_after`` prunes the listing before any bytes are read; Spark's option is strict,
     so it is moved one second earlier and the exact cut is left to ``filter_recent_files``.
-    Spark's listing skips names that start with '_' or '.'.
+    Spark's listing skips names that start with '_' or '.'; ``skipped_files`` names them.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     if modified_after is not None:
@@ -42,6 +44,20 @@ def read_file_drop(
     )
 
 
+def skipped_files(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine rows (file_path, error_message) for files under ``root`` that Spark does not list
+    because their name, or that of a folder above them, starts with '_' or '.'.
+
+    ``root`` is an absolute path or a uri that pyarrow's file systems know. Append the rows to a
+    table's quarantine (``MessageStore.append_errors``) so that such files are not lost silently.
+    """
+    found, path = fs.FileSystem.from_uri(root)
+    files = [i.path for i in found.get_file_info(fs.FileSelector(path, recursive=True)) if i.is_file]
+    hidden = [f for f in files if any(part[0] in "_." for part in f[len(path) :].strip("/").split("/"))]
+    reason = "name starts with '_' or '.', which Spark does not list; not loaded"
+    return spark.createDataFrame([(f, reason) for f in sorted(hidden)], ERROR_SCHEMA)
+
+
 def scan_message_files(files: DataFrame) -> DataFrame:
     """One row per file with its content decoded as normalised text.
 

@@ -193,3 +193,13 @@ def test_named_table_takes_new_messages_only(spark):
     store.append_to_table(rows, name)
     assert same_rows(tables.read_named_messages(spark, name), rows.distinct())
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_files_that_spark_skips_are_named(spark, tmp_path):
+    for name in ("a.hl7", "_b.hl7", "in/.c.txt", "_d/e.hl7", "in/f_g.dat"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("MSH|^~")
+    loaded = {row.path.removeprefix(f"file:{tmp_path}/") for row in fsrc.read_file_drop(spark, str(tmp_path)).collect()}
+    skipped = {row.file_path.removeprefix(f"{tmp_path}/") for row in fsrc.skipped_files(spark, str(tmp_path)).collect()}
+    assert loaded == {"a.hl7", "in/f_g.dat"}
+    assert skipped == {"_b.hl7", "in/.c.txt", "_d/e.hl7"}

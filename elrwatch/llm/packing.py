@@ -126,7 +126,8 @@ def ranked(tails: DataFrame) -> DataFrame:
     salted = tails.withColumn("salt", F.pmod(F.xxhash64("doc_id", "tail_crc", F.lit("salt")), F.lit(groups)))
     keys = ["filler", "tail", "salt"]
     before = Window.partitionBy("filler", "tail").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = salted.groupBy(keys).count().select(*keys, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("shift"))
+    shift = F.coalesce(F.sum("count").over(before), F.lit(0)).alias("shift")
+    shifts = salted.groupBy(keys).count().select(*keys, shift)
     inside = Window.partitionBy(keys).orderBy("doc_id", "tail_crc", "doc_tokens")
     return (
         salted.withColumn("place", F.row_number().over(inside) - 1)

@@ -61,7 +61,10 @@ def find(text: Column, pattern: str, valid: Callable[[Column], Column]) -> Colum
         start = total["at"] + F.length(piece["gap"])
         end = start + F.length(piece["value"])
         mention = F.struct(
-            start.alias("start"), end.alias("end"), piece["value"].alias("value"), word_before(piece["gap"]).alias("word")
+            start.alias("start"),
+            end.alias("end"),
+            piece["value"].alias("value"),
+            word_before(piece["gap"]).alias("word"),
         )
         found = F.when(valid(piece["value"]), F.concat(total["found"], F.array(mention))).otherwise(total["found"])
         return F.struct(end.alias("at"), found.alias("found"))
@@ -78,7 +81,8 @@ def passes_luhn(number: Column) -> Column:
     """Every second digit from the right is doubled and its digits added; the sum ends in 0."""
     reverse = F.split(F.reverse(number), "")
     parts = F.transform(reverse, lambda d, i: d.cast("int") * (1 + i % 2))
-    return F.aggregate(parts, F.lit(0), lambda total, part: total + part % 10 + F.floor(part / 10).cast("int")) % 10 == 0
+    digit_sum = lambda total, part: total + part % 10 + F.floor(part / 10).cast("int")
+    return F.aggregate(parts, F.lit(0), digit_sum) % 10 == 0
 
 
 def is_card(value: Column) -> Column:
@@ -161,10 +165,9 @@ def discover(found: DataFrame) -> DataFrame:
 
 def as_text(spans: Column) -> Column:
     """``kind:start:end`` by kind and start, joined by commas."""
-    rank = lambda s: F.array_position(F.lit(KINDS), s["kind"])
-    order = F.transform(
-        spans, lambda s: F.struct(rank(s).alias("rank"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))
-    )
+    fields = lambda s: [s[name].alias(name) for name in ("start", "end", "kind")]
+    rank = lambda s: F.array_position(F.lit(KINDS), s["kind"]).alias("rank")
+    order = F.transform(spans, lambda s: F.struct(rank(s), *fields(s)))
     return F.array_join(
         F.transform(F.sort_array(order), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
     )

@@ -129,7 +129,8 @@ def verdict(text: Column, order: list[str]) -> Column:
         failed = F.when(base_failed(m), "base")
         for name in order:
             failed = failed.when(~conditions[name], name)
-        return F.struct(*[m[name].alias(name) for name in MEASURES], base_failed(m).alias("base_failed"), failed.alias("failed_rule"))
+        measures = [m[name].alias(name) for name in MEASURES]
+        return F.struct(*measures, base_failed(m).alias("base_failed"), failed.alias("failed_rule"))
 
     return bind(words_of(text), lambda words: bind(measures_of(text, words), lambda m: cascade(words, m)))
 

@@ -181,7 +181,8 @@ def look_up(archive: Archive, keys: DataFrame) -> DataFrame:
                             name, directory = own, json.loads(file.read())
                         starts = [entry[0].encode() for entry in directory]
                     # The key's captures may begin in the block before the first that starts with it.
-                    for _, offset, length in directory[max(bisect_left(starts, wanted) - 1, 0) : bisect_right(starts, wanted)]:
+                    first = max(bisect_left(starts, wanted) - 1, 0)
+                    for _, offset, length in directory[first : bisect_right(starts, wanted)]:
                         found.append({"name": own, "offset": offset, "length": length, "key": key})
             yield pa.RecordBatch.from_pylist(found, BLOCK_SCHEMA)
 

@@ -2,7 +2,7 @@
 
 Shingles are ordered by a fixed hash, and that order is cut into fragments.
 
-1. Two sets that reach the threshold differ in so few shingles that, with one fragment more than
+1. Two sets that reach the threshold differ in so few shingles that, with more fragments than
    that, some fragment is the same in both. Each distinct set sends one key per fragment; sets
    that share a key are candidates, and chains of them form clusters. No link leaves a cluster.
 2. Sketches that are never further apart than their sets split the clusters further, so that few
@@ -32,7 +32,11 @@ CLASS_GROWTH = 1.35
 
 
 def fragment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """One key per fragment, for the set's own size class and the next if it can match there."""
+    """One key per fragment, for the set's own size class and the next if it can match there.
+
+    Empty fragments look alike in all sets. There are a few more fragments than the bound asks for,
+    so nearly every set can leave out its empty ones: enough others must then agree with a partner.
+    """
     size = len(shingles)
     own = int(np.log(size) / np.log(CLASS_GROWTH) + 1e-9)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(shingles, dtype=np.uint64)))
@@ -40,12 +44,18 @@ def fragment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     for klass in (own, own + 1):
         if klass > own and 100 * size < percent * int(CLASS_GROWTH**klass):
             continue
-        # Sets of at most n shingles that reach the threshold differ in at most this many.
-        differences = int(2 * CLASS_GROWTH ** (klass + 1) * (100 - percent) / (100 + percent))
-        edges = (np.arange(1, differences + 1, dtype=np.float64) * (2.0**64 / (differences + 1))).astype(np.uint64)
+        # Two sets that reach the threshold differ in at most this share of their summed sizes.
+        share = (100 - percent) / (100 + percent)
+        least, most = CLASS_GROWTH**klass, CLASS_GROWTH ** (klass + 1)
+        fragments = int(2 * most * share) + 1
+        fragments += 2 + int(1.5 * fragments * np.exp(-least / fragments))
+        edges = (np.arange(1, fragments, dtype=np.float64) * (2.0**64 / fragments)).astype(np.uint64)
         cuts = np.concatenate(([0], np.searchsorted(shingles, edges), [size]))
         content = sums[cuts[1:]] - sums[cuts[:-1]]
-        keys.append(mix(content + mix(np.arange(len(content), dtype=np.uint64) + np.uint64(klass << 32))))
+        key = mix(content + mix(np.arange(fragments, dtype=np.uint64) + np.uint64(klass << 32)))
+        filled = cuts[1:] > cuts[:-1]
+        differences = int((size + min(100 * size / percent, most)) * share + 1e-6)
+        keys.append(key[filled] if fragments - differences > fragments - filled.sum() else key)
     return np.concatenate(keys).view(np.int64)
 
 
@@ -180,7 +190,8 @@ def possible_links(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFr
 
 def verified_links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs of set keys that connect all sets linked at ``percent``, checked on whole sets."""
-    holders = sets.where("set_key IS NOT NULL").groupBy(F.col("set_key").alias("node")).agg(F.min("doc_id").alias("doc_id"))
+    filled = sets.where("set_key IS NOT NULL")
+    holders = filled.groupBy(F.col("set_key").alias("node")).agg(F.min("doc_id").alias("doc_id"))
 
     def gather(batches):
         hashes = WordHashes()

@@ -134,8 +134,9 @@ def discover(found: DataFrame) -> DataFrame:
         mentions.select(F.explode(kinds).alias("kind"), "m.word", "m.value")
         .groupBy("kind", "word", "value")
         .count()
-        # A word that no seed follows says nothing, and never will.
-        .join(seeded, ["kind", "word"])
+        # What a later round finds can make a context of a word that no seed follows.
+        .join(seeded, ["kind", "word"], "left")
+        .fillna(0.0, ["seeds"])
         .join(follows, "word")
     )
     scores = edges.select("kind", "value").distinct().withColumn("score", F.lit(0.0))

@@ -66,3 +66,15 @@ def test_contexts_reveal_other_identifiers(spark):
     odd = personal_data.without_personal_data(spark.createDataFrame(rows, docs.schema))
     assert sorted(map(tuple, odd.collect()), key=str) == sorted([(None, "[email]", None, 7)] * 2 + [(5, None, "x", None)], key=str)
     assert personal_data.without_personal_data(docs.limit(0)).count() == 0
+
+
+def test_identifiers_found_by_context_reveal_further_contexts(spark):
+    texts = [f"Tel. +49 30 5550{i:03} before noon" for i in range(60)]
+    texts += [f"Tel. 030-55591{i:02} or desk 030-55591{i:02} today" for i in range(12)]
+    texts += ["Ask at desk 030-5557777 today", "Part no. 030-5551111 is sold out"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cleaned = {row.doc_id: row.text for row in personal_data.without_personal_data(docs).collect()}
+    assert cleaned[60] == "Tel. [phone] or desk [phone] today"
+    # No strict match ever follows "desk", only numbers that "Tel." has revealed.
+    assert cleaned[72] == "Ask at desk [phone] today"
+    assert cleaned[73] == texts[73]

@@ -45,7 +45,8 @@ class WordTokens(dict):
 
     The tokenizer drops white space and never joins characters across it, so a text's ids are its
     words' ids in a row. It also cuts between a letter and a punctuation mark, so a word's ids are
-    those of its letters and of the marks after them.
+    those of its letters and of the marks after them. That holds for the letters as the tokenizer
+    sees them: a capital dotted I becomes an i and a combining dot, which is joined to the marks.
     """
 
     def __init__(self, path: str):
@@ -53,13 +54,14 @@ class WordTokens(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.normalized = self.tokenizer.normalizer.normalize_str
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def __missing__(self, word: bytes) -> bytes:
         letters = word.rstrip(MARKS)
-        if letters != word and letters.decode()[-1:].isalpha():
+        if letters != word and self.normalized(letters.decode())[-1:].isalpha():
             ids = self[letters] + self[word[len(letters) :]]
         else:
             ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()

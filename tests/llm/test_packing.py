@@ -53,6 +53,15 @@ def test_every_token_is_packed_once(spark):
     assert check(docs, packing.pack(frame, TOKENIZER).collect()) < 0.02
 
 
+def test_word_cache_matches_the_tokenizer_after_every_letter():
+    words = packing.WordTokens(TOKENIZER)
+    letters = [chr(i) for i in range(0x110000) if chr(i).isalpha() and i < 0x3000]
+    texts = ["BELGESİ.", *(f"a{letter}." for letter in letters)]
+    expected = words.tokenizer.encode_batch(texts, add_special_tokens=False)
+    wrong = [t for t, ids, e in zip(texts, words.of(texts), expected) if ids != np.array(e.ids, "<u4").tobytes()]
+    assert wrong == []
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(docs, TOKENIZER).collect() == []

@@ -31,9 +31,13 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 # What context may show to be personal: other words with an @, and numbers of 7 to 19 digits.
-CANDIDATE = (
-    r"(?<![^\s@])[^\s@]++@[^\s@]++"
-    r"|(?<![\w.@+-])[+(]?[0-9](?:[().-]{0,2}[0-9]){6,18}+(?![\w@-])"
+NUMBER = r"(?<![\w.@+-])[+(]?[0-9](?:[().-]{0,2}[0-9]){6,18}+(?![\w@-])"
+CANDIDATE = rf"(?<![^\s@])[^\s@]++@[^\s@]++|{NUMBER}"
+# Groups of digits with single spaces between them, which end with a whole group. A number that is
+# long enough without its neighbours is matched alone.
+SPACED = (
+    rf"{NUMBER}|(?<![\w.@+-])[+(]?[0-9](?:(?:[().-]{{0,2}}|\)?\x20\(?)[0-9]){{6,18}}"
+    r"(?![\w@-]|[().]{1,2}[0-9])"
 )
 
 ROUNDS = 3
@@ -102,7 +106,11 @@ def with_mentions(docs: DataFrame) -> DataFrame:
         only(numbers, find(text, IP, lambda v: v.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$"))).alias("ip"),
         only(numbers, find(text, CARD, is_card)).alias("card"),
         only(text.contains("+"), find(text, PHONE, lambda v: F.length(digits(v)).between(8, 15))).alias("phone"),
-        only(numbers | text.contains("@"), find(text, CANDIDATE, lambda v: v.isNotNull())).alias("candidate"),
+        # A long last group may also be the whole number, so it stays a candidate of its own.
+        F.concat(
+            only(numbers | text.contains("@"), find(text, CANDIDATE, lambda v: v.isNotNull())),
+            only(numbers, find(text, SPACED, lambda v: v.contains(" "))),
+        ).alias("candidate"),
     )
     overlaps = lambda c: F.exists(
         F.concat(*KINDS), lambda known: (known["start"] < c["end"]) & (c["start"] < known["end"])
@@ -114,6 +122,13 @@ def span_of(kind: Column, mention: Column) -> Column:
     return F.struct(kind.alias("kind"), mention["start"].alias("start"), mention["end"].alias("end"))
 
 
+def outermost(spans: Column) -> Column:
+    """``spans`` without those that lie inside a longer one."""
+    inside = lambda s, o: (o["start"] <= s["start"]) & (s["end"] <= o["end"])
+    longer = lambda s, o: o["end"] - o["start"] > s["end"] - s["start"]
+    return F.filter(spans, lambda s: ~F.exists(spans, lambda o: inside(s, o) & longer(s, o)))
+
+
 def discover(found: DataFrame) -> DataFrame:
     """``key`` and the ``added`` spans (kind, start, end) that contexts show to be personal data."""
     known = [found.select(F.lit(kind).alias("kind"), F.explode(kind).alias("m")) for kind in KINDS]
@@ -161,6 +176,7 @@ def discover(found: DataFrame) -> DataFrame:
         .join(accepted, "value")
         .groupBy("key")
         .agg(F.collect_set(span_of(F.col("kind"), F.col("m"))).alias("added"))
+        .withColumn("added", outermost(F.col("added")))
     )
 
 

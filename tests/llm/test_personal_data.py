@@ -78,3 +78,11 @@ def test_identifiers_found_by_context_reveal_further_contexts(spark):
     # No strict match ever follows "desk", only numbers that "Tel." has revealed.
     assert cleaned[72] == "Ask at desk [phone] today"
     assert cleaned[73] == texts[73]
+
+
+def test_contexts_reveal_numbers_written_with_spaces(spark):
+    texts = [f"Tel. +49 30 5550{i:03} before noon" for i in range(30)]
+    texts += ["Tel. 030 555 9123 today", "Tel. (743) 555-3824 today", "Tel. 030-5559124 12 people", "Part 030 555 1111 is sold out"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cleaned = {row.doc_id: row.text for row in personal_data.without_personal_data(docs).collect()}
+    assert [cleaned[i] for i in range(30, 34)] == ["Tel. [phone] today"] * 2 + ["Tel. [phone] 12 people", texts[33]]

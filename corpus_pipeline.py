@@ -18,8 +18,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    # What is left of a copied document can be a heading or two, which is no document.
-    return line_dedup.without_repeated_lines(docs, least_words=20)
+    # A document goes only if nothing is left of it; what is new in a copy stays, however short.
+    return line_dedup.without_repeated_lines(docs, least_words=1)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

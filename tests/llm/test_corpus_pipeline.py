@@ -17,6 +17,7 @@ def test_stages_keep_each_good_document_once(spark, tmp_path):
     rows = [(i, text, "en", "s", len(text)) for i, text in enumerate(texts)]
     rows += [(20, texts[0], "en", "s", None), (21, texts[1].upper().lower(), None, None, 1)]
     rows += [(22, texts[2] + "\n" + notice, "en", "s", 1), (23, f"{prose(50)} write to jo@example.org\n{notice}", "en", "s", 1)]
+    rows += [(24, texts[3] + "\nonly these few words are new", "en", "s", 1)]
     rows += [(30, "### " * 50, "en", "s", 1), (31, "too short", "en", "s", 1), (32, None, "en", "s", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
@@ -28,11 +29,12 @@ def test_stages_keep_each_good_document_once(spark, tmp_path):
         kept[name] = {row.doc_id: row for row in current.collect()}
         if name != "packing":
             assert dict(current.dtypes) == dict(docs.dtypes)
-    good = set(range(12)) | {20, 21, 22, 23}
+    good = set(range(12)) | {20, 21, 22, 23, 24}
     assert set(kept["quality_rules"]) == good
     # Whole copies go with their lines; what is new in a document stays.
     assert set(kept["line_dedup"]) == good - {20, 21}
     assert kept["line_dedup"][22].text == notice
+    assert kept["line_dedup"][24].text == "only these few words are new"
     assert notice not in kept["line_dedup"][23].text
     assert set(kept["near_copies"]) == set(kept["line_dedup"])
     assert kept["personal_data"][23].text.endswith("write to [email]")

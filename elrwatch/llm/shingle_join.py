@@ -249,9 +249,28 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each class of near copies, the one with the smallest id; columns unchanged.
+    """One row of each class of near copies, one with the smallest id; columns unchanged.
 
-    Documents without words, and documents without an id, all stay.
+    Rows without an id come last in their class. Of rows that repeat both id and text any one may
+    stay. Rows without words all stay.
     """
-    kept = link_documents(docs, words, percent).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.where("doc_id IS NULL").unionByName(docs.join(kept, "doc_id", "left_semi"))
+    rows = docs.select(F.struct("*").alias("_row")).withColumn("_key", F.xxhash64("_row.doc_id", "_row.text"))
+    # The key stands for the id, which can be missing or shared by different texts.
+    linked = cut_lineage(
+        link_documents(rows.select(F.col("_key").alias("doc_id"), "_row.text"), words, percent)
+        .where("n_shingles > 0")
+        .groupBy(F.col("doc_id").alias("_key"), "component_id")
+        .count()
+    )
+    classes = linked.groupBy("component_id").agg(F.sum("count").alias("rows")).where("rows > 1")
+    copies = broadcast_if_small(linked.join(classes, "component_id").select("_key", "component_id"))
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_key")
+    kept = (
+        rows.select("_key", "_row.doc_id")
+        .join(copies, "_key")
+        .groupBy("component_id")
+        .agg(F.min(order).alias("first"))
+        .select("first._key")
+    )
+    one_each = rows.join(broadcast_if_small(kept), "_key", "left_semi").dropDuplicates(["_key"])
+    return rows.join(copies, "_key", "left_anti").unionByName(one_each).select("_row.*")

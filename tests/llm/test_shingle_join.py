@@ -73,10 +73,16 @@ def test_near_copies_leave_one_document(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int")
     kept = shingle_join.drop_near_copies(docs)
     assert kept.columns == docs.columns
-    assert {row.n_chars for row in kept.collect()} == {2, 3, 4, 5, 6}
+    assert {row.n_chars for row in kept.collect()} == {2, 4, 5, 6}
     assert shingle_join.drop_near_copies(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_and_rows_without_an_id_leave_one(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (1, "another text under this id"), (None, "no id here"), (None, "no id here")]
+    kept = shingle_join.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(row.text for row in kept.collect()) == ["a b c d e f", "another text under this id", "no id here"]
+
+
 def test_components_match_union_find(spark):
     rng = np.random.default_rng(4)
     edges = [(i, i + 1) for i in range(200, 300)] + [(1000, i) for i in range(400, 500)] + [(7, 7), (200, 300)]

@@ -104,6 +104,7 @@ def visit(queries: DataFrame, leaves: DataFrame, root: Root, k: int) -> DataFram
         if len(sent) and len(page):
             page = page.sort_by("distance")
             stored, ids = page["distance"].to_numpy(), page["vec_id"].to_numpy()
+            repeats = len(np.unique(ids)) < len(ids)
             rows, asked = matrix(page["vector"], root.width), matrix(sent["vector"], root.width)
             node = int(page["node"][0].as_py())
             distance = root.query_distances(asked)[:, node]
@@ -111,10 +112,13 @@ def visit(queries: DataFrame, leaves: DataFrame, root: Root, k: int) -> DataFram
             starts = np.searchsorted(stored, distance - within, "left")
             ends = np.searchsorted(stored, distance + within, "right")
             for query, vector, start, end in zip(sent["query_id"].to_numpy(), asked, starts, ends):
-                scores = inner_products(vector[None, :], rows[start:end], root.longest)[0]
-                best = np.lexsort((ids[start:end], -scores))[: k + 1]
-                best = best[ids[start:end][best] != query][:k]
-                found.append(np.stack([np.full(len(best), query), ids[start:end][best], scores[best]]))
+                other = start + np.flatnonzero(ids[start:end] != query)
+                scores = inner_products(vector[None, :], rows[other], root.longest)[0]
+                best = np.lexsort((ids[other], -scores))
+                if repeats:
+                    best = best[np.sort(np.unique(ids[other][best], return_index=True)[1])]
+                best = best[:k]
+                found.append(np.stack([np.full(len(best), query), ids[other][best], scores[best]]))
         return pa.table(dict(zip(["query_id", "vec_id", "score"], np.concatenate(found, axis=1))))
 
     return (
@@ -125,7 +129,9 @@ def visit(queries: DataFrame, leaves: DataFrame, root: Root, k: int) -> DataFram
 
 
 def best(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of each query, every ``vec_id`` once with its largest score."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
@@ -134,6 +140,7 @@ def top_k(embeddings: DataFrame, is_query: Column, k: int) -> DataFrame:
 
     Candidates are all usable rows with another ``vec_id``; ties go to the smaller one. With fewer
     candidates than ``k``, all are returned. A shorter vector counts as filled up with zeros.
+    Repeated rows count once; if an id has several vectors, its best pair with the other id counts.
     """
     vectors = whole_vectors(embeddings)
     root = Root(vectors)
@@ -143,7 +150,7 @@ def top_k(embeddings: DataFrame, is_query: Column, k: int) -> DataFrame:
     # The last entry is never looked up; it gives the map a type when there are no vectors.
     pages = F.create_map(*[F.lit(x) for node, ring in [*nodes.items(), (-1, (1,))] for x in (node, ring[0])])
 
-    queries = assigned.where(is_query).withColumnRenamed("vec_id", "query_id")
+    queries = assigned.where(is_query).dropDuplicates(["vec_id", "vector"]).withColumnRenamed("vec_id", "query_id")
     blocks = -(-queries.count() // QUERY_BLOCK) or 1
     leaves = assigned.withColumn("page", F.pmod(F.xxhash64("vec_id"), pages[F.col("node")])).withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))

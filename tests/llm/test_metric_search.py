@@ -38,3 +38,19 @@ def test_same_result_as_brute_force(spark, monkeypatch, spread, count):
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert metric_search.top_k(frame, F.col("vec_id") % 10 == 0, 10).collect() == []
+
+
+def test_repeated_rows_count_once(spark):
+    rng = np.random.default_rng(7)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(60, 4)).astype(np.float32))]
+    frame = spark.createDataFrame(rows * 3, "vec_id long, embedding array<float>")
+    got = metric_search.top_k(frame, F.col("vec_id") % 10 == 0, 10).collect()
+    assert len(got) == 60
+    assert set(map(tuple, got)) == plain_top_k(rows, 10)
+
+    # Both vectors of id 0 ask and answer.
+    several = [(0, [1.0, 0.0]), (0, [0.0, 1.0]), (1, [3.0, 0.0]), (2, [0.0, 2.0]), (3, [-1.0, -1.0])]
+    frame = spark.createDataFrame(several, "vec_id long, embedding array<float>")
+    got = metric_search.top_k(frame, F.col("vec_id").isin(0, 1), 2).collect()
+    unit = 1024 * 1024
+    assert set(map(tuple, got)) == {(0, 1, 1, 3 * unit), (0, 2, 2, 2 * unit), (1, 1, 0, 3 * unit), (1, 2, 2, 0)}

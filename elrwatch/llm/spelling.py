@@ -3,9 +3,9 @@
 Pairs of near words are found without comparing all words. Letter pairs (grams) are ordered from rare to
 common. Each word is indexed under its rarest grams, its prefix, and looks others up by two of them that
 share no letter, its pivots. One edit leaves at least one pivot whole, and of two near words, the one
-whose prefix ends earlier in the order finds its whole pivot in the other's prefix. The edit lies on one
-side of that gram, so the word's other side, up to its end, is the same in both words: that side and the
-length make the lookup key. An edit distance confirms every pair.
+whose prefix ends earlier in the order finds its whole pivot in the other's prefix. The edit lies after the
+first pivot or before the second, so the word up to the first or from the second on is the same in both
+words: that part and the length make the lookup key. An edit distance confirms every pair.
 """
 
 from __future__ import annotations
@@ -82,40 +82,54 @@ def gram_counts(words: DataFrame) -> np.ndarray:
     return counts
 
 
-def pivots(prefix: list[int], cost: list[int]) -> tuple[int, int]:
+def pivots(prefix: list[int], first: list[int], second: list[int]) -> tuple[int, int]:
     """The cheapest two positions of ``prefix`` (ascending) whose grams share no letter.
 
-    ``best`` is the cheapest choice of one gram that ends before the present one.
+    ``first`` and ``second`` are the costs of each position as first or second pivot. ``best`` is the
+    cheapest first pivot that ends before the present gram.
     """
     best, chosen, behind = None, None, 0
     for at, position in enumerate(prefix):
         while prefix[behind] <= position - 2:
-            if best is None or cost[behind] < cost[best]:
+            if best is None or first[behind] < first[best]:
                 best = behind
             behind += 1
-        if best is not None and (chosen is None or cost[best] + cost[at] < cost[chosen[0]] + cost[chosen[1]]):
+        if best is not None and (chosen is None or first[best] + second[at] < first[chosen[0]] + second[chosen[1]]):
             chosen = best, at
     return prefix[chosen[0]], prefix[chosen[1]]
 
 
-def lookup_keys(word: str, counts: np.ndarray, ranks: np.ndarray) -> tuple[int, list[int], list[int]]:
-    """Rank of the prefix's last gram, the keys the word is indexed under, and those it looks up."""
-    places = gram_places(word)
+def beginning_key(word: str, position: int, length: int) -> int:
+    """Stands for words of ``length`` that begin like ``word`` up to the gram at ``position``."""
+    return xxhash.xxh3_64_intdigest(f"{length}<{word[: position + 2]}") - 2**63
+
+
+def ending_key(word: str, position: int, length: int) -> int:
+    """Stands for words of ``length`` that end like ``word`` from the gram at ``position`` on."""
+    return xxhash.xxh3_64_intdigest(f"{length}>{word[position:]}") - 2**63
+
+
+def lookup_keys(word: str, counts: np.ndarray, ranks: np.ndarray) -> tuple[int, int, list[int], list[int]]:
+    """The word's letters as bits, the rank of its prefix's last gram, the keys it is indexed under, and those
+    it looks up.
+
+    A pivot costs as much as its gram is common; each letter that is equal too makes it four times cheaper.
+    """
+    places, size = gram_places(word), len(word)
     order = ranks[places].tolist()
     last = sorted(order)[PREFIX_GRAMS - 1]
     prefix = [position for position, rank in enumerate(order) if rank <= last]
-
-    def keys(position: int, length: int) -> tuple[int, int]:
-        """Keys of the sides that start and end with the gram, for words of ``length``."""
-        return (
-            xxhash.xxh3_64_intdigest(f"{length}<{word[: position + 2]}") - 2**63,
-            xxhash.xxh3_64_intdigest(f"{length}>{word[position:]}") - 2**63,
-        )
-
-    size = len(word)
-    indexed = [key for position in prefix for key in keys(position, size)]
-    chosen = pivots(prefix, [int(counts[places[position]]) for position in prefix])
-    return last, indexed, [key for position in chosen for length in (size - 1, size, size + 1) for key in keys(position, length)]
+    common = counts[places].tolist()
+    first = [common[position] / 4 ** min(position, 30) for position in prefix]
+    second = [common[position] / 4 ** min(size - 2 - position, 30) for position in prefix]
+    one, other = pivots(prefix, first, second)
+    indexed = [key(word, position, size) for position in prefix for key in (beginning_key, ending_key)]
+    lengths = (size - 1, size, size + 1)
+    looked_up = [beginning_key(word, one, length) for length in lengths] + [ending_key(word, other, length) for length in lengths]
+    letters = 0
+    for letter in set(word):
+        letters |= 1 << ord(letter) % 63
+    return letters, last, indexed, looked_up
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -127,25 +141,24 @@ def near_words(words: DataFrame) -> DataFrame:
     ranks = np.empty(GRAM_PLACES, np.int64)
     ranks[np.argsort(counts, kind="stable")] = np.arange(GRAM_PLACES)
 
+    names = ["word", "n", "letters", "last", "indexed", "looked_up"]
+    schema = "word string, n bigint, letters bigint, last bigint, indexed array<bigint>, looked_up array<bigint>"
+
     def keyed(batches):
         for batch in batches:
             rows = [lookup_keys(word, counts, ranks) for word in batch.column(0).to_pylist()]
-            last, indexed, looked_up = zip(*rows) if rows else ((), (), ())
-            lists = pa.list_(pa.int64())
-            made = [pa.array(last, pa.int64()), pa.array(indexed, lists), pa.array(looked_up, lists)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *made], ["word", "n", "last", "indexed", "looked_up"])
-
-    keys = cut_lineage(
-        words.select("word", "n").mapInArrow(
-            keyed, "word string, n bigint, last bigint, indexed array<bigint>, looked_up array<bigint>"
-        )
-    )
-    asking = keys.select(F.explode("looked_up").alias("key"), "word", "n", "last")
-    answering = keys.select(
-        F.explode("indexed").alias("key"), F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last")
-    )
-    one_apart = F.levenshtein("word", "near", 1) == 1
-    found = asking.join(answering, "key").where((F.col("last") <= F.col("near_last")) & one_apart)
+            kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+            made = [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [()] * 4, kinds)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *made], names)
+
+    keys = cut_lineage(words.select("word", "n").mapInArrow(keyed, schema))
+    asking = keys.select(F.explode("looked_up").alias("key"), "word", "n", "letters", "last")
+    answering = keys.select(F.explode("indexed").alias("key"), *[F.col(name).alias(f"near_{name}") for name in names[:4]])
+    answering = answering.withColumnRenamed("near_word", "near")
+    # One edit changes two letters at most; the cheap tests come first.
+    alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2
+    one_apart = (F.col("last") <= F.col("near_last")) & alike & (F.levenshtein("word", "near", 1) == 1)
+    found = asking.join(answering, "key").where(one_apart)
     pairs = found.select("word", "n", "near", "near_n")
     turned = found.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     return pairs.unionByName(turned).distinct()

@@ -54,8 +54,7 @@ def test_pivots_are_the_cheapest_grams_without_a_common_letter():
     rng = random.Random(4)
     for _ in range(300):
         prefix = sorted(rng.sample(range(12), rng.randint(3, 7)))
-        cost = [rng.randint(1, 9) for _ in prefix]
-        price = dict(zip(prefix, cost))
-        a, b = spelling.pivots(prefix, cost)
+        first, second = ({position: rng.randint(1, 9) for position in prefix} for _ in range(2))
+        a, b = spelling.pivots(prefix, list(first.values()), list(second.values()))
         assert b - a >= 2
-        assert price[a] + price[b] == min(price[x] + price[y] for x in prefix for y in prefix if y - x >= 2)
+        assert first[a] + second[b] == min(first[x] + second[y] for x in prefix for y in prefix if y - x >= 2)

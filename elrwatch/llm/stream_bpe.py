@@ -27,9 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from elrwatch.llm.packing import tokenizer_file
-from elrwatch.llm.text import CACHE_ENTRIES, table, text_slices
+from elrwatch.llm.text import table, text_slices
 
 END_OF_WORD = "</w>"
+# Words whose ids a worker keeps before it starts anew.
+KNOWN_WORDS = 250_000
 # Longer words are encoded each time rather than kept, which bounds the cache in bytes too.
 CACHED_BYTES = 64
 # About how much of a text is normalised and split at a time.
@@ -154,6 +156,15 @@ class Transducer:
             del held[:end]
 
 
+def read_file(path: str) -> dict:
+    with open(path, encoding="utf-8") as file:
+        return json.load(file)
+
+
+def special_tokens(content: dict) -> dict[str, int]:
+    return {token["content"]: token["id"] for token in content["added_tokens"]}
+
+
 def text_pieces(text: str, characters: int = PIECE_CHARACTERS) -> Iterator[str]:
     """``text`` in pieces of about ``characters``, cut only before white space."""
     start = 0
@@ -176,16 +187,14 @@ class StreamEncoder:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
-        with open(path, encoding="utf-8") as file:
-            content = json.load(file)
+        content = read_file(path)
         vocabulary = content["model"]["vocab"]
         self.runs = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.transducer = Transducer([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in content["model"]["merges"]])
         self.symbols = np.array([vocabulary[c] for c in byte_characters()])
         self.final = np.array([vocabulary[c + END_OF_WORD] for c in byte_characters()])
-        self.special = {token["content"]: token["id"] for token in content["added_tokens"]}
+        self.special = special_tokens(content)
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.tokens = {i: token for token, i in (vocabulary | self.special).items()}
         self.known: dict[bytes, bytes] = {}
         self.known_runs: dict[str, bytes] = {token: i.to_bytes(4, "little") for token, i in self.special.items()}
 
@@ -236,7 +245,7 @@ class StreamEncoder:
 
     def learn(self, words: Iterable[bytes]) -> None:
         """Keep the ids of all short words, so that texts of them are encoded by looking words up."""
-        if len(self.known) > CACHE_ENTRIES:
+        if len(self.known) > KNOWN_WORDS:
             self.known.clear()
             self.known_runs = {token: self.known_runs[token] for token in self.special}
         new = [word for word in set(words).difference(self.known) if len(word) <= CACHED_BYTES]
@@ -256,7 +265,9 @@ class StreamDecoder:
     the tokens stand for come back instead, with a space after each word.
     """
 
-    def __init__(self, tokens: dict[int, str], readable: bool = False):
+    def __init__(self, path: str, readable: bool = False):
+        content = read_file(path)
+        tokens = {i: token for token, i in (content["model"]["vocab"] | special_tokens(content)).items()}
         if readable:
             byte_of = {c: i for i, c in enumerate(byte_characters())}
             plain = {i: t.removesuffix(END_OF_WORD) for i, t in tokens.items()}
@@ -324,7 +335,7 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str, readable: bool = False)
     """``encoded`` (doc_id, ids) with the ``text`` of its ids; null ids are none. See ``StreamDecoder``."""
 
     def decode(batches):
-        decoder = StreamDecoder(loaded_encoder(tokenizer_path).tokens, readable)
+        decoder = StreamDecoder(tokenizer_path, readable)
         for batch in batches:
             for start in range(0, len(batch), ROWS_AT_ONCE):
                 own = batch.slice(start, ROWS_AT_ONCE)

@@ -66,6 +66,6 @@ def test_ids_and_text_match_the_library(spark):
 def test_decoder_takes_ids_cut_anywhere_and_gives_readable_text():
     encoder = stream_bpe.StreamEncoder(TOKENIZER)
     ids = b"".join(encoder.encode("Ça va 😀 漢字<|endoftext|>"))
-    decoder = stream_bpe.StreamDecoder(encoder.tokens, readable=True)
+    decoder = stream_bpe.StreamDecoder(TOKENIZER, readable=True)
     text = "".join(decoder.feed(ids[i : i + 3]) for i in range(0, len(ids), 3)) + decoder.feed(b"", last=True)
     assert text == "ça va 😀 漢字 <|endoftext|>"

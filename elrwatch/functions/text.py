@@ -44,6 +44,13 @@ def rstrip(value: Column) -> Column:
     return F.regexp_replace(value, f"{WHITESPACE_CLASS}+$", "")
 
 
+def row_digest(columns: list[str]) -> Column:
+    """SHA-256 of the given columns together. Null fields are written out, which keeps them apart from
+    empty ones, so equal digests mean equal rows."""
+    whole = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    return F.unhex(F.sha2(whole, 256))
+
+
 def sanitize_name(name: str) -> str:
     """Replace every character outside [a-zA-Z0-9_] with an underscore."""
     import re

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from elrwatch.functions.dates import hl7_date
+from elrwatch.functions.text import row_digest
 from elrwatch.schema import MESSAGE_COLUMNS
 
 # Largest lookup (rows) that is broadcast to every task.
@@ -119,11 +120,9 @@ def distinct_message_days(messages: DataFrame, facilities: DataFrame) -> DataFra
     """
     lookup = facilities.where(F.col("clean_facility_name").isNotNull()).distinct()
     joined = join_known_facilities(with_facility_keys(messages.select(*MESSAGE_COLUMNS)), lookup)
-    # Null fields are written out, which keeps them apart from empty ones.
-    whole = F.to_json(F.struct(*MESSAGE_COLUMNS), {"ignoreNullFields": "false"})
     return (
         joined.select(
-            "clean_facility_name", hl7_date(F.col("MSH_1_6")).alias("date"), F.sha2(whole, 256).alias("_digest")
+            "clean_facility_name", hl7_date(F.col("MSH_1_6")).alias("date"), row_digest(MESSAGE_COLUMNS).alias("_digest")
         )
         .distinct()
         .drop("_digest")

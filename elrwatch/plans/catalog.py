@@ -422,7 +422,7 @@ def stream_ingest_errors(spark: SparkSession, root: str, work: str | None = None
 def stream_daily_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     work = work or new_work_dir(spark, "stream_daily_counts")
     stream = streams.read_message_stream(spark, _stream_path(root, "lab_messages"))
-    store = MessageStore(spark, work + "/messages")
+    store = MessageStore(spark, work + "/counted_messages", digests_only=True)
     return streams.stream_daily_counts(
         stream, _lookup(spark, root), store, work + "/counts", work + "/checkpoint"
     )

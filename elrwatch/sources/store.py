@@ -1,27 +1,29 @@
-"""The stored message table and its quarantine table, as Parquet folders.
-
-The message table is partitioned by the day of the message time (``msg_day``, the first eight
-characters of MSH_1_6 when they are a date, else ``none``). Rows that are equal share MSH_1_6
-and therefore a partition, so keeping each message once only ever compares a batch with the
-partitions it touches: an append reads those days (partition pruning), not the whole history.
-A daily load mostly touches the last few days, so the comparison reads a few days of history
-rather than months of it. An append of rows already stored adds nothing, which makes every
-load safe to rerun. The table has a single writer at a time.
+"""The stored message table and its quarantine table.
+
+The message table is clustered by time: one folder per month of the message time, and inside it rows
+sorted by message day (``msg_day``, the first eight characters of MSH_1_6 when they are a date, else
+``none``), so a reader that wants some days skips other months by their folder and other days by the
+statistics in the files. Each row carries a digest of the whole message. Equal rows share MSH_1_6 and
+therefore a day, so an append compares the digests of its rows with those of the days it touches: it
+reads one narrow column of a few days, not messages and not the whole history. An append of rows already
+stored adds nothing, which makes every load safe to rerun. The table has a single writer at a time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from elrwatch.functions.dates import hl7_date
+from elrwatch.functions.text import row_digest
 from elrwatch.schema import ERROR_SCHEMA, MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from elrwatch.session import cut_lineage
 
-PARTITION = "msg_day"
-
+PARTITION = "msg_part"
+DAY = "msg_day"
+DIGEST = "digest"
 
 # Characters of the message time that name its partition, per granularity.
 GRANULARITY_DIGITS = {"day": 8, "month": 6}
@@ -38,7 +40,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a Parquet folder exists at ``path`` (resolving a read checks the path)."""
     try:
         spark.read.schema("probe string").parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
     return True
 
@@ -54,67 +58,72 @@ def is_finished(spark: SparkSession, marker: str) -> bool:
     return path_exists(spark, marker) and not spark.read.schema("id bigint").parquet(marker).isEmpty()
 
 
-def not_stored(batch: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
-    """Distinct rows of ``batch`` that ``stored`` lacks (NULL equals NULL). Both sides go through
-    one grouping, which combines repeats before the shuffle, instead of a join on every column."""
-    both = batch.select(*columns, F.lit(False).alias("_stored")).unionByName(
-        stored.select(*columns, F.lit(True).alias("_stored"))
-    )
-    return both.groupBy(*columns).agg(F.bool_or("_stored").alias("_stored")).where(~F.col("_stored")).drop("_stored")
-
-
 class MessageStore:
     """A deduplicated message table at ``path`` with its quarantine table beside it.
 
-    ``granularity="day"`` (the default) suits large feeds: a load compares with the few days
-    it touches. ``"month"`` keeps far fewer folders, which is cheaper for a small feed where
-    each partition holds little data. Open an existing table with the granularity it was
-    created with.
+    With ``name`` the table is also registered in the session's catalog, written and read by that name.
+    ``granularity`` names the folders: ``"month"`` (the default) or ``"day"``, which suits feeds whose days
+    fill many files each. Open an existing table with the granularity it was created with. A store of
+    ``digests_only`` remembers which messages it has taken without keeping them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, granularity: str = "day"):
+    def __init__(
+        self, spark: SparkSession, path: str, granularity: str = "month", name: str | None = None, digests_only: bool = False
+    ):
         if granularity not in GRANULARITY_DIGITS:
             raise ValueError(f"unknown granularity {granularity!r}; use 'day' or 'month'")
         self.spark = spark
         self.path = path.rstrip("/")
+        self.name = name
         self.errors_path = self.path + "_errors"
         self.built_path = self.path + "_built"
         self.granularity = granularity
-
-    def _partition(self) -> Column:
-        return message_partition(F.col("MSH_1_6"), self.granularity)
+        own = [] if digests_only else list(MESSAGE_SCHEMA.fields)
+        marks = [T.StructField(DAY, T.StringType()), T.StructField(DIGEST, T.BinaryType())]
+        self.schema = T.StructType([*own, *marks, T.StructField(PARTITION, T.StringType())])
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        return self.spark.catalog.tableExists(self.name) if self.name else path_exists(self.spark, self.path)
+
+    def _stored(self) -> DataFrame:
+        return self.spark.table(self.name) if self.name else self.spark.read.schema(self.schema).parquet(self.path)
 
     def read(self) -> DataFrame:
-        """All stored messages (without the partition column)."""
+        """All stored messages."""
         if not self.exists():
             return self.spark.createDataFrame([], MESSAGE_SCHEMA)
-        return self.spark.read.schema(self._stored_schema()).parquet(self.path).select(*MESSAGE_COLUMNS)
-
-    def _stored_schema(self) -> T.StructType:
-        return T.StructType(list(MESSAGE_SCHEMA.fields) + [T.StructField(PARTITION, T.StringType())])
-
-    def stored_schema(self) -> T.StructType:
-        """The message columns and the partition column, as written."""
-        return self._stored_schema()
-
-    def read_partitions(self, parts: list[str]) -> DataFrame:
-        """Stored messages of the given partitions only (the others are not read)."""
-        stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        return stored.where(F.col(PARTITION).isin(parts)).select(*MESSAGE_COLUMNS)
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        """Write rows into their partitions. The rebalance hint lets adaptive execution cut
-        each partition into tasks of the advisory size (splitting a busy day, merging quiet
-        ones), so each task writes few, full files instead of many small ones."""
-        rows.hint("rebalance", PARTITION).write.mode(mode).partitionBy(PARTITION).parquet(self.path)
+        return self._stored().select(*MESSAGE_COLUMNS)
+
+    def stored_digests(self, touched: list[tuple[str, str]]) -> DataFrame:
+        """Digests of the messages stored in the given (partition, day) pairs; nothing else is read."""
+        parts, days = (sorted(set(values)) for values in zip(*touched))
+        return self._stored().where(F.col(PARTITION).isin(parts) & F.col(DAY).isin(days)).select(DIGEST)
+
+    def _marked(self, messages: DataFrame) -> DataFrame:
+        """Distinct messages with their day, digest and partition."""
+        return messages.select(*MESSAGE_COLUMNS).distinct().select(
+            *MESSAGE_COLUMNS,
+            message_partition(F.col("MSH_1_6"), "day").alias(DAY),
+            row_digest(MESSAGE_COLUMNS).alias(DIGEST),
+            message_partition(F.col("MSH_1_6"), self.granularity).alias(PARTITION),
+        )
+
+    def _write(self, rows: DataFrame, mode: str) -> int:
+        """Write rows into their partitions, sorted by day; returns their number. The rebalance hint lets
+        adaptive execution cut each partition into tasks of the advisory size (splitting a busy month, merging
+        quiet ones), so each task writes few, full files instead of many small ones."""
+        written = Observation()
+        placed = rows.select(*self.schema.names).hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, DAY)
+        writer = placed.observe(written, F.count(F.lit(1)).alias("rows")).write.mode(mode).partitionBy(PARTITION)
+        if self.name:
+            writer.format("parquet").option("path", self.path).saveAsTable(self.name)
+        else:
+            writer.parquet(self.path)
+        return written.get["rows"]
 
     def rewrite_from(self, messages: DataFrame) -> DataFrame:
         """Create the table from ``messages`` with every repeated row kept once."""
-        distinct = messages.select(*MESSAGE_COLUMNS).distinct()
-        self._write(distinct.withColumn(PARTITION, self._partition()), "overwrite")
+        self._write(self._marked(messages), "overwrite")
         mark_finished(self.spark, self.built_path)
         return self.read()
 
@@ -139,32 +148,26 @@ class MessageStore:
         else:
             self.rewrite_from(everything)
 
-    def unseen_rows(self, messages: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The distinct rows of ``messages`` not stored yet (with the partition column), and
-        the partitions the batch touches.
+    def unseen_rows(self, messages: DataFrame) -> DataFrame | None:
+        """The distinct rows of ``messages`` not stored yet, as the table holds them; None without any messages.
 
         The batch is cut from its lineage first, so the comparison and what follows read it
         once even if an executor is lost. The comparison reads only the touched days.
         """
-        batch = messages.select(*MESSAGE_COLUMNS).distinct().withColumn(PARTITION, self._partition())
-        batch = cut_lineage(batch)
-        parts = sorted(r[0] for r in batch.select(PARTITION).distinct().collect())
-        if parts and self.exists():
-            stored = self.read_partitions(parts).withColumn(PARTITION, self._partition())
-            return not_stored(batch, stored, [*MESSAGE_COLUMNS, PARTITION]), parts
-        return batch, parts
-
-    def append_unseen(self, new: DataFrame) -> None:
-        """Append rows found by ``unseen_rows`` against the table as it is now."""
-        self._write(new, "append")
-
-    def append_new(self, messages: DataFrame) -> list[str]:
-        """Append the distinct rows of ``messages`` that are not stored yet; returns the day
-        partitions the batch touches (whether or not it added rows there)."""
-        new, parts = self.unseen_rows(messages)
-        if parts:
-            self.append_unseen(new)
-        return parts
+        batch = cut_lineage(self._marked(messages))
+        touched = [tuple(row) for row in batch.select(PARTITION, DAY).distinct().collect()]
+        if not touched:
+            return None
+        return batch.join(self.stored_digests(touched), DIGEST, "left_anti") if self.exists() else batch
+
+    def append_unseen(self, new: DataFrame) -> int:
+        """Append rows found by ``unseen_rows`` against the table as it is now; returns their number."""
+        return self._write(new, "append")
+
+    def append_new(self, messages: DataFrame) -> int:
+        """Append the distinct rows of ``messages`` that are not stored yet; returns their number."""
+        new = self.unseen_rows(messages)
+        return 0 if new is None else self.append_unseen(new)
 
     def read_errors(self) -> DataFrame:
         if not path_exists(self.spark, self.errors_path):
@@ -178,13 +181,3 @@ class MessageStore:
             known = self.read_errors().select("file_path")
             fresh = fresh.join(known, "file_path", "left_anti")
         fresh.write.mode("append").parquet(self.errors_path)
-
-
-def append_to_table(messages: DataFrame, name: str) -> None:
-    """Append the distinct messages that the catalog table ``name`` lacks; it is created if need be."""
-    spark = messages.sparkSession
-    new = messages.select(*MESSAGE_COLUMNS).distinct()
-    if spark.catalog.tableExists(name):
-        # The table is read and appended to, so the comparison is finished first.
-        new = cut_lineage(not_stored(new, spark.table(name), MESSAGE_COLUMNS))
-    new.write.mode("append").saveAsTable(name)

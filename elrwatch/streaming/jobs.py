@@ -7,9 +7,9 @@ left off and each file or row is processed once. Sinks are chosen to make replay
   rows not stored yet, so a replayed batch adds nothing;
 * the quarantine stream appends to a Parquet file sink, which is exactly-once through its
   own commit log;
-* the facility count stream keeps each message once through the same store and writes the
-  counts of the rows a batch newly stores, so its state lives on storage, not in memory, and a
-  batch costs what its own rows cost;
+* the facility count stream remembers a digest of each message through the same kind of store and
+  writes the counts of the messages a batch newly brings, so its state lives on storage, not in memory,
+  and a batch costs what its own rows cost;
 * the condition count stream keeps one state row per day (a late message updates its day
   without limit) and writes the new totals of the days each batch changed;
 * both write one folder per batch, which a replay writes again, and combine them when reading.
@@ -28,7 +28,7 @@ from elrwatch.functions.rules import COVID_RULE, Rule, any_observation_matches
 from elrwatch.functions.text import is_valid_text
 from elrwatch.operators import facilities
 from elrwatch.plans.ingest import shred_to_messages
-from elrwatch.schema import ERROR_SCHEMA, FILE_SCHEMA, MESSAGE_COLUMNS, MESSAGE_SCHEMA
+from elrwatch.schema import ERROR_SCHEMA, FILE_SCHEMA, MESSAGE_SCHEMA
 from elrwatch.session import cut_lineage
 from elrwatch.sources import files as fsrc
 from elrwatch.sources.store import MessageStore, is_finished, mark_finished, path_exists
@@ -135,7 +135,7 @@ def stream_daily_counts(
     2. writes the counts of those rows per facility and day to a folder of its own and records
        that they are complete (a replay of a batch that got this far keeps them, so rows stored
        by an attempt that failed later are still counted, once);
-    3. appends the rows to ``store``.
+    3. appends the rows to ``store``, of which digests are enough (``digests_only``).
 
     The current counts are the sums over all batches. The work of a batch grows with the batch
     (plus the stored days it touches), not with the history, and a message weeks late updates its
@@ -148,8 +148,8 @@ def stream_daily_counts(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         compared = store.exists()
-        new, parts = store.unseen_rows(batch.select(*MESSAGE_COLUMNS))
-        if not parts:
+        new = store.unseen_rows(batch)
+        if new is None:
             return
         if compared:
             # The rows come from a comparison with stored days and feed both the counts and

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import os
+import re
 import time
 
 import pytest
@@ -186,15 +187,35 @@ def test_report_quotes_are_doubled(spark, tmp_path):
     assert sorted(map(tuple, read_report_csv(spark, path, report.schema).collect())) == sorted(rows)
 
 
-def test_named_table_takes_new_messages_only(spark):
+def test_named_table_takes_new_messages_only(spark, tmp_path):
     rows = tables.read_message_table(spark, f"{data_root()}/odd")
     name = f"messages_{time.time_ns()}"
-    store.append_to_table(rows.limit(50), name)
-    store.append_to_table(rows, name)
+    named = store.MessageStore(spark, f"{tmp_path}/named", name=name)
+    first = named.append_new(rows.limit(50))
+    assert named.append_new(rows) == rows.distinct().count() - first
+    assert named.append_new(rows) == 0
     assert same_rows(tables.read_named_messages(spark, name), rows.distinct())
     spark.sql(f"DROP TABLE {name}")
 
 
+def test_a_load_reads_only_digests_of_the_days_it_touches(spark, tmp_path):
+    rows = tables.read_message_table(spark, f"{data_root()}/sf0.001")
+    kept = store.MessageStore(spark, f"{tmp_path}/messages")
+    kept.rewrite_from(rows)
+    digests = kept.stored_digests([("202402", "20240203"), ("202402", "20240205")])
+    assert digests.count() == rows.distinct().where("substring(MSH_1_6, 1, 8) IN ('20240203', '20240205')").count() > 0
+    plan = digests._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<msg_day:string,digest:binary>" in plan
+    assert re.search(r"PartitionFilters: \[[^]]*msg_part[^]]* 202402", plan) and "PushedFilters: [In(msg_day" in plan
+
+
+def test_counts_keep_no_message_text(spark, tmp_path):
+    catalog.stream_daily_counts(spark, f"{data_root()}/sf0.001", work=str(tmp_path / "counts")).collect()
+    stored = spark.read.parquet(f"{tmp_path}/counts/counted_messages")
+    assert set(stored.columns) == {"msg_day", "digest", "msg_part"}
+    assert stored.count() == tables.read_message_table(spark, f"{data_root()}/sf0.001").distinct().count()
+
+
 def test_files_that_spark_skips_are_named(spark, tmp_path):
     for name in ("a.hl7", "_b.hl7", "in/.c.txt", "_d/e.hl7", "in/f_g.dat"):
         (tmp_path / name).parent.mkdir(exist_ok=True)

@@ -9,7 +9,7 @@ into a broadcast or split on a skewed sender.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from elrwatch.functions.dates import hl7_date
@@ -113,20 +113,21 @@ def known_distinct_messages(
 
 
 def distinct_message_days(messages: DataFrame, facilities: DataFrame) -> DataFrame:
-    """(clean_facility_name, date) once for every distinct message of a listed sender.
+    """(clean_facility_name, date) once for every distinct message of a listed sender."""
+    return distinct_message_digests(messages, facilities).drop("digest")
 
-    Equal to those columns of ``known_distinct_messages``, for counting: only the name, the day
-    and a SHA-256 digest of the message are shuffled, not its text.
+
+def distinct_message_digests(messages: DataFrame, facilities: DataFrame, *derived: Column) -> DataFrame:
+    """(clean_facility_name, date, digest) and columns derived from a message, once for every distinct
+    message of a listed sender.
+
+    Equal to those columns of ``known_distinct_messages``: only the name, the day, a SHA-256 digest of the
+    message and what is derived from it are shuffled, not its text.
     """
     lookup = facilities.where(F.col("clean_facility_name").isNotNull()).distinct()
     joined = join_known_facilities(with_facility_keys(messages.select(*MESSAGE_COLUMNS)), lookup)
-    return (
-        joined.select(
-            "clean_facility_name", hl7_date(F.col("MSH_1_6")).alias("date"), row_digest(MESSAGE_COLUMNS).alias("_digest")
-        )
-        .distinct()
-        .drop("_digest")
-    )
+    day, digest = hl7_date(F.col("MSH_1_6")).alias("date"), row_digest(MESSAGE_COLUMNS).alias("digest")
+    return joined.select("clean_facility_name", day, digest, *derived).distinct()
 
 
 def known_names(messages: DataFrame, facilities: DataFrame) -> DataFrame:

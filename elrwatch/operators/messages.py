@@ -118,6 +118,26 @@ def extract_observations(messages: DataFrame) -> DataFrame:
     ).where(F.col("test").isNotNull())
 
 
+RESULT_KEY = ["MSH_1_3", "OBR_1_3", "obx_num", "test"]
+
+
+def current_results(observations: DataFrame) -> DataFrame:
+    """Per lab result (sender, accession number, observation number and test): its first and its latest version, how
+    many there are, and when the latest appeared.
+
+    ``observations`` has the key, the ``result`` text (NULL is a version too) and ``seen``, an orderable struct that
+    starts with ``modified_at``. A version dates from its first appearance, so an old file sent again does not undo a
+    correction. Versions are grouped first, which combines in every task however often one result is sent.
+    """
+    versions = observations.groupBy(*RESULT_KEY, "result").agg(F.min("seen").alias("seen"))
+    return versions.groupBy(*RESULT_KEY).agg(
+        F.min_by("result", "seen").alias("first_result"),
+        F.max_by("result", "seen").alias("result"),
+        F.count(F.lit(1)).alias("versions"),
+        F.max("seen")["modified_at"].alias("changed_at"),
+    )
+
+
 def observation_signature_counts(messages: DataFrame) -> DataFrame:
     """Rows per (whole observation list, message day); repeats are counted."""
     return (

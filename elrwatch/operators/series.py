@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from elrwatch.functions.dates import as_date, calendar_week, day_range
+from elrwatch.operators.facilities import maybe_broadcast
 
 
 def daily_counts(df: DataFrame, keys: list[str], date: str = "date") -> DataFrame:
@@ -44,6 +45,35 @@ def sent_between(messages: DataFrame, start: str | dt.date, end: str | dt.date)
     return messages.where((time >= f"{as_date(start):%Y%m%d}") & (time < f"{after:%Y%m%d}"))
 
 
+def sent_on(messages: DataFrame, days: list[dt.date]) -> DataFrame:
+    """``sent_between`` for each stretch of ``days``, so that scans skip what lies between them."""
+    stretches: list[list[dt.date]] = []
+    for day in sorted(set(days)):
+        if stretches and (day - stretches[-1][1]).days == 1:
+            stretches[-1][1] = day
+        else:
+            stretches.append([day, day])
+    time, wanted = F.col("MSH_1_6"), F.lit(False)
+    for first, last in stretches:
+        wanted = wanted | ((time >= f"{first:%Y%m%d}") & (time < f"{last + dt.timedelta(days=1):%Y%m%d}"))
+    return messages.where(wanted)
+
+
+def interval_join(
+    points: DataFrame, intervals: DataFrame, keys: list[str], point: str, start: str, end: str, bucket_days: int = 7
+) -> DataFrame:
+    """Each row of ``points`` with each interval of the same ``keys`` whose days include its ``point``.
+
+    Intervals are listed once per bucket of ``bucket_days`` they touch, and both sides meet on keys and
+    bucket: no row is compared with all intervals of its key, and a busy key is spread over its buckets.
+    Intervals within the size limit for lookups are broadcast instead, which leaves the points in place.
+    """
+    bucket = lambda day: F.floor(F.unix_date(day) / bucket_days)
+    dealt = intervals.withColumn("_bucket", F.explode(F.sequence(bucket(F.col(start)), bucket(F.col(end)))))
+    joined = points.withColumn("_bucket", bucket(F.col(point))).join(maybe_broadcast(dealt), [*keys, "_bucket"])
+    return joined.where(F.col(point).between(F.col(start), F.col(end))).drop("_bucket")
+
+
 def zero_fill(
     counts: DataFrame,
     keys: list[str],

@@ -32,8 +32,8 @@ def _pieces(text: Column, boundary: str) -> Column:
     raise ValueError(f"unknown boundary {boundary!r}; use 'segment' or 'anywhere'")
 
 
-def split_batches(files: DataFrame, boundary: str = "segment") -> DataFrame:
-    """One row per message: (path, message_no, message).
+def split_batches(files: DataFrame, boundary: str = "segment", keep: list[str] | None = None) -> DataFrame:
+    """One row per message: (path, message_no, message), or other columns of the file (``keep``) for path.
 
     ``boundary="segment"`` cuts only where a line begins with "MSH|" (after optional spaces,
     tabs, MLLP framing bytes or a byte-order mark), drops text before the first message and
@@ -44,11 +44,17 @@ def split_batches(files: DataFrame, boundary: str = "segment") -> DataFrame:
     ``files`` needs ``path`` and either ``text`` (already decoded) or raw ``content``.
     """
     text = F.col("text") if "text" in files.columns else decode_text(F.col("content"))
-    return files.select("path", F.posexplode(_pieces(text, boundary)).alias("pos", "message")).select(
-        "path", (F.col("pos") + 1).alias("message_no"), "message"
+    keep = ["path"] if keep is None else keep
+    return files.select(*keep, F.posexplode(_pieces(text, boundary)).alias("pos", "message")).select(
+        *keep, (F.col("pos") + 1).alias("message_no"), "message"
     )
 
 
+def message_texts(content: Column) -> Column:
+    """Array of the messages in a file's raw bytes, in file order, cut as ``split_batches`` does."""
+    return _pieces(decode_text(content), "segment")
+
+
 def segment_lines(message: Column) -> Column:
     """The message's kept lines: stripped of white space, dropping lines without a '|'."""
     lines = F.transform(F.split(message, "\n"), strip)
@@ -131,9 +137,10 @@ def select_fixed_fields(messages: DataFrame, keep: list[str] | None = None) -> D
     return by_label.select(*keep, *fixed_field_columns(), "observations")
 
 
-def shred_files(files: DataFrame, boundary: str = "segment") -> DataFrame:
-    """File drop straight to the stored layout, with path and message_no."""
-    return select_fixed_fields(split_batches(files, boundary))
+def shred_files(files: DataFrame, boundary: str = "segment", keep: list[str] | None = None) -> DataFrame:
+    """File drop straight to the stored layout, with path (or the file columns ``keep``) and message_no."""
+    keep = ["path"] if keep is None else keep
+    return select_fixed_fields(split_batches(files, boundary, keep), [*keep, "message_no"])
 
 
 def _once(value: Column, body) -> Column:

@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from elrwatch.operators import anomaly, columns, conditions, facilities, forecast, legacy, shred
+from elrwatch.operators import anomaly, columns, conditions, facilities, forecast, legacy, patients, shred
 from elrwatch.operators import messages as msg
-from elrwatch.plans import ingest, reports
+from elrwatch.plans import ingest, investigations, reports
 from elrwatch.session import new_work_dir
 from elrwatch.sources import files as fsrc
 from elrwatch.sources import tables
@@ -227,6 +228,16 @@ def facility_lag_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.facility_lag_percentiles(_messages(spark, root), _lookup(spark, root))
 
 
+def outage_delayed_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Each known facility's silences, with the lab reports they held back."""
+    return investigations.outage_delayed_reports(_messages(spark, root), _lookup(spark, root), _rules(spark, root))
+
+
+def spike_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """The tests behind each spike of the facility volume report."""
+    return investigations.spike_drivers(_messages(spark, root), _lookup(spark, root), _facility_report(spark, root))
+
+
 # Data quality -----------------------------------------------------------------------------
 
 
@@ -288,6 +299,24 @@ def condition_volume_by_rules(spark: SparkSession, root: str) -> DataFrame:
     return reports.condition_volume_report(_messages(spark, root), rules=_rules(spark, root))
 
 
+def condition_cases(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Disease cases per condition and person over stored and archived messages. Positives without a valid
+    day or a full name and birth date are written to ``<out>/unassigned_positives`` for matching by hand."""
+    positives = patients.positive_messages(union_message_sources(spark, root), _rules(spark, root))
+    out = out or new_work_dir(spark, "condition_cases")
+    positives.where(~patients.is_assignable()).write.mode("overwrite").parquet(f"{out}/unassigned_positives")
+    return patients.condition_cases(positives)
+
+
+def fill_patient_details(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The stored messages with blank patient details filled from the same person's other messages, written
+    as a table of their own in the folder ``out``."""
+    out = out or new_work_dir(spark, "fill_patient_details")
+    filled = patients.fill_patient_details(_messages(spark, root), union_message_sources(spark, root))
+    filled.write.mode("overwrite").parquet(f"{out}/completed_messages")
+    return spark.read.parquet(f"{out}/completed_messages")
+
+
 # File drop --------------------------------------------------------------------------------
 
 
@@ -349,6 +378,19 @@ def file_message_counts(spark: SparkSession, root: str) -> DataFrame:
     return shred.file_message_counts(ingest.spread_files(_files(spark, root)))
 
 
+def current_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The current value of every lab result in the drop, written as a table in the folder ``out``. Results
+    without an accession number are set aside in a table beside it."""
+    out = out or new_work_dir(spark, "current_results")
+    kept = ingest.spread_files(fsrc.exclude_paths(_files(spark, root)))
+    messages = shred.shred_files(kept, keep=["modified_at", "path"])
+    seen = F.struct("modified_at", "path", "message_no").alias("seen")
+    results = messages.select("MSH_1_3", "OBR_1_3", seen, F.inline("observations"))
+    results.where("OBR_1_3 = ''").write.mode("overwrite").parquet(f"{out}/results_without_accession")
+    msg.current_results(results.where("OBR_1_3 <> ''")).write.mode("overwrite").parquet(f"{out}/current_results")
+    return spark.read.parquet(f"{out}/current_results")
+
+
 # Loads ------------------------------------------------------------------------------------
 
 
@@ -369,6 +411,18 @@ def backfill_message_files(spark: SparkSession, root: str, target: str | None =
     return ingest.backfill_message_files(store, _files(spark, root), history=_messages(spark, root))
 
 
+def daily_load_history(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """What each day's load added to the table ``source_data`` of ``database``, which starts with the stored
+    messages. By default each run makes a database of its own; with that of an earlier run nothing is added."""
+    work = new_work_dir(spark, "daily_load_history")
+    if database is None:
+        database = "loads_" + work.rsplit("-", 1)[1]
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{work}'")
+    location = spark.catalog.getDatabase(database).locationUri
+    store = MessageStore(spark, f"{location}/source_data", name=f"{database}.source_data")
+    return ingest.load_by_day(store, _files(spark, root), _messages(spark, root), f"{work}/shredded")
+
+
 def migrate_legacy_messages(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     store = _store(spark, "migrate_legacy_messages", target)
     return ingest.migrate_legacy_messages(

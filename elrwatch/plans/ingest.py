@@ -16,10 +16,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from elrwatch.functions.text import is_valid_text
 from elrwatch.operators import legacy, shred
-from elrwatch.schema import MESSAGE_COLUMNS
+from elrwatch.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from elrwatch.sources import files as fsrc
+from elrwatch.sources import folder
 from elrwatch.sources.store import MessageStore
 
 
@@ -97,6 +100,63 @@ def backfill_message_files(
     return load_files(store, files, hours=None, history=history)
 
 
+def load_folder(store: MessageStore, root: str, work: str, exclude: str | None = fsrc.MANUAL_UPLOADS) -> DataFrame:
+    """Load every file below the folder ``root`` into ``store`` and account for each of them.
+
+    Returns, per file: ``path`` below the root, ``length`` in bytes, ``messages`` found in it, and ``status``:
+    'excluded' (the path holds ``exclude``; not read), 'no message', 'damaged' (not valid UTF-8; loaded with
+    replacement characters and quarantined) or 'loaded'. Files are read once: their messages are staged in the new
+    folder ``work``, which the account and the table are then made from.
+    """
+    spark = store.spark
+    listing = folder.list_files(spark, root)
+    below = fsrc.path_below(root)
+    excluded = below.contains(exclude) if exclude else F.lit(False)
+    read = folder.read_contents(listing.where(~excluded), root)
+    texts = read.select(below.alias("path"), "length", is_valid_text(F.col("content")).alias("valid"), shred.message_texts(F.col("content")).alias("texts"))
+    texts.withColumn("messages", F.size("texts").cast("long")).write.parquet(work)
+    staged = spark.read.parquet(work)
+
+    damaged = staged.where("NOT valid").select(F.col("path").alias("file_path"), F.lit(fsrc.DAMAGED).alias("error_message"))
+    store.append_errors(damaged)
+    split = staged.select("path", F.posexplode("texts").alias("message_no", "message"))
+    store.append_new(shred.select_fixed_fields(split))
+    status = F.when(F.col("messages") == 0, "no message").when(~F.col("valid"), "damaged").otherwise("loaded")
+    left_out = listing.where(excluded).select(
+        below.alias("path"), "length", F.lit(0).cast("long").alias("messages"), F.lit("excluded").alias("status")
+    )
+    return staged.select("path", "length", "messages", status.alias("status")).unionByName(left_out)
+
+
+def load_by_day(
+    store: MessageStore, files: DataFrame, history: DataFrame, work: str, exclude: str | None = fsrc.MANUAL_UPLOADS
+) -> DataFrame:
+    """Replay the loads of a file drop into ``store``, one per UTC day of ``modified_at``, in order.
+
+    The table first takes in ``history``. Returns one row per day from the first to the last with files: files and
+    messages of that day, rows the load appended, and rows stored after it. The drop is shredded once, into the new
+    folder ``work`` by day; each load compares its messages with the digests of the days they belong to.
+    """
+    spark = store.spark
+    kept = fsrc.exclude_paths(files, exclude) if exclude else files
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("modified_at") / 86_400).cast("int")).alias("load_date")
+    found = {row.load_date: row.files for row in kept.groupBy(day).agg(F.count(F.lit(1)).alias("files")).collect()}
+    store.build_from(history)
+    store.append_errors(fsrc.undecodable_files(kept))
+    shredded = shred.shred_files(spread_files(kept.select(day, "content")), keep=["load_date"])
+    shredded.select("load_date", *MESSAGE_COLUMNS).write.partitionBy("load_date").parquet(work)
+    staged = spark.read.schema(T.StructType([*MESSAGE_SCHEMA, T.StructField("load_date", T.DateType())])).parquet(work)
+    messages = {row.load_date: row["count"] for row in staged.groupBy("load_date").count().collect()}
+
+    stored, rows = store.read().count(), []
+    for number in range((max(found) - min(found)).days + 1 if found else 0):
+        date = min(found) + dt.timedelta(days=number)
+        appended = store.append_new(staged.where(F.col("load_date") == F.lit(date))) if date in messages else 0
+        stored += appended
+        rows.append((date, found.get(date, 0), messages.get(date, 0), appended, stored))
+    return spark.createDataFrame(rows, "load_date date, files bigint, messages bigint, appended bigint, stored bigint")
+
+
 def migrate_legacy_messages(
     store: MessageStore, wide: DataFrame, history: DataFrame | None = None
 ) -> DataFrame:

@@ -11,13 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from elrwatch.functions.text import decode_text, is_valid_text
-from elrwatch.schema import ERROR_SCHEMA
+from elrwatch.sources.folder import list_files
 
 MANUAL_UPLOADS = "Manual Uploads"
+DAMAGED = "content is not valid UTF-8; loaded with replacement characters"
 
 
 def as_utc(moment: dt.datetime) -> dt.datetime:
@@ -48,14 +49,18 @@ def skipped_files(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine rows (file_path, error_message) for files under ``root`` that Spark does not list
     because their name, or that of a folder above them, starts with '_' or '.'.
 
-    ``root`` is an absolute path or a uri that pyarrow's file systems know. Append the rows to a
-    table's quarantine (``MessageStore.append_errors``) so that such files are not lost silently.
+    ``elrwatch.sources.folder`` reads such files too; see ``load_folder``.
     """
-    found, path = fs.FileSystem.from_uri(root)
-    files = [i.path for i in found.get_file_info(fs.FileSelector(path, recursive=True)) if i.is_file]
-    hidden = [f for f in files if any(part[0] in "_." for part in f[len(path) :].strip("/").split("/"))]
-    reason = "name starts with '_' or '.', which Spark does not list; not loaded"
-    return spark.createDataFrame([(f, reason) for f in sorted(hidden)], ERROR_SCHEMA)
+    return list_files(spark, root).where(path_below(root).rlike("/[_.]")).select(
+        F.col("path").alias("file_path"),
+        F.lit("name starts with '_' or '.', which Spark does not list; not loaded").alias("error_message"),
+    )
+
+
+def path_below(root: str) -> Column:
+    """The part of ``path`` below the folder ``root``, with a leading slash."""
+    _, top = fs.FileSystem.from_uri(root)
+    return F.substring("path", len(top.rstrip("/")) + 1, 2**31 - 1)
 
 
 def scan_message_files(files: DataFrame) -> DataFrame:
@@ -100,9 +105,7 @@ def undecodable_files(files: DataFrame) -> DataFrame:
     """(file_path, error_message) for each file whose bytes are not valid UTF-8."""
     return files.where(~is_valid_text(F.col("content"))).select(
         F.col("path").alias("file_path"),
-        F.lit("content is not valid UTF-8; loaded with replacement characters").alias(
-            "error_message"
-        ),
+        F.lit(DAMAGED).alias("error_message"),
     )
 
 

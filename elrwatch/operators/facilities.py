@@ -125,7 +125,7 @@ def distinct_message_digests(messages: DataFrame, facilities: DataFrame, *derive
     message and what is derived from it are shuffled, not its text.
     """
     lookup = facilities.where(F.col("clean_facility_name").isNotNull()).distinct()
-    joined = join_known_facilities(with_facility_keys(messages.select(*MESSAGE_COLUMNS)), lookup)
+    joined = join_known_facilities(with_facility_keys(messages), lookup)
     day, digest = hl7_date(F.col("MSH_1_6")).alias("date"), row_digest(MESSAGE_COLUMNS).alias("digest")
     return joined.select("clean_facility_name", day, digest, *derived).distinct()
 

@@ -233,6 +233,11 @@ def outage_delayed_reports(spark: SparkSession, root: str) -> DataFrame:
     return investigations.outage_delayed_reports(_messages(spark, root), _lookup(spark, root), _rules(spark, root))
 
 
+def reporting_lag_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Each known facility's reporting lag, message by message, with its moving average."""
+    return investigations.reporting_lag_trend(_messages(spark, root), _lookup(spark, root))
+
+
 def spike_drivers(spark: SparkSession, root: str) -> DataFrame:
     """The tests behind each spike of the facility volume report."""
     return investigations.spike_drivers(_messages(spark, root), _lookup(spark, root), _facility_report(spark, root))

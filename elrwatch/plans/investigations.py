@@ -1,6 +1,7 @@
-"""Looking behind the reports: what a facility's silence held back, and which tests made a spike.
+"""Looking behind the reports: what a facility's silence held back, which tests made a spike, and how
+reporting delays develop.
 
-Both work on distinct messages of known facilities, reduced to a digest, the day and what is asked of their
+All work on distinct messages of known facilities, reduced to a digest, the day and what is asked of their
 observations before anything is shuffled.
 """
 
@@ -14,11 +15,30 @@ from pyspark.sql import functions as F
 from elrwatch.functions.dates import hl7_date
 from elrwatch.functions.rules import Rule, any_observation_matches
 from elrwatch.operators import facilities, series
+from elrwatch.operators.long_series import long_ewma
+from elrwatch.operators.messages import with_message_timestamps
 from elrwatch.plans.reports import DEFAULT_END, DEFAULT_START, FACILITY
 from elrwatch.session import cut_lineage
 
 # Days before a spike that show what is usual.
 USUAL_DAYS = 7
+# Messages that the average reporting lag looks back on.
+TREND_MESSAGES = 100
+
+
+def reporting_lag_trend(messages: DataFrame, lookup: DataFrame, n: int = TREND_MESSAGES) -> DataFrame:
+    """How late each known facility reports, message by message: hours from the first observation to the message, and
+    their moving average over about the last ``n`` messages (NULL for the first ones).
+
+    Each distinct message with both times (to the second) counts once. A facility's series has as many points as it has
+    messages, so it is averaged in parts rather than in one task.
+    """
+    stamped = with_message_timestamps(messages)
+    hours = F.timestamp_diff("SECOND", F.col("test_time"), F.col("message_time")) / F.lit(3600.0)
+    timed = facilities.distinct_message_digests(stamped, lookup, F.col("message_time"), hours.alias("lag_hours"))
+    timed = timed.where(F.col("lag_hours").isNotNull()).drop("date")
+    trend = long_ewma(timed, FACILITY, ["message_time", "digest"], "lag_hours", n, "lag_trend")
+    return trend.select(*FACILITY, "message_time", F.hex("digest").alias("message"), "lag_hours", "lag_trend")
 
 
 def outages(days: DataFrame) -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
+
 from conftest import data_root
 from elrwatch.functions.rules import Rule
+from elrwatch.operators import anomaly, long_series
 from elrwatch.operators import messages as msg
 from elrwatch.operators import patients, series
 from elrwatch.plans import catalog
@@ -93,3 +96,27 @@ def test_interval_join_equals_comparing_all(spark):
     expected = [(p, i) for p, k, at in points for i, own, a, b in spans if at and k == own and a <= at <= b]
     assert sorted((r.p, r.i) for r in joined.collect()) == sorted(expected)
     assert "CartesianProduct" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_long_series_are_averaged_in_parts(spark):
+    rng = random.Random(5)
+    rows = [(key, i, rng.uniform(-3, 40)) for key, size in [("a", 5000), ("b", 9), ("c", 10), (None, 300)] for i in range(size)]
+    rng.shuffle(rows)
+    frame = spark.createDataFrame(rows, "k string, i int, x double")
+    for n in (1, 10, 700):
+        got = {(r.k, r.i): r.average for r in long_series.long_ewma(frame, ["k"], ["i"], "x", n, "average", parts=23).collect()}
+        assert len(got) == len(rows)
+        for key in ("a", "b", "c", None):
+            values = np.array([x for _, _, x in sorted((r for r in rows if r[0] == key), key=lambda r: r[1])])
+            own = np.array([got[key, i] for i in range(len(values))], float)
+            assert np.allclose(own, anomaly.ewma_values(values, n), rtol=1e-9, equal_nan=True)
+
+
+def test_lag_trend_of_the_stored_messages(spark):
+    got = catalog.reporting_lag_trend(spark, f"{data_root()}/sf0.001").toPandas()
+    weekly = catalog.facility_lag_percentiles(spark, f"{data_root()}/sf0.001").toPandas()
+    assert len(got) == weekly.timed.sum() > 0
+    for _, own in got.groupby("clean_facility_name"):
+        own = own.sort_values(["message_time", "message"])
+        expected = anomaly.ewma_values(own.lag_hours.to_numpy(), 100)
+        assert np.allclose(own.lag_trend.to_numpy(float), expected, equal_nan=True)

@@ -99,8 +99,12 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def candidate_clusters(sets: DataFrame) -> DataFrame:
-    """``node`` (a set key) and ``component`` for the sets that share a fragment with another."""
-    keyed = sets.select("set_key", "keys").where("keys IS NOT NULL").dropDuplicates(["set_key"])
+    """``node`` (a set key) and ``component`` for the sets that share a fragment with another.
+
+    A set that several tasks return sends its keys once per task, which costs less than moving all keys to
+    find such sets.
+    """
+    keyed = sets.select("set_key", "keys").where("keys IS NOT NULL")
     lowest = F.min("set_key").over(Window.partitionBy("key"))
     shared = keyed.select("set_key", F.explode("keys").alias("key")).select("set_key", lowest.alias("lowest"))
     return connected_components(shared.where("set_key <> lowest"))

@@ -32,12 +32,14 @@ def _with_stretch(rows: DataFrame, stretches: DataFrame, keys: list[str]) -> Dat
 
 
 def long_ewma(
-    df: DataFrame, keys: list[str], order: list[str], value: str, n: int = 10, output: str = "ewma_pred", parts: int | None = None
+    df: DataFrame, keys: list[str], order: list[str], value: str, n: int = 10, output: str = "ewma_pred", parts: int | None = None,
+    number: str | None = None,
 ) -> DataFrame:
     """Add ``output``, the EWMA of ``value`` per series ``keys`` in ``order``, equal to ``anomaly.ewma`` but for rounding.
 
     Values must not be NULL. Rows that tie in ``order`` follow each other in any order. ``parts`` is how many ranges
     the rows are cut into, by default the session's shuffle partitions. ``keys`` may be empty for a single series.
+    ``number`` names a column to add that rises with the order taken.
     """
     keep = 1 - 2 / (n + 1)
     parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -45,6 +47,8 @@ def long_ewma(
     # The numbers come from where a row lies, so they are fixed before anything uses them.
     placed = cut_lineage(ranged.withColumn("_row", F.monotonically_increasing_id()))
     placed = placed.withColumn("_part", F.shiftright("_row", ROW_BITS))
+    if number:
+        placed = placed.withColumn(number, F.col("_row"))
 
     stretch = [*keys, "_part"]
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -66,7 +70,7 @@ def long_ewma(
         return own.assign(_start=start)
 
     starts = sums.groupBy(*keys).applyInPandas(carry, T.StructType([*sums.schema, T.StructField("_start", T.DoubleType())]))
-    names = df.columns
+    names = [*df.columns, *([number] if number else [])]
 
     def average(own: pd.DataFrame) -> pd.DataFrame:
         own = own.sort_values("_row")
@@ -79,6 +83,6 @@ def long_ewma(
         own[output] = pd.array(np.where(np.isnan(found), None, found), dtype="Float64")
         return own[[*names, output]]
 
-    schema = T.StructType([*df.schema, T.StructField(output, T.DoubleType())])
+    schema = T.StructType([*placed.select(*names).schema, T.StructField(output, T.DoubleType())])
     joined = _with_stretch(placed, cut_lineage(starts.select(*stretch, "_before", "_start")), keys)
     return joined.groupBy(*stretch).applyInPandas(average, schema)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from elrwatch.operators import anomaly, columns, conditions, facilities, forecast, legacy, patients, shred
 from elrwatch.operators import messages as msg
 from elrwatch.plans import ingest, investigations, reports
-from elrwatch.session import new_work_dir
+from elrwatch.session import cut_lineage, new_work_dir
 from elrwatch.sources import files as fsrc
 from elrwatch.sources import tables
 from elrwatch.sources.sinks import read_report_csv, write_report_csv, written_rows
@@ -238,6 +238,24 @@ def reporting_lag_trend(spark: SparkSession, root: str) -> DataFrame:
     return investigations.reporting_lag_trend(_messages(spark, root), _lookup(spark, root))
 
 
+def positivity_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Whether a laboratory finds more positives than all others with the same test."""
+    return investigations.positivity_drift(_messages(spark, root), _lookup(spark, root), _rules(spark, root))
+
+
+def report_revisions(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Load the file drop into the message table in ``work``, write the refreshed facility report as CSV, and list what
+    changed since the last one. The first run compares with the report over the stored messages alone."""
+    work = work or new_work_dir(spark, "report_revisions")
+    store = MessageStore(spark, f"{work}/messages")
+    store.build_from(_messages(spark, root))
+    old = cut_lineage(reports.facility_volume_report(store.read(), _lookup(spark, root), distinct_input=True))
+    loaded = ingest.backfill_message_files(store, _files(spark, root))
+    new = reports.facility_volume_report(loaded, _lookup(spark, root), distinct_input=True)
+    path = write_report_csv(new.orderBy("clean_facility_name", "date"), f"{work}/facility_volume_report", "")
+    return investigations.report_revisions(old, read_report_csv(spark, path, new.schema, ""))
+
+
 def spike_drivers(spark: SparkSession, root: str) -> DataFrame:
     """The tests behind each spike of the facility volume report."""
     return investigations.spike_drivers(_messages(spark, root), _lookup(spark, root), _facility_report(spark, root))

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from elrwatch.functions.dates import hl7_date
+from elrwatch.functions.dates import hl7_date, hl7_timestamp
 from elrwatch.functions.rules import Rule, any_observation_matches
 from elrwatch.operators import facilities, series
 from elrwatch.operators.long_series import long_ewma
@@ -24,6 +24,8 @@ from elrwatch.session import cut_lineage
 USUAL_DAYS = 7
 # Messages that the average reporting lag looks back on.
 TREND_MESSAGES = 100
+# Results that the average of excess positives looks back on.
+DRIFT_RESULTS = 100
 
 
 def reporting_lag_trend(messages: DataFrame, lookup: DataFrame, n: int = TREND_MESSAGES) -> DataFrame:
@@ -41,6 +43,50 @@ def reporting_lag_trend(messages: DataFrame, lookup: DataFrame, n: int = TREND_M
     return trend.select(*FACILITY, "message_time", F.hex("digest").alias("message"), "lag_hours", "lag_trend")
 
 
+def positivity_drift(messages: DataFrame, lookup: DataFrame, rules: list[Rule], n: int = DRIFT_RESULTS) -> DataFrame:
+    """How far each known facility's share of positives lies above that of all facilities, per test code and day.
+
+    Each result counts as 1 if it meets one of ``rules``, else 0, less the mean over all facilities' results of the test
+    and day. ``drift`` is the moving average of that over the facility's results by time, ``highest`` its greatest value
+    of the day; both are NULL before ``n`` results. A large laboratory's results are averaged in parts.
+    """
+    result = lambda o: F.struct(
+        observation_code(o["test"]).alias("test_code"),
+        hl7_timestamp(o["observed_at"]).alias("time"),
+        any_observation_matches(F.array(o), rules).cast("int").alias("positive"),
+    )
+    given = F.filter("observations", lambda o: o["result"] != "")
+    found = F.filter(F.transform(given, result), lambda r: (r["test_code"] != "") & r["time"].isNotNull())
+    known = facilities.distinct_message_digests(messages, lookup, found.alias("found"))
+    results = cut_lineage(known.select(*FACILITY, F.inline("found")).withColumn("date", F.to_date("time")))
+
+    # A day's results are counted before they are compared, so a busy test is no large group.
+    daily = results.groupBy("test_code", "date").agg(F.avg("positive").alias("usual"))
+    excess = results.join(facilities.maybe_broadcast(daily), ["test_code", "date"]).withColumn("excess", F.col("positive") - F.col("usual"))
+    drifting = long_ewma(excess, [*FACILITY, "test_code"], ["time", "positive"], "excess", n, "drift", number="place")
+    rounded = F.when(F.abs("drift") <= 1e-9, 0.0).otherwise(F.col("drift"))
+    return drifting.withColumn("drift", rounded).groupBy(*FACILITY, "test_code", "date").agg(
+        F.count(F.lit(1)).alias("results"),
+        F.sum("positive").alias("positives"),
+        F.max_by("drift", "place").alias("drift"),
+        F.max("drift").alias("highest"),
+    )
+
+
+def report_revisions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Facilities and days of the ``new`` volume report whose count or alert differs from the ``old`` one, or that it lacks."""
+    before = old.select(*FACILITY, "date", F.col("count").alias("old_count"), F.col("alert").alias("old_alert"))
+    after = new.select(*FACILITY, "date", F.col("count").alias("new_count"), F.col("alert").alias("new_alert"))
+    same = F.col("old_count").eqNullSafe(F.col("new_count")) & F.col("old_alert").eqNullSafe(F.col("new_alert"))
+    joined = after.join(before, [*FACILITY, "date"], "left").where(~same)
+    return joined.select(*FACILITY, "date", "old_count", "new_count", "old_alert", "new_alert")
+
+
+def observation_code(test: Column) -> Column:
+    """The part of a test before its first '^', without outer spaces and in upper case."""
+    return F.trim(F.upper(F.substring_index(test, "^", 1)))
+
+
 def outages(days: DataFrame) -> DataFrame:
     """(facility, first_day, last_day, days) of each stretch without messages between two message days.
 
@@ -112,7 +158,7 @@ def spike_drivers(messages: DataFrame, lookup: DataFrame, report: DataFrame) ->
     # The days of a report, whatever the number of messages.
     days = [row.date for row in wanted.select("date").distinct().collect()]
 
-    codes = F.transform("observations", lambda o: F.trim(F.upper(F.substring_index(o["test"], "^", 1))))
+    codes = F.transform("observations", lambda o: observation_code(o["test"]))
     codes = F.array_distinct(F.filter(codes, lambda code: code != ""))
     known = facilities.distinct_message_digests(series.sent_on(messages, days), lookup, codes.alias("codes"))
     tests = known.select(*FACILITY, "date", F.explode("codes").alias("test_code")).groupBy(*FACILITY, "date", "test_code").count()

@@ -12,9 +12,10 @@ from elrwatch.functions.rules import Rule
 from elrwatch.operators import anomaly, long_series
 from elrwatch.operators import messages as msg
 from elrwatch.operators import patients, series
-from elrwatch.plans import catalog
+from elrwatch.plans import catalog, reports
 from elrwatch.schema import FIXED_FIELDS, MESSAGE_SCHEMA
 from elrwatch.sources import tables
+from elrwatch.sources.store import MessageStore
 from test_restarts import plain_messages
 
 
@@ -120,3 +121,20 @@ def test_lag_trend_of_the_stored_messages(spark):
         own = own.sort_values(["message_time", "message"])
         expected = anomaly.ewma_values(own.lag_hours.to_numpy(), 100)
         assert np.allclose(own.lag_trend.to_numpy(float), expected, equal_nan=True)
+
+
+def test_revisions_compare_with_the_last_report(spark, tmp_path):
+    root, work = f"{data_root()}/sf0.001", str(tmp_path / "revisions")
+    columns = ["clean_facility_name", "date", "count", "alert"]
+    old = {tuple(r)[:2]: tuple(r)[2:] for r in catalog.facility_volume_report(spark, root).select(columns).collect()}
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in catalog.report_revisions(spark, root, work).collect()}
+    store = MessageStore(spark, f"{work}/messages")
+    lookup = tables.clean_facility_list(tables.read_facility_table(spark, root))
+    new = {tuple(r)[:2]: tuple(r)[2:] for r in reports.facility_volume_report(store.read(), lookup).select(columns).collect()}
+    expected = {}
+    for key, (count, alert) in new.items():
+        if old.get(key) != (count, alert):
+            before = old.get(key, (None, None))
+            expected[key] = (before[0], count, before[1], alert)
+    assert found == expected != {}
+    assert catalog.report_revisions(spark, root, work).isEmpty()

@@ -27,6 +27,8 @@ from elrwatch.session import cut_lineage
 
 # Sets per block; a task holds two blocks.
 BLOCK = 1000
+# Word hashes kept per task: its workers also hold sets and sketches.
+KNOWN_WORDS = 250_000
 # Set sizes fall into classes that grow by this factor; a class shares its number of fragments.
 CLASS_GROWTH = 1.35
 
@@ -76,7 +78,7 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """
 
     def run(batches):
-        hashes, seen = WordHashes(), set()
+        hashes, seen = WordHashes(KNOWN_WORDS), set()
         for batch in batches:
             sizes, ids, keys, sketches = [], [], [], []
             for text in batch.column(1):
@@ -198,7 +200,7 @@ def verified_links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, words:
     holders = filled.groupBy(F.col("set_key").alias("node")).agg(F.min("doc_id").alias("doc_id"))
 
     def gather(batches):
-        hashes = WordHashes()
+        hashes = WordHashes(KNOWN_WORDS)
         for batch in batches:
             sets = [distinct(shingle_hashes(hashes.of(words_of(text.as_py())), words)) for text in batch.column(2)]
             columns = [*batch.columns[:2], pa.array([s.tobytes() for s in sets], pa.binary())]

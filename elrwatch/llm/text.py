@@ -50,14 +50,18 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class WordHashes(dict):
-    """64-bit hash of each word (as bytes), computed once per task."""
+    """64-bit hash of each word (as bytes), computed once per task; ``entries`` bounds how many are kept."""
+
+    def __init__(self, entries: int = CACHE_ENTRIES):
+        super().__init__()
+        self.entries = entries
 
     def __missing__(self, word: bytes) -> bytes:
         value = self[word] = xxhash.xxh3_64_digest(word)
         return value
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        if len(self) > CACHE_ENTRIES:
+        if len(self) > self.entries:
             self.clear()
         return np.frombuffer(b"".join(map(self.__getitem__, words)), np.uint64)
 

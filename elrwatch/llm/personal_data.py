@@ -12,12 +12,13 @@ Everything is column functions over one row, and joins of the few mentions found
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from elrwatch.llm.text import table
+from elrwatch.llm.text import bind, parts_of, table, walk
 from elrwatch.session import cut_lineage
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -45,7 +46,10 @@ ROUNDS = 3
 CONFIDENCE = 0.75
 CONTEXT_CHARACTERS = 64
 
-MENTIONS = "array<struct<start:int,end:int,value:string,word:string>>"
+MENTION = "struct<start:int,end:int,value:string,word:string>"
+SPAN = "struct<kind:string,start:int,end:int>"
+# Steps of a bisection in any array that a row can hold.
+JUMPS = [1 << bit for bit in range(28, -1, -1)]
 
 
 def word_before(gap: Column) -> Column:
@@ -61,8 +65,8 @@ def find(text: Column, pattern: str, valid: Callable[[Column], Column]) -> Colum
         lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")),
     )
 
-    def step(total: Column, piece: Column) -> Column:
-        start = total["at"] + F.length(piece["gap"])
+    def step(at: Column, piece: Column) -> tuple[Column, Column]:
+        start = at + F.length(piece["gap"])
         end = start + F.length(piece["value"])
         mention = F.struct(
             start.alias("start"),
@@ -70,11 +74,9 @@ def find(text: Column, pattern: str, valid: Callable[[Column], Column]) -> Colum
             piece["value"].alias("value"),
             word_before(piece["gap"]).alias("word"),
         )
-        found = F.when(valid(piece["value"]), F.concat(total["found"], F.array(mention))).otherwise(total["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+        return end, F.when(valid(piece["value"]), mention)
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(MENTIONS).alias("found"))
-    return F.aggregate(pieces, start, step, lambda total: total["found"])
+    return walk(pieces, MENTION, step)
 
 
 def digits(value: Column) -> Column:
@@ -93,9 +95,19 @@ def is_card(value: Column) -> Column:
     return F.when(F.length(digits(value)).between(16, 19), passes_luhn(digits(value))).otherwise(False)
 
 
+def overlaps(known: Column, mention: Column) -> Column:
+    """Whether ``mention`` overlaps one of ``known``, which lie in order and apart from each other."""
+    passed = F.aggregate(
+        F.lit(JUMPS),
+        F.lit(0),
+        lambda at, jump: F.when(F.get(known, at + jump - 1)["end"] <= mention["start"], at + jump).otherwise(at),
+    )
+    return F.coalesce(F.get(known, passed)["start"] < mention["end"], F.lit(False))
+
+
 def with_mentions(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``key`` (of id and text), mentions per kind and other ``candidate`` mentions."""
-    text, none = F.col("text"), F.array().cast(MENTIONS)
+    text, none = F.col("text"), F.array().cast(f"array<{MENTION}>")
     numbers = text.rlike("[0-9]")
     only = lambda gate, found: F.when(gate, found).otherwise(none)
     found = docs.select(
@@ -112,10 +124,9 @@ def with_mentions(docs: DataFrame) -> DataFrame:
             only(numbers, find(text, SPACED, lambda v: v.contains(" "))),
         ).alias("candidate"),
     )
-    overlaps = lambda c: F.exists(
-        F.concat(*KINDS), lambda known: (known["start"] < c["end"]) & (c["start"] < known["end"])
-    )
-    return found.drop("text").withColumn("candidate", F.filter("candidate", lambda c: ~overlaps(c)))
+    is_new = lambda known, c: ~reduce(or_, [overlaps(known[kind], c) for kind in KINDS])
+    others = bind(F.struct(*KINDS), lambda known: F.filter("candidate", lambda c: is_new(known, c)))
+    return found.drop("text").withColumn("candidate", others)
 
 
 def span_of(kind: Column, mention: Column) -> Column:
@@ -124,9 +135,10 @@ def span_of(kind: Column, mention: Column) -> Column:
 
 def outermost(spans: Column) -> Column:
     """``spans`` without those that lie inside a longer one."""
-    inside = lambda s, o: (o["start"] <= s["start"]) & (s["end"] <= o["end"])
-    longer = lambda s, o: o["end"] - o["start"] > s["end"] - s["start"]
-    return F.filter(spans, lambda s: ~F.exists(spans, lambda o: inside(s, o) & longer(s, o)))
+    longest_first = lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), s.alias("span"))
+    # A span lies inside an earlier one if it ends no later than all before it.
+    step = lambda reached, s: (F.greatest(reached, -s["back"]), F.when(-s["back"] > reached, s["span"]))
+    return walk(F.sort_array(F.transform(spans, longest_first)), SPAN, step)
 
 
 def discover(found: DataFrame) -> DataFrame:
@@ -217,19 +229,24 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.struct("*").alias("_row")).withColumn("_key", F.xxhash64("_row.doc_id", "_row.text"))
     text = F.col("_row.text")
 
-    def step(total: Column, span: Column) -> Column:
-        between = F.substring(text, total["at"] + 1, span["start"] - total["at"])
-        shown = F.concat(total["out"], between, F.lit("["), span["kind"], F.lit("]"))
-        return F.struct(
-            F.greatest(total["at"], span["end"]).alias("at"),
-            F.when(span["start"] >= total["at"], shown).otherwise(total["out"]).alias("out"),
-        )
+    def step(at: Column, span: Column) -> tuple[Column, Column]:
+        shown = F.struct(at.alias("after"), span["start"].alias("start"), span["kind"].alias("kind"))
+        return F.greatest(at, span["end"]), F.when(span["start"] >= at, shown)
+
+    def masked_part(shown: Column) -> Column:
+        """The text from the end of the span before these up to the last of them."""
+        first, last = shown[0]["after"], F.element_at(shown, -1)["start"]
+        between = lambda own, s: F.substring(own, s["after"] - first + 1, s["start"] - s["after"])
+        replaced = lambda own, s: F.concat(between(own, s), F.lit("["), s["kind"], F.lit("]"))
+        part = F.substring(text, first + 1, last - first)
+        return bind(part, lambda own: F.array_join(F.transform(shown, lambda s: replaced(own, s)), ""))
 
     by_start = lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))
-    ordered = F.sort_array(F.transform("spans", by_start))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda total: F.concat(total["out"], F.substring(text, total["at"] + 1, F.length(text)))
-    masked = F.when(F.col("spans").isNull(), text).otherwise(F.aggregate(ordered, start, step, rest))
+    shown = walk(F.sort_array(F.transform("spans", by_start)), "struct<after:int,start:int,kind:string>", step)
+    end = F.array_max(F.transform("spans", lambda s: s["end"]))
+    rest = F.substring(text, end + 1, F.length(text))
+    parts = F.transform(parts_of(shown), masked_part)
+    masked = F.when(F.col("spans").isNull(), text).otherwise(F.concat(F.array_join(parts, ""), rest))
     changed = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
     return (
         rows.join(spans, "_key", "left")

@@ -22,8 +22,9 @@ SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
 SYMBOLS = "[#*$%&|<>]"
 
-# Rows of the sample on which costs and rejections are estimated.
+# Rows, about, of the sample on which costs and rejections are estimated, and the tasks they fill.
 SAMPLE_ROWS = 2000
+SAMPLE_PARTS = 8
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -105,7 +106,10 @@ def rules(text: Column, words: Column, m: Column) -> dict[str, Column]:
 def order_rules(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Rule names by rejections per second on a sample of documents, best first."""
     text, words, m = F.col("text"), F.col("words"), F.col("m")
-    sample = docs.select(F.coalesce("text", F.lit("")).alias("text")).limit(sample_rows)
+    # Hashes spread evenly over a million steps; only the chosen rows move.
+    steps = F.lit(-(-1_000_000 * sample_rows // max(docs.count(), 1)))
+    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < steps)
+    sample = chosen.select(F.coalesce("text", F.lit("")).alias("text")).repartition(SAMPLE_PARTS)
     sample = sample.withColumn("words", words_of(text)).withColumn("m", measures_of(text, words)).persist()
     try:
         sample.count()
@@ -122,7 +126,10 @@ def order_rules(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[str]:
 
 
 def verdict(text: Column, order: list[str]) -> Column:
-    """The measures of a text with ``failed_rule``, the first rule in ``order`` it fails, else null."""
+    """The measures of a text with ``failed_rule``, the first rule in ``order`` it fails, else null.
+
+    Which of several failed rules that is depends on the order, and so on measured times.
+    """
 
     def cascade(words: Column, m: Column) -> Column:
         conditions = rules(text, words, m)
@@ -138,6 +145,7 @@ def verdict(text: Column, order: list[str]) -> Column:
 def judge(docs: DataFrame, order: list[str] | None = None) -> DataFrame:
     """``document`` (the input row) and its ``verdict``; a null text counts as empty.
 
+    Every row of ``docs`` (columns doc_id, text) is judged by itself, repeated ones too.
     Packing the input row keeps any column it has, whatever its name.
     """
     order = order or order_rules(docs)
@@ -156,5 +164,4 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
         "document.doc_id",
         *[f"verdict.{name}" for name in (*MEASURES, "base_failed")],
         F.col("verdict.failed_rule").isNull().alias("kept"),
-        "verdict.failed_rule",
     )

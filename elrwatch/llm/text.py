@@ -15,6 +15,8 @@ from elrwatch.session import cut_lineage
 CACHE_ENTRIES = 1_000_000
 # Rows of a few numbers each that may be broadcast: some tens of megabytes at most.
 BROADCAST_ROWS = 1_000_000
+# Neighbours that one part of an array holds where a column function walks over it.
+PART = 64
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -41,6 +43,38 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def parts_of(items: Column) -> Column:
+    """``items`` cut into arrays of at most ``PART`` neighbours."""
+
+    def cut(items: Column) -> Column:
+        numbers = F.sequence(F.lit(0), ((F.size(items) - 1) / PART).cast("int"))
+        return F.transform(numbers, lambda number: F.slice(items, number * PART + 1, F.lit(PART)))
+
+    return bind(items, cut)
+
+
+def walk(items: Column, kept: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """What ``step`` keeps (values of type ``kept``) on a walk over ``items`` with a running number.
+
+    ``step(at, item)`` returns the next number and the value to keep, or null for none. An array is
+    copied whenever it grows, so each part of the walk fills one of its own.
+    """
+
+    def one(total: Column, item: Column) -> Column:
+        at, value = step(total["at"], item)
+        return F.struct(at.alias("at"), F.concat(total["kept"], F.array(value)).alias("kept"))
+
+    def part(total: Column, items: Column) -> Column:
+        start = F.struct(total["at"].alias("at"), F.array().cast(f"array<{kept}>").alias("kept"))
+        return bind(
+            F.aggregate(items, start, one),
+            lambda own: F.struct(own["at"].alias("at"), F.concat(total["kept"], F.array(own["kept"])).alias("kept")),
+        )
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{kept}>>").alias("kept"))
+    return F.array_compact(F.flatten(F.aggregate(parts_of(items), start, part, lambda total: total["kept"])))
+
+
 def words_of(text: str | None) -> list[bytes]:
     """White-space separated words with A-Z lower-cased, as UTF-8; no other character changes.
 

@@ -51,6 +51,15 @@ def test_strict_patterns_match_python(spark):
     assert dict(map(tuple, got.collect())) == {i: plain_spans(text) for i, text in enumerate(texts)}
 
 
+def test_one_text_with_very_many_addresses(spark):
+    text = " ".join(f"u{i}@mail.example.com" for i in range(50_000)) + " Tel. 030-5559123 " * 10_000
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    got = personal_data.personal_data(docs).select(personal_data.as_text(personal_data.F.col("base"))).first()[0]
+    assert got == plain_spans(text)
+    masked = personal_data.without_personal_data(docs).first().text
+    assert masked == re.sub(PLAIN["email"], "[email]", text)
+
+
 def test_contexts_reveal_other_identifiers(spark):
     texts = [f"Write to someone or call Tel. +49 30 5550{i:03} before noon" for i in range(8)]
     texts += ["You can also call Tel. 030-5559123 today", "Part no. 030-5551111 is sold out", "Again 030-5559123 here"]

@@ -23,6 +23,13 @@ def test_rules_and_aliases(spark):
         (11, "http://three.org/", canonical.format("http://one.com/fine"), "three.org", "/", None, "allow"),
         (12, "http://x.org/p", '<meta http-equiv="refresh" content="0; url=//y.net/fr/">', "x.org", "/p", None, "block"),
         (12, "http://x.org/p", "", "x.org", "/p", None, "block"),
+        # Entities, relative steps and queries in links; the second of two links counts as well.
+        (14, "http://q.org/a/b/c", canonical.format("../../es/./x/../?a=1&amp;b=&#50;"), "q.org", "/a/b/c", None, "block"),
+        (15, "http://q.org/es/?a=1&b=2", canonical.format("https://bad.net/es/2"), "q.org", "/es/", None, "block"),
+        (16, "http://r.org/s", canonical.format("?q=2") + canonical.format("#top"), "r.org", "/s", None, "block"),
+        (17, "http://r.org/s?q=2", canonical.format("/other") + canonical.format("//bad.net/fr/&#x33;"), "r.org", "/s", None, "block"),
+        (18, "http://s.org/" + "d/" * 20000 + "../" * 20001 + "e", canonical.format("http://t.org/x"), "s.org", "/" + "d/" * 20000 + "../" * 20001 + "e", None, "block"),
+        (19, "http://s.org/e", canonical.format("http://bad.net/es/4"), "s.org", "/e", None, "block"),
         (13, "http://a.net/x://b.com/en/", "", "a.net", "/x://b.com/en/", None, "allow"),
         (None, "://h.net/fr/\nz", "", "h.net", "/fr/\nz", "net/fr/", "block"),
     ]

@@ -1,12 +1,14 @@
 """Preparing a corpus for language-model training: good documents, no copies, no personal data.
 
 Each stage takes the documents that the one before kept and returns them with its decisions
-applied; the last returns the packed token sequences. Stages write Parquet, so a run that stops can
-go on from the last finished stage and no stage repeats the work of an earlier one.
+applied; the last returns the packed token sequences. Stages write Parquet, so no stage repeats the
+work of an earlier one, and a run that stopped can go on after its last finished stage.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from elrwatch.llm import line_dedup, packing, personal_data, quality, shingle_join
@@ -43,11 +45,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of ``sf_dir``; returns the packed pieces."""
-    folder = new_work_dir(spark, "corpus")
+def finished_output(spark: SparkSession, folder: str, name: str) -> str | None:
+    """Where a stage has written its whole result under ``folder``, if it has."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}-*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return found[0].getPath().getParent().toString() if found else None
+
+
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of ``sf_dir``; returns the packed pieces.
+
+    Stages write under ``folder``, a new one in the shared work folder unless given. A run with the
+    folder of one that stopped skips the stages finished there.
+    """
+    folder = folder or new_work_dir(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        output = finished_output(spark, folder, name)
+        if output is None:
+            output = f"{folder}/{name}-{uuid.uuid4().hex[:12]}"
+            stage(spark, docs, sf_dir).write.parquet(output)
+        docs = spark.read.parquet(output)
     return docs

@@ -45,10 +45,11 @@ class RunVectors:
             self.rotated = [np.roll(self.letters, RUN - 1 - place, axis=1) for place in range(RUN)]
         return np.array([self.row[int(c)] for c in present], np.int64)[where]
 
-    def runs(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct letter runs of a text and their counts; other characters act as one space."""
-        codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), "<u4")
-        codes = np.where(self.is_letter[codes], codes, SPACE).astype(np.uint64)
+    def runs(self, *texts: str) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct letter runs of the texts and their counts; other characters act as one space."""
+        joined = " \0 ".join(text.replace("\0", " ") for text in texts)
+        codes = np.frombuffer(f" {joined.lower()} ".encode("utf-32-le", "replace"), "<u4")
+        codes = np.where(self.is_letter[codes] | (codes == 0), codes, SPACE).astype(np.uint64)
         blank = codes == SPACE
         codes = codes[~(blank & np.concatenate(([False], blank[:-1])))]
         if len(codes) < RUN:
@@ -56,6 +57,10 @@ class RunVectors:
         keys = np.zeros(len(codes) - RUN + 1, np.uint64)
         for place in range(RUN):
             keys = (keys << np.uint64(21)) | codes[place : place + len(keys)]
+        if len(texts) > 1:
+            # No run reaches from one text into the next.
+            ends = np.flatnonzero(codes == 0)
+            keys = np.delete(keys, [end - place for end in ends for place in range(RUN) if 0 <= end - place < len(keys)])
         return np.unique(keys, return_counts=True)
 
     def bundle(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -86,7 +91,7 @@ def learn_prototypes(docs: DataFrame, dimensions: int = DIMENSIONS) -> dict[str,
                 texts[lang].append(text)
             for lang, own in texts.items():
                 for start, end in text_slices(own):
-                    sums[lang] += vectors.bundle(*vectors.runs(" ".join(own[start:end])))
+                    sums[lang] += vectors.bundle(*vectors.runs(*own[start:end]))
         for lang, total in sums.items():
             yield pa.RecordBatch.from_pydict(
                 {"lang": [lang] * dimensions, "place": range(dimensions), "value": total}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 
@@ -45,3 +46,29 @@ def test_run_returns_the_last_stage(spark, tmp_path):
     text = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(200))
     spark.createDataFrame([(1, text), (2, "short")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {1}
+
+
+def test_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, "a"), (1, "a"), (None, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("text IS NOT NULL")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        if calls.count("second") == 1:
+            raise RuntimeError("stopped")
+        return docs.distinct()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work")
+    assert [tuple(row) for row in corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work").collect()] == [(1, "a")]
+    assert calls == ["first", "second", "second"]
+
+
+def test_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

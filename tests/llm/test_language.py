@@ -41,9 +41,8 @@ def test_same_result_as_plain_cosines(spark):
     for i, text in enumerate(asked[:-1]):
         own = plain_vector(text, 128)
         cosines = {k: own @ v / np.linalg.norm(own) / np.linalg.norm(v) for k, v in sums.items()}
-        assert cosines[got[i].lang_pred] == pytest.approx(max(cosines.values()), abs=0.01)
-        # Training texts are joined by a space, which adds a few runs.
-        assert got[i].score == pytest.approx(max(0, max(cosines.values())), abs=0.01)
+        assert got[i].lang_pred == max(cosines, key=cosines.get)
+        assert got[i].score == pytest.approx(max(0, max(cosines.values())), abs=1e-4)
     assert [got[i].lang_pred for i in range(24)] == ["aa"] * 8 + ["bb"] * 8 + ["cc"] * 8
     assert len(got) == len(asked)
 

@@ -22,7 +22,16 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from elrwatch.llm.components import connected_components
-from elrwatch.llm.text import WordHashes, broadcast_if_small, distinct, mix, shingle_hashes, table, words_of
+from elrwatch.llm.text import (
+    WordHashes,
+    broadcast_if_small,
+    distinct,
+    mix,
+    release_shuffles,
+    shingle_hashes,
+    table,
+    words_of,
+)
 from elrwatch.session import cut_lineage
 
 # Sets per block; a task holds two blocks.
@@ -227,8 +236,11 @@ def link_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     links to nothing. Every row of ``docs`` (columns doc_id, text) comes back, repeated ones too. A
     row without an id shares the component of its exact copies, or has a null one.
     """
+    release_shuffles(docs.sparkSession)
     sets = cut_lineage(shingle_sets(docs, words, percent))
     clusters = cut_lineage(candidate_clusters(sets))
+    # The fragment keys are the largest shuffle, and no later step reads them.
+    release_shuffles(docs.sparkSession)
     clusters = cut_lineage(connected_components(possible_links(sets, clusters, percent)))
     components = connected_components(verified_links(docs, sets, clusters, words, percent))
     keyed = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -34,6 +35,16 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS, entries: Colum
     return F.broadcast(df) if size <= rows else df
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished jobs now.
+
+    It does so once the driver's garbage collection finds them unused, which a driver with memory to
+    spare puts off until the executors' disks hold the files of many jobs.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row.
 

@@ -183,18 +183,34 @@ def in_blocks(members: DataFrame, clusters: DataFrame, together: int = 1) -> Gro
     )
 
 
+def may_link(sketches: list[bytes], size: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets' sizes and parity sketches allow a link, as a symmetric matrix.
+
+    Two sketches are compared in as many parts as the coarser one has. If one is more than twice as
+    fine as the other, the sizes alone keep the sets apart.
+    """
+    bits = [np.unpackbits(np.frombuffer(sketch, np.uint8)) for sketch in sketches]
+    widths = np.array([len(own) for own in bits])
+    apart = np.abs(size[:, None] - size[None, :]).astype(np.float32)
+    for width in np.unique(widths):
+        near = np.flatnonzero((widths == width) | (widths == 2 * width))
+        # Parts of a finer sketch add up to those of a coarser one.
+        odd = np.array([bits[i].reshape(width, -1).sum(axis=1) & 1 for i in near], np.uint8)
+        both = np.zeros((len(near), len(near)), np.float32)
+        for start in range(0, width, 4096):
+            part = odd[:, start : start + 4096].astype(np.float32)
+            both += part @ part.T
+        ones, pairs = both.diagonal(), np.ix_(near, near)
+        apart[pairs] = np.maximum(apart[pairs], ones[:, None] + ones[None, :] - 2 * both)
+    return (100 + percent) * apart <= (100 - percent) * (size[:, None] + size[None, :])
+
+
 def possible_links(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     """Pairs of set keys that connect all sets whose sizes and sketches allow a link."""
 
     def verify(group: pa.Table) -> pa.Table:
         keys, size = group["node"].to_numpy(), group["n_shingles"].to_numpy()
-        sketches = [np.unpackbits(np.frombuffer(s.as_py(), np.uint8)) for s in group["sketch"]]
-        width = min(len(s) for s in sketches)
-        # Parts of a finer sketch add up to those of a coarser one.
-        odd = np.array([s.reshape(width, -1).sum(axis=1) & 1 for s in sketches], np.float32)
-        ones = odd.sum(axis=1)
-        apart = np.maximum(ones[:, None] + ones[None, :] - 2 * odd @ odd.T, np.abs(size[:, None] - size[None, :]))
-        linked = (100 + percent) * apart <= (100 - percent) * (size[:, None] + size[None, :])
+        linked = may_link(group["sketch"].to_pylist(), size, percent)
         edges = np.array(connect(linked), np.int64).reshape(-1, 2)
         return pa.table({"a": keys[edges[:, 0]], "b": keys[edges[:, 1]]})
 

@@ -92,3 +92,15 @@ def test_components_match_union_find(spark):
     expected = roots(nodes, [e for e in edges if e[0] != e[1]])
     assert {row.node: row.component for row in connected_components(frame).collect()} == expected
     assert connected_components(frame.limit(0)).count() == 0
+
+
+def test_a_short_set_does_not_hide_that_long_ones_differ():
+    rng = np.random.default_rng(4)
+    draw = lambda size: np.sort(rng.integers(0, 2**64, size, np.uint64))
+    long = [draw(size) for size in (900, 1000, 1030, 40_000, 41_000)]
+    near = np.sort(np.concatenate((long[1][:950], draw(50))))
+    sets = [draw(3), *long, near]
+    got = shingle_join.may_link([shingle_join.parity_sketch(s) for s in sets], np.array([len(s) for s in sets]), 80)
+    expected = np.eye(7, dtype=bool)
+    expected[2, 6] = expected[6, 2] = True
+    assert (got == expected).all()

@@ -4,6 +4,7 @@ odd copies) and on small hand-made files with every framing trap."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -161,3 +162,16 @@ def test_hand_made_quarantine(spark, odd_drop):
     errors = fsrc.ingest_errors(odd_drop).collect()
     assert [e["file_path"] for e in errors] == ["/drop/b/latin.dat"]
     assert errors[0]["error_message"]
+
+
+def test_a_pivot_looks_each_segment_up_once(spark):
+    """However many fields a segment has, and with labels that hold the separator."""
+    rows = [("a", 1, "MSH|^~|x||z\nZ_1|p|q\nZ_1||r\nZ|s"), ("b", 1, "MSH|^~\n")]
+    messages = spark.createDataFrame(rows, "path string, message_no int, message string")
+    wanted = ["MSH_1_0", "MSH_1_2", "MSH_1_3", "MSH_1_4", "Z_1_2_0", "Z_1_2_2", "Z_1_1", "MSH_01_2", "MSH"]
+    wide = shred.pivot_fields(messages, wanted)
+    first, second = sorted(wide.collect())
+    assert first[2:] == ("1", "x", "", "z", "2", "r", "s", None, None)
+    assert second[2:] == ("1",) + (None,) * 8
+    plan = wide._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"#\d+\[[^\]]*[A-Z][^\]]*\]", plan)) == 3

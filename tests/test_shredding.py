@@ -8,10 +8,12 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import plain_shredder as plain
 from compare import spark_rows
 from conftest import data_root
+from elrwatch.functions.text import rstrip, strip
 from elrwatch.operators import shred
 from elrwatch.plans import catalog
 from elrwatch.schema import FILE_SCHEMA
@@ -175,3 +177,10 @@ def test_a_pivot_looks_each_segment_up_once(spark):
     assert second[2:] == ("1",) + (None,) * 8
     plan = wide._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"#\d+\[[^\]]*[A-Z][^\]]*\]", plan)) == 3
+
+
+def test_strip_removes_what_python_strips(spark):
+    characters = [chr(i) for i in range(0x3100) if i]
+    frame = spark.createDataFrame([(f"{c} a{c}b{c}",) for c in characters], "s string")
+    row = frame.select("s", strip(F.col("s")).alias("both"), rstrip(F.col("s")).alias("right")).collect()
+    assert all(r.both == r.s.strip() and r.right == r.s.rstrip() for r in row)

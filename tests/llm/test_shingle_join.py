@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -104,3 +105,14 @@ def test_a_short_set_does_not_hide_that_long_ones_differ():
     expected = np.eye(7, dtype=bool)
     expected[2, 6] = expected[6, 2] = True
     assert (got == expected).all()
+
+
+def test_comparing_sketches_holds_no_matrix_of_large_numbers():
+    rng = np.random.default_rng(2)
+    sketches = [shingle_join.parity_sketch(rng.integers(0, 2**64, 20, np.uint64)) for _ in range(1000)]
+    tracemalloc.start()
+    linked = shingle_join.may_link(sketches, np.full(1000, 20), 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert linked.diagonal().all()
+    assert peak < 14 * linked.size

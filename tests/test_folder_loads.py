@@ -80,3 +80,20 @@ def test_daily_loads_equal_a_plain_replay_and_add_nothing_twice(spark):
     assert set(as_tuples(tables.read_named_messages(spark, f"{database}.source_data").collect())) == stored
     again = catalog.daily_load_history(spark, root, database).collect()
     assert [(r.load_date, r.files, r.messages, r.appended, r.stored) for r in again] == [(*row[:3], 0, len(stored)) for row in expected]
+
+
+def test_a_replay_compares_with_the_table_once(spark, tmp_path, monkeypatch):
+    # The messages are made up for the test; the second day repeats one of the first and one of the history.
+    text = lambda *names: "\n".join(f"MSH|^~|a|{name}|b|c|20240601" for name in names).encode()
+    at = lambda day: dt.datetime(2024, 6, day, 12, tzinfo=dt.timezone.utc)
+    rows = [("p", at(1), 1, text("one", "two")), ("q", at(2), 1, text("two", "old", "three")), ("r", at(4), 1, text("three"))]
+    files = spark.createDataFrame(rows, "path string, modified_at timestamp, length long, content binary")
+    history = ingest.shred_to_messages(spark.createDataFrame([("h", text("old"))], "path string, content binary"))
+    table, calls = MessageStore(spark, f"{tmp_path}/messages"), []
+    compare = MessageStore.stored_digests
+    monkeypatch.setattr(MessageStore, "stored_digests", lambda self, touched: calls.append(1) or compare(self, touched))
+    report = ingest.load_by_day(table, files, history, f"{tmp_path}/work").collect()
+    assert [(r.load_date.day, r.files, r.messages, r.appended, r.stored) for r in sorted(report)] == [
+        (1, 1, 2, 2, 3), (2, 1, 3, 1, 4), (3, 0, 0, 0, 4), (4, 1, 1, 0, 4)
+    ]
+    assert len(calls) == 1

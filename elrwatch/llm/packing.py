@@ -15,15 +15,17 @@ A document is cut into full sequences and one tail shorter than a sequence. The
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from elrwatch.llm.text import CACHE_ENTRIES, table, text_slices, words_of
+from elrwatch.llm.text import CACHE_ENTRIES, table, text_slices
 from elrwatch.session import cut_lineage
 
 SEQUENCE = 2048
@@ -32,7 +34,12 @@ FILLER_ONE_IN = 16
 # Gaps below this many tokens are padded rather than filled with a scrap of a document.
 SMALLEST_PIECE = 8
 END_OF_DOCUMENT = 1
-MARKS = b".,;:!?#*$%&|"
+# Texts of about so many characters are encoded together, so that they share the look-up of their words.
+CHARACTERS = 4_000_000
+MARKS = ".,;:!?#*$%&|"
+# Lower-case letters that the tokenizer neither changes nor joins to a mark.
+LETTERS = "a-zß-öø-ÿа-џ"
+plain = re.compile(f"[{LETTERS}]+").fullmatch
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
@@ -50,41 +57,64 @@ class WordTokens(dict):
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.normalized = self.tokenizer.normalizer.normalize_str
+        # The same merges without the search for characters to change and places to cut.
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.CharDelimiterSplit(" "), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def __missing__(self, word: bytes) -> bytes:
+    def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(MARKS)
-        if letters != word and self.normalized(letters.decode())[-1:].isalpha():
+        if letters not in ("", word) and self.normalized(letters)[-1:].isalpha():
             ids = self[letters] + self[word[len(letters) :]]
         else:
-            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
         return ids
 
-    def learn(self, words: set[bytes]) -> None:
-        """Encode all new words made of letters in one call; each ends with an end-of-word token."""
-        stems = {word.rstrip(MARKS) for word in words.difference(self)}.difference(self)
-        texts = [text for stem in stems if (text := stem.decode()).isalpha()]
-        if texts:
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(texts)], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) == len(texts):
-                data, starts = ids.tobytes(), [0, *(4 * ends).tolist()]
-                self.update((t.encode(), data[a:b]) for t, a, b in zip(texts, starts, starts[1:]))
+    def learn(self, words: list[str]) -> None:
+        """Encode all new words made of letters in two calls; each ends with an end-of-word token."""
+        new = [word for word in words if word not in self]
+        unchanged = list(filter(plain, new))
+        stems = {word.rstrip(MARKS) for word in set(new).difference(unchanged)}.difference(self, unchanged)
+        for tokenizer, texts in (self.merges, unchanged), (self.tokenizer, list(filter(str.isalpha, stems))):
+            if texts:
+                ids = np.array(tokenizer.encode_batch_fast([" ".join(texts)], add_special_tokens=False)[0].ids, "<u4")
+                ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+                if len(ends) == len(texts):
+                    data, ends = ids.tobytes(), ends.tolist()
+                    self.update((text, data[a:b]) for text, a, b in zip(texts, [0, *ends], ends))
 
     def of(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text. Every different word is looked up once for all of them."""
         if len(self) > CACHE_ENTRIES:
             self.clear()
-        words = [words_of(text) for text in texts]
-        self.learn(set().union(*words))
-        return [b"".join(map(self.__getitem__, own)) for own in words]
+        lowered = pc.ascii_lower(pa.array([text or "" for text in texts], pa.large_string()))
+        # A space between a letter and a mark changes no id, and leaves fewer different words.
+        lowered = pc.replace_substring_regex(lowered, f"([{LETTERS}])([{MARKS}])", r"\1 \2")
+        split = pc.ascii_split_whitespace(lowered)
+        words = split.values.dictionary_encode()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.learn(different)
+        ids = [self[word] for word in different]
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        start = np.cumsum(size) - size
+        # Each word of the texts in turn: how many ids it has, and how many come before it.
+        word = words.indices.to_numpy()
+        count = size[word]
+        before = np.concatenate(([0], np.cumsum(count)))
+        places = np.repeat(start[word] - before[:-1], count) + np.arange(before[-1])
+        data = np.frombuffer(b"".join(ids), "<u4")[places].tobytes()
+        bounds = (4 * before[split.offsets.to_numpy()]).tolist()
+        return [data[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
 def tokenized(docs: DataFrame, tokenizer_path: str, sequence: int) -> DataFrame:
@@ -97,7 +127,7 @@ def tokenized(docs: DataFrame, tokenizer_path: str, sequence: int) -> DataFrame:
         for batch in batches:
             rows = defaultdict(list)
             texts = batch.column(1).to_pylist()
-            encoded = (ids for a, b in text_slices(texts) for ids in words.of(texts[a:b]))
+            encoded = (ids for a, b in text_slices(texts, CHARACTERS) for ids in words.of(texts[a:b]))
             for ids, filler in zip(encoded, batch.column(2).to_pylist()):
                 ids += end
                 full = len(ids) // size * size

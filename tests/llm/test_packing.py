@@ -62,6 +62,25 @@ def test_word_cache_matches_the_tokenizer_after_every_letter():
     assert wrong == []
 
 
+def test_texts_encoded_together_match_the_tokenizer():
+    words = packing.WordTokens(TOKENIZER)
+    rng = np.random.default_rng(5)
+    letters = list("aszéßйΣİK\u0301\u0338\u093c '.,;|<>-7 \n\x1c\x85\xa0漢क़") + ["'s", "'ll", "<|endoftext|>", "the", " "]
+    texts = [None, "", *("".join(rng.choice(letters, int(n))) for n in rng.integers(1, 40, 5000)), " "]
+    expected = words.tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    wrong = [t for t, ids, e in zip(texts, words.of(texts), expected) if ids != np.array(e.ids, "<u4").tobytes()]
+    assert wrong == []
+
+
+def test_marks_after_common_letters_take_no_call_for_each_word():
+    words = packing.WordTokens(TOKENIZER)
+    expected = words.tokenizer.encode("Alpha, café. (gamma) мир!", add_special_tokens=False).ids
+    single, normalized = [], words.normalized
+    words.normalized = lambda text: single.append(text) or normalized(text)
+    assert words.of(["Alpha, café. (gamma) мир!"]) == [np.array(expected, "<u4").tobytes()]
+    assert single == []
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(docs, TOKENIZER).collect() == []

@@ -114,11 +114,11 @@ def known_distinct_messages(
 
 def distinct_message_days(messages: DataFrame, facilities: DataFrame) -> DataFrame:
     """(clean_facility_name, date) once for every distinct message of a listed sender."""
-    return distinct_message_digests(messages, facilities).drop("digest")
+    return distinct_message_digests(messages, facilities).drop("message_digest")
 
 
 def distinct_message_digests(messages: DataFrame, facilities: DataFrame, *derived: Column) -> DataFrame:
-    """(clean_facility_name, date, digest) and columns derived from a message, once for every distinct
+    """(clean_facility_name, date, message_digest) and columns derived from a message, once for every distinct
     message of a listed sender.
 
     Equal to those columns of ``known_distinct_messages``: only the name, the day, a SHA-256 digest of the
@@ -126,7 +126,7 @@ def distinct_message_digests(messages: DataFrame, facilities: DataFrame, *derive
     """
     lookup = facilities.where(F.col("clean_facility_name").isNotNull()).distinct()
     joined = join_known_facilities(with_facility_keys(messages), lookup)
-    day, digest = hl7_date(F.col("MSH_1_6")).alias("date"), row_digest(MESSAGE_COLUMNS).alias("digest")
+    day, digest = hl7_date(F.col("MSH_1_6")).alias("date"), row_digest(MESSAGE_COLUMNS).alias("message_digest")
     return joined.select("clean_facility_name", day, digest, *derived).distinct()
 
 

@@ -39,8 +39,8 @@ def reporting_lag_trend(messages: DataFrame, lookup: DataFrame, n: int = TREND_M
     hours = F.timestamp_diff("SECOND", F.col("test_time"), F.col("message_time")) / F.lit(3600.0)
     timed = facilities.distinct_message_digests(stamped, lookup, F.col("message_time"), hours.alias("lag_hours"))
     timed = timed.where(F.col("lag_hours").isNotNull()).drop("date")
-    trend = long_ewma(timed, FACILITY, ["message_time", "digest"], "lag_hours", n, "lag_trend")
-    return trend.select(*FACILITY, "message_time", F.hex("digest").alias("message"), "lag_hours", "lag_trend")
+    trend = long_ewma(timed, FACILITY, ["message_time", "message_digest"], "lag_hours", n, "lag_trend")
+    return trend.select(*FACILITY, "message_time", F.hex("message_digest").alias("message"), "lag_hours", "lag_trend")
 
 
 def positivity_drift(messages: DataFrame, lookup: DataFrame, rules: list[Rule], n: int = DRIFT_RESULTS) -> DataFrame:
@@ -129,10 +129,10 @@ def outage_delayed_reports(
     known = cut_lineage(series.filter_date_range(known, start, end))
     silent = cut_lineage(outages(known.select(*FACILITY, "date").distinct()))
 
-    observed = known.select(*FACILITY, "date", "digest", F.inline("late"))
+    observed = known.select(*FACILITY, "date", "message_digest", F.inline("late"))
     # An outage ends before the facility's next message day, so a later message is later than all of it.
     held = series.interval_join(observed, silent, FACILITY, "observed", "first_day", "last_day")
-    by_message = held.groupBy(*FACILITY, "first_day", "digest").agg(
+    by_message = held.groupBy(*FACILITY, "first_day", "message_digest").agg(
         F.bool_or("positive").alias("positive"), F.max(F.datediff("date", "observed")).alias("delay")
     )
     counted = by_message.groupBy(*FACILITY, "first_day").agg(

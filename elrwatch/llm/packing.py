@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from elrwatch.llm.text import CACHE_ENTRIES, table, text_slices
+from elrwatch.llm.text import rows_per_batch, table, text_slices
 from elrwatch.session import cut_lineage
 
 SEQUENCE = 2048
@@ -35,7 +35,13 @@ FILLER_ONE_IN = 16
 SMALLEST_PIECE = 8
 END_OF_DOCUMENT = 1
 # Texts of about so many characters are encoded together, so that they share the look-up of their words.
-CHARACTERS = 4_000_000
+CHARACTERS = 2_000_000
+# Documents handed to a worker at a time.
+ROWS_AT_ONCE = 2000
+# Words whose ids a worker keeps before it starts anew.
+KNOWN_WORDS = 500_000
+# Words given to the tokenizer in one call, which takes some hundred bytes for each.
+WORDS_AT_ONCE = 10_000
 MARKS = ".,;:!?#*$%&|"
 # Lower-case letters that the tokenizer neither changes nor joins to a mark.
 LETTERS = "a-zß-öø-ÿа-џ"
@@ -47,8 +53,8 @@ PIECES = (
 )
 
 
-class WordTokens(dict):
-    """Token ids of each white-space separated word, as little-endian 32-bit bytes.
+class WordTokens:
+    """Token ids of each white-space separated word, kept in a few arrays rather than an object a word.
 
     The tokenizer drops white space and never joins characters across it, so a text's ids are its
     words' ids in a row. It also cuts between a letter and a punctuation mark, so a word's ids are
@@ -70,49 +76,66 @@ class WordTokens(dict):
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.forget()
 
-    def __missing__(self, word: str) -> bytes:
-        letters = word.rstrip(MARKS)
-        if letters not in ("", word) and self.normalized(letters)[-1:].isalpha():
-            ids = self[letters] + self[word[len(letters) :]]
-        else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
-        return ids
-
-    def learn(self, words: list[str]) -> None:
-        """Encode all new words made of letters in two calls; each ends with an end-of-word token."""
-        new = [word for word in words if word not in self]
-        unchanged = list(filter(plain, new))
-        stems = {word.rstrip(MARKS) for word in set(new).difference(unchanged)}.difference(self, unchanged)
+    def forget(self) -> None:
+        # The known words, the ids of all of them in a row, and where those of each word end.
+        self.known, self.ids, self.ends = pa.array([], pa.large_string()), np.empty(0, "<u4"), np.empty(0, np.int64)
+
+    def encoded(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. All words made of letters take two calls; each ends with an end-of-word token."""
+        found = {}
+        unchanged = list(filter(plain, words))
+        stems = {word.rstrip(MARKS) for word in set(words).difference(unchanged)}.difference(unchanged)
         for tokenizer, texts in (self.merges, unchanged), (self.tokenizer, list(filter(str.isalpha, stems))):
             if texts:
                 ids = np.array(tokenizer.encode_batch_fast([" ".join(texts)], add_special_tokens=False)[0].ids, "<u4")
                 ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
                 if len(ends) == len(texts):
                     data, ends = ids.tobytes(), ends.tolist()
-                    self.update((text, data[a:b]) for text, a, b in zip(texts, [0, *ends], ends))
+                    found.update((text, data[a:b]) for text, a, b in zip(texts, [0, *ends], ends))
+        return [self.looked_up(word, found) for word in words]
+
+    def looked_up(self, word: str, found: dict[str, bytes]) -> bytes:
+        if word not in found:
+            letters = word.rstrip(MARKS)
+            if letters not in ("", word) and self.normalized(letters)[-1:].isalpha():
+                found[word] = self.looked_up(letters, found) + self.looked_up(word[len(letters) :], found)
+            else:
+                found[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        return found[word]
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Which of the known words each of these different ``words`` is; new ones are encoded first."""
+        if len(self.known) > KNOWN_WORDS:
+            self.forget()
+        place = pc.fill_null(pc.index_in(words, self.known), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        missing = np.flatnonzero(place < 0)
+        place[missing] = len(self.known) + np.arange(len(missing))
+        new = words.take(pa.array(missing))
+        ids, sizes = [self.ids], []
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            own = self.encoded(new.slice(start, WORDS_AT_ONCE).to_pylist())
+            ids.append(np.frombuffer(b"".join(own), "<u4"))
+            sizes += [len(word) // 4 for word in own]
+        self.known, self.ids = pa.concat_arrays([self.known, new]), np.concatenate(ids)
+        last = self.ends[-1] if len(self.ends) else 0
+        self.ends = np.concatenate((self.ends, last + np.cumsum(sizes, dtype=np.int64)))
+        return place
 
     def of(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text. Every different word is looked up once for all of them."""
-        if len(self) > CACHE_ENTRIES:
-            self.clear()
         lowered = pc.ascii_lower(pa.array([text or "" for text in texts], pa.large_string()))
         # A space between a letter and a mark changes no id, and leaves fewer different words.
         lowered = pc.replace_substring_regex(lowered, f"([{LETTERS}])([{MARKS}])", r"\1 \2")
         split = pc.ascii_split_whitespace(lowered)
         words = split.values.dictionary_encode()
-        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self.learn(different)
-        ids = [self[word] for word in different]
-        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        start = np.cumsum(size) - size
         # Each word of the texts in turn: how many ids it has, and how many come before it.
-        word = words.indices.to_numpy()
-        count = size[word]
+        word = self.places(words.dictionary)[words.indices.to_numpy()]
+        count = np.diff(self.ends, prepend=0)[word]
         before = np.concatenate(([0], np.cumsum(count)))
-        places = np.repeat(start[word] - before[:-1], count) + np.arange(before[-1])
-        data = np.frombuffer(b"".join(ids), "<u4")[places].tobytes()
+        places = np.repeat(self.ends[word] - before[1:], count) + np.arange(before[-1])
+        data = self.ids[places].tobytes()
         bounds = (4 * before[split.offsets.to_numpy()]).tolist()
         return [data[a:b] for a, b in zip(bounds, bounds[1:])]
 
@@ -139,6 +162,8 @@ def tokenized(docs: DataFrame, tokenizer_path: str, sequence: int) -> DataFrame:
             kinds = [pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.int64(), pa.binary()]
             made = [pa.array(values, kind) for values, kind in zip(rows.values(), kinds)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *made], ["doc_id", "filler", *rows])
+            # Else Arrow keeps the memory of its largest steps while other objects need more.
+            pa.default_memory_pool().release_unused()
 
     filler = F.xxhash64("doc_id") % FILLER_ONE_IN == 0
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", filler.alias("filler")).mapInArrow(
@@ -332,7 +357,8 @@ def pack(docs: DataFrame, tokenizer_path: str, sequence: int = SEQUENCE) -> Data
     ``start`` counts the document's tokens before the piece. A null text is an empty one: only the
     end-of-document token. Repeated rows and ids are packed as separate documents.
     """
-    tails = cut_lineage(tokenized(docs, tokenizer_path, sequence))
+    with rows_per_batch(docs.sparkSession, ROWS_AT_ONCE):
+        tails = cut_lineage(tokenized(docs, tokenizer_path, sequence))
     counts: dict[bool, dict[int, int]] = {False: {}, True: {}}
     for filler, tail, count in tails.groupBy("filler", "tail").count().collect():
         counts[filler][tail] = count

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -11,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from elrwatch.llm import packing
+from elrwatch.session import cut_lineage
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -81,6 +83,39 @@ def test_marks_after_common_letters_take_no_call_for_each_word():
     assert single == []
 
 
+def test_known_words_take_few_bytes_each():
+    words = packing.WordTokens(TOKENIZER)
+    texts = [" ".join(f"{a}{b}{c}{d}" for b in "abcdefghij" for c in "klmnopqrst" for d in "aeiouvwxyz") for a in "bcdfghjklmnp" * 5]
+    words.of(texts[:1])
+    tracemalloc.start()
+    words.of(texts)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 60 * 12_000
+
+
+def test_texts_reach_the_tokenizer_in_small_batches(spark, monkeypatch):
+    monkeypatch.setattr(packing, "ROWS_AT_ONCE", 7)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, seen = spark.conf.get(setting), []
+    monkeypatch.setattr(packing, "cut_lineage", lambda df: seen.append(spark.conf.get(setting)) or cut_lineage(df))
+    docs = [(i, f"text {i}") for i in range(40)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    check(docs, packing.pack(frame, TOKENIZER).collect())
+    assert seen == ["7"] and spark.conf.get(setting) == before
+
+
+def test_words_are_right_after_the_table_starts_anew(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 20)
+    monkeypatch.setattr(packing, "WORDS_AT_ONCE", 7)
+    words = packing.WordTokens(TOKENIZER)
+    rng = np.random.default_rng(8)
+    for _ in range(20):
+        texts = [" ".join("".join(rng.choice(list("abé.-"), 3)) for _ in range(9)), None, ""]
+        expected = words.tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+        assert words.of(texts) == [np.array(e.ids, "<u4").tobytes() for e in expected]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(docs, TOKENIZER).collect() == []
